@@ -63,10 +63,11 @@ def add_lineage(
         src = source_date.cast("date")
     else:
         src = F.lit(source_date).cast("date")
-    base = df.drop("processing_date", "processing_timestamp", "source_date")
-    return base.withColumns(
+    stamped = df.withColumns(
         {"processing_date": proc_date, "processing_timestamp": proc_ts, "source_date": src}
     )
+    rest = [c for c in df.columns if c not in ("processing_date", "processing_timestamp", "source_date")]
+    return stamped.select(*rest, "processing_date", "processing_timestamp", "source_date")
 
 
 def full_address() -> Column:
@@ -81,7 +82,7 @@ def full_address() -> Column:
 def snapshot_date(col: str = "source_date") -> Column:
     """``source_date`` as a date, accepting a date or ``yyyy-MM-dd`` text."""
     c = F.col(col)
-    return F.coalesce(c.try_cast("date"), F.try_to_date(c.cast("string"), F.lit("yyyy-MM-dd")))
+    return F.coalesce(c.try_cast("date"), F.try_to_date(c.cast("string"), "yyyy-MM-dd"))
 
 
 def has_coordinates() -> Column:
