@@ -232,3 +232,26 @@ SELECT id, CAST(version AS INTEGER) AS version, min(source_date) AS valid_from,
   max(source_date) = {LATEST_DATE_SQL} AS is_current
 FROM z GROUP BY id, version
 """
+
+
+def contact_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Ids linked through a shared website or phone, directly or through others."""
+    from tapline.operators import clusters
+
+    ensure_checkpoint_dir(spark)
+    return clusters.contact_clusters(tables.snapshots(spark, root))
+
+
+# Components by brute-force reachability over ids sharing a website or phone.
+CONTACT_CLUSTERS_SQL = """
+WITH RECURSIVE e AS (
+  SELECT DISTINCT id, 'w:' || website_url AS k FROM brewery_snapshots
+    WHERE id IS NOT NULL AND website_url IS NOT NULL AND website_url <> ''
+  UNION
+  SELECT DISTINCT id, 'p:' || phone AS k FROM brewery_snapshots
+    WHERE id IS NOT NULL AND phone IS NOT NULL AND phone <> ''),
+pairs AS (SELECT DISTINCT a.id AS a, b.id AS b FROM e a JOIN e b USING (k)),
+reach(a, b) AS (SELECT a, b FROM pairs UNION SELECT r.a, p.b FROM reach r JOIN pairs p ON r.b = p.a),
+comp AS (SELECT a AS id, min(b) AS cluster_id, count(*) AS cluster_size FROM reach GROUP BY a)
+SELECT id, cluster_id, cluster_size FROM comp WHERE cluster_size >= 2
+"""
