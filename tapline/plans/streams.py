@@ -54,3 +54,14 @@ def snapshot_completion_stream(spark: SparkSession, root: str) -> DataFrame:
     q = stream.write_appends(stream.completion_events(_events(spark, root), runs), f"{base}/out", f"{base}/checkpoint")
     q.awaitTermination()
     return spark.read.schema(COMPLETION_SCHEMA).parquet(f"{base}/out")
+
+
+def landed_pages_stream_to_silver(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest the landed page files as a stream into a fresh silver store and return it."""
+    from tapline.sources import stores
+    from tapline.streaming import landing
+
+    base = fresh_folder(spark, "landing_stream")
+    pages = landing.page_stream(spark, root, file_glob="landed_pages.parquet")
+    landing.start(spark, pages, base, f"{base}/checkpoint").awaitTermination()
+    return stores.read_silver(spark, f"{base}/silver")
