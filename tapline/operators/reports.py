@@ -26,6 +26,11 @@ def since(gold: DataFrame, date: _dt.date, days: int = 7, date_col: str = "sourc
     return gold.where(F.col(date_col) >= F.date_sub(F.lit(date), days))
 
 
+def known(gold: DataFrame, dimension: str) -> DataFrame:
+    """Rows whose ``dimension`` is not NULL, as grouping reports over known values need."""
+    return gold.where(F.col(dimension).isNotNull())
+
+
 def missing_name() -> Column:
     """A name is missing when NULL or exactly ``''``; blanks are not missing."""
     return F.col("name_brewery").isNull() | (F.col("name_brewery") == F.lit(""))
@@ -161,19 +166,19 @@ def type_distribution(gold: DataFrame, date: _dt.date, date_col: str = "source_d
     The window that sums the counts sees one row per distinct type, never the
     rows themselves.
     """
-    day = on_date(gold, date, date_col).where(F.col("type_brewery").isNotNull())
+    day = known(on_date(gold, date, date_col), "type_brewery")
     counts = day.groupBy(F.col("type_brewery").alias("brewery_type")).agg(
         F.count(F.lit(1)).alias("count")
     )
-    known = F.sum("count").over(Window.partitionBy())
+    typed_rows = F.sum("count").over(Window.partitionBy())
     return counts.select(
-        "brewery_type", "count", percentage(F.col("count"), known).alias("percentage")
+        "brewery_type", "count", percentage(F.col("count"), typed_rows).alias("percentage")
     ).orderBy(F.desc("count"), F.asc("brewery_type"))
 
 
 def top_states(gold: DataFrame, date: _dt.date, k: int = 10, date_col: str = "source_date") -> DataFrame:
     """The ``k`` states with the most rows on one day, ties by state ascending."""
-    day = on_date(gold, date, date_col).where(F.col("name_state").isNotNull())
+    day = known(on_date(gold, date, date_col), "name_state")
     counts = day.groupBy(F.col("name_state").alias("state")).agg(F.count(F.lit(1)).alias("count"))
     return counts.orderBy(F.desc("count"), F.asc("state")).limit(k)
 
@@ -184,8 +189,7 @@ def top_states_each_day(gold: DataFrame, k: int = 10, date_col: str = "source_da
     The ranking window is partitioned by date and sees one row per state of that
     date.
     """
-    known = gold.where(F.col("name_state").isNotNull())
-    counts = known.groupBy(F.col(date_col).alias("source_date"), F.col("name_state").alias("state")).agg(
+    counts = known(gold, "name_state").groupBy(F.col(date_col).alias("source_date"), F.col("name_state").alias("state")).agg(
         F.count(F.lit(1)).alias("count")
     )
     w = Window.partitionBy("source_date").orderBy(F.desc("count"), F.asc("state"))

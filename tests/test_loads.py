@@ -141,3 +141,21 @@ def test_daily_snapshot_job_end_to_end(spark, scratch):
     assert gold.select("source_date").distinct().collect()[0][0] == _dt.date(2026, 3, 31)
     silver = stores.read_silver(spark, silver_root)
     assert sorted(gold.select("id_brewery").collect()) == sorted(silver.select("id_brewery").collect())
+
+
+def test_delete_and_append_partitions(spark, scratch):
+    snaps = tables.snapshots(spark, data_dir("sf0.001"))
+    loc = _fresh(scratch, "gold")
+    table = f"gold_{uuid.uuid4().hex}"
+    with pytest.raises(ValueError):
+        stores.append_gold(spark, loads.snapshot_gold(snaps, CLOCK), table)
+    stores.create_gold_table(spark, table, loc)
+    d = _dt.date(2026, 3, 31)
+    day = loads.snapshot_gold(snaps, CLOCK).where(F.col("source_date") == d)
+    stores.append_gold(spark, day, table)
+    n = day.count()
+    spark.catalog.refreshTable(table)
+    assert stores.read_gold(spark, table).count() == n
+    stores.delete_gold_partition(spark, table, d)
+    spark.catalog.refreshTable(table)
+    assert stores.read_gold(spark, table).count() == 0
