@@ -113,7 +113,7 @@ def brewery_history_scd2(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path).select(*history.HISTORY_FIELDS)
 
 
-# --- reference SQL (DuckDB) ---
+# --- SQL for checking (DuckDB) ---
 
 _G = f"""gold AS ({GOLD_ROWS_SQL}),
 g AS (SELECT * FROM gold WHERE id IS NOT NULL),

@@ -1,4 +1,4 @@
-"""Shared inputs of the plans and the reference SQL they are checked against."""
+"""Shared inputs of the plans and the SQL they are checked against."""
 
 from __future__ import annotations
 
@@ -44,7 +44,7 @@ def previous_date(df: DataFrame, date: _dt.date, col: str = "source_date") -> _d
     return df.where(F.col(col) < F.lit(date)).agg(F.max(col)).first()[0]
 
 
-# --- reference SQL (DuckDB), over the tables registered as views by name ---
+# --- SQL for checking (DuckDB), over the tables registered as views by name ---
 
 _ORDER = ", ".join(["page_number", "landed_at"] + [f"{f} NULLS LAST" for f in schemas.VALUE_FIELDS])
 

@@ -34,7 +34,7 @@ def stale_page_files(spark: SparkSession, root: str) -> DataFrame:
     return landing.stale_page_files(tables.landed_pages(spark, root), tables.extraction_runs(spark, root))
 
 
-# --- reference SQL (DuckDB) ---
+# --- SQL for checking (DuckDB) ---
 
 # Run date and page number of every landed file, and whether it is one JSON array.
 _FILES = r"""

@@ -68,7 +68,7 @@ def page_plan(spark: SparkSession, root: str) -> DataFrame:
     return ledger.page_plan(tables.extraction_runs(spark, root))
 
 
-# --- reference SQL (DuckDB) ---
+# --- SQL for checking (DuckDB) ---
 
 # The latest initialisation of each run date, and its events each seq once.
 _CURRENT = """

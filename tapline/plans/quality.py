@@ -120,7 +120,7 @@ def conflicting_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return audits.conflicting_duplicates(tables.snapshots(spark, root), schemas.RECORD_FIELDS)
 
 
-# --- reference SQL (DuckDB) ---
+# --- SQL for checking (DuckDB) ---
 
 _GOLD_DAY = f"gold AS ({GOLD_ROWS_SQL}), day AS (SELECT * FROM gold WHERE source_date = {LATEST_DATE_SQL})"
 _MISSING_NAME = "(name IS NULL OR name = '')"

@@ -91,7 +91,7 @@ def test_gold_partition_replace_is_idempotent_and_empty_clears(spark, scratch):
     assert left.where(F.col("source_date") == d1).count() > 0
 
 
-def test_backfill_matches_reference_sql_and_counts_once(spark, scratch):
+def test_backfill_matches_its_sql_and_counts_once(spark, scratch):
     root = data_dir("sf0.001")
     snaps = tables.snapshots(spark, root)
     loc = _fresh(scratch, "gold")

@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns what DuckDB returns for that SQL."""
+"""Every query with checking SQL returns what DuckDB returns for that SQL."""
 
 import pytest
 
@@ -60,7 +60,7 @@ CASES = {
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, name, scale):
+def test_matches_its_sql(spark, name, scale):
     fn, sql = CASES[name]
     root = data_dir(scale)
     assert_same(fn(spark, root), root, sql)
