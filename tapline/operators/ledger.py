@@ -8,7 +8,8 @@ pages equals the planned total.  The count can include a page above the plan,
 which then stands in for a missing one, and a run with no pages never completes.
 
 Runs hold one row per run date, so joins against them are broadcast by the
-planner's own size check.  Per-page windows see only one page's reports.
+planner's own size check.  Per-page windows see only one page's reports; the
+per-run running count is a chunked prefix sum (see :func:`completed_counts`).
 """
 
 from __future__ import annotations
@@ -87,24 +88,41 @@ def run_progress(current: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def completed_counts(current: DataFrame) -> DataFrame:
-    """Every current event with the number of completed pages just after it.
-
-    Each event adds 1 when its page turns completed, subtracts 1 when a
-    completed page falls back to failed, and a running sum per run gives the
-    count.
+    """Status transitions of current events with the completed-page count just after each.
+
+    An event adds 1 when its page turns completed and subtracts 1 when a
+    completed page falls back; repeated statuses change nothing and are dropped.
+    The count is a running sum per run in ``(event_time, seq)`` order, computed
+    as a chunked prefix sum so that no run's history sits in one task:
+    transitions are range-partitioned on ``(run_date, event_time, seq)`` (a
+    large run spans many chunks), summed within each chunk, and each chunk adds
+    the totals of the run's earlier chunks.  Chunks are checkpointed so their
+    numbering is fixed for both uses.
     """
     prev = F.lag("status").over(_page_window())
     is_done = F.col("status") == COMPLETED
     was_done = F.coalesce(prev == COMPLETED, F.lit(False))
     delta = F.when(is_done & ~was_done, 1).when(~is_done & was_done, -1).otherwise(0)
-    run_order = (
-        Window.partitionBy("run_date")
+    moves = current.withColumn("__delta", delta).where(F.col("__delta") != 0)
+    chunks = (
+        moves.repartitionByRange("run_date", "event_time", "seq")
+        .withColumn("__chunk", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    within = (
+        Window.partitionBy("run_date", "__chunk")
         .orderBy("event_time", "seq")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    return current.withColumn("__delta", delta).withColumn(
-        "completed_pages", F.sum("__delta").over(run_order)
+    totals = chunks.groupBy("run_date", "__chunk").agg(F.sum("__delta").alias("__total"))
+    earlier = Window.partitionBy("run_date").orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        "run_date", "__chunk", F.coalesce(F.sum("__total").over(earlier), F.lit(0)).alias("__offset")
     )
+    local = chunks.withColumn("__local", F.sum("__delta").over(within))
+    return local.join(offsets, ["run_date", "__chunk"]).withColumn(
+        "completed_pages", F.col("__local") + F.col("__offset")
+    ).drop("__local", "__offset", "__chunk")
 
 
 def first_completion(current: DataFrame, runs: DataFrame) -> DataFrame:

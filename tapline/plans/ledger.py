@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tapline.operators import ledger
 from tapline.sources import tables
+from tapline.sources.storage import ensure_checkpoint_dir
 
 
 def _inputs(spark: SparkSession, root: str):
@@ -35,6 +36,7 @@ def run_progress(spark: SparkSession, root: str) -> DataFrame:
 
 def first_completion(spark: SparkSession, root: str) -> DataFrame:
     """Per current run, the first report at which every planned page was completed."""
+    ensure_checkpoint_dir(spark)
     current, runs = _current(spark, root)
     return ledger.first_completion(current, runs)
 
@@ -53,6 +55,7 @@ def page_failure_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def run_duration(spark: SparkSession, root: str) -> DataFrame:
     """Per current run: time from initialisation to first completion."""
+    ensure_checkpoint_dir(spark)
     current, runs = _current(spark, root)
     return ledger.run_duration(current, runs)
 
