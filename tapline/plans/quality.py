@@ -270,3 +270,58 @@ SELECT r.source_date, r.id, count(*) AS copies, any_value(v.versions) AS version
 FROM r JOIN v USING (source_date, id)
 GROUP BY r.source_date, r.id HAVING any_value(v.versions) >= 2
 """
+
+
+def state_mismatch_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per date: rows whose state text disagrees with the state/province field."""
+    from tapline.operators import cleanliness
+
+    return cleanliness.state_mismatches(gold_coverage(spark, root))
+
+
+def coordinate_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Per date: half-missing, (0, 0), out-of-range and swapped-looking coordinates."""
+    from tapline.operators import cleanliness
+
+    return cleanliness.coordinate_anomalies(gold_coverage(spark, root))
+
+
+def type_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Brewery types stored in several spellings."""
+    from tapline.operators import cleanliness
+
+    return cleanliness.type_variants(gold_coverage(spark, root))
+
+
+# Per date and kind: rows whose state disagrees with state_province.
+STATE_MISMATCH_REPORT_SQL = f"""
+WITH gold AS ({GOLD_ROWS_SQL}),
+k AS (SELECT source_date, CASE
+    WHEN state IS NULL AND state_province IS NOT NULL THEN 'missing_state'
+    WHEN state IS NOT NULL AND state_province IS NOT NULL AND state <> state_province
+      AND lower(trim(state)) = lower(trim(state_province)) THEN 'case_or_space'
+    WHEN state IS NOT NULL AND state_province IS NOT NULL AND state <> state_province THEN 'different'
+  END AS kind FROM gold)
+SELECT source_date, kind, count(*) AS rows FROM k WHERE kind IS NOT NULL GROUP BY ALL
+"""
+
+# Per date: implausible coordinates.
+COORDINATE_ANOMALIES_SQL = f"""
+WITH gold AS ({GOLD_ROWS_SQL})
+SELECT source_date, count(*) AS rows,
+  count(*) FILTER (WHERE (latitude IS NULL) <> (longitude IS NULL)) AS half_missing,
+  count(*) FILTER (WHERE latitude = 0 AND longitude = 0) AS zero_zero,
+  count(*) FILTER (WHERE abs(latitude) > 90 OR abs(longitude) > 180) AS out_of_range,
+  count(*) FILTER (WHERE abs(latitude) > 90 AND abs(latitude) <= 180 AND abs(longitude) <= 90) AS looks_swapped
+FROM gold GROUP BY source_date
+"""
+
+# Types stored in more than one spelling.
+TYPE_VARIANTS_SQL = f"""
+WITH gold AS ({GOLD_ROWS_SQL}),
+c AS (SELECT lower(trim(brewery_type)) AS normalized_type, brewery_type, count(*) AS rows
+  FROM gold WHERE brewery_type IS NOT NULL GROUP BY ALL),
+s AS (SELECT normalized_type, count(*) AS spellings FROM c GROUP BY normalized_type)
+SELECT c.normalized_type, c.brewery_type, c.rows, s.spellings FROM c JOIN s USING (normalized_type)
+WHERE s.spellings > 1
+"""

@@ -3,7 +3,6 @@
 import datetime as _dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from tapline.functions import parse_strict_date, percentage
 from tapline.operators import measures, reports

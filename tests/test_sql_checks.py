@@ -55,6 +55,9 @@ CASES = {
     "page_status_stream": (streams.page_status_stream, ledger.PAGE_STATUS_SQL),
     "run_progress_stream": (streams.run_progress_stream, ledger.RUN_PROGRESS_SQL),
     "snapshot_completion_stream": (streams.snapshot_completion_stream, ledger.FIRST_COMPLETION_SQL),
+    "state_mismatch_report": (quality.state_mismatch_report, quality.STATE_MISMATCH_REPORT_SQL),
+    "coordinate_anomalies": (quality.coordinate_anomalies, quality.COORDINATE_ANOMALIES_SQL),
+    "type_variants": (quality.type_variants, quality.TYPE_VARIANTS_SQL),
 }
 
 
