@@ -95,18 +95,21 @@ def has_contact_info() -> Column:
     return F.col("phone").isNotNull() | F.col("url_website").isNotNull()
 
 
+def date_parts(col: str = "source_date") -> list[Column]:
+    """``year``, ``month`` and ``day`` of the snapshot date (NULL when it does not parse)."""
+    d = snapshot_date(col)
+    return [F.year(d).alias("year"), F.month(d).alias("month"), F.dayofmonth(d).alias("day")]
+
+
 def enrich(silver: DataFrame) -> DataFrame:
     """Silver (19 columns) to gold (25 columns) in one projection."""
-    d = snapshot_date()
     return silver.select(
         *[F.col(c) for c in schemas.STANDARD_FIELDS],
         F.col("processing_date"),
         F.col("processing_timestamp"),
-        d.alias("source_date"),
+        snapshot_date().alias("source_date"),
         full_address().alias("full_address"),
-        F.year(d).alias("year"),
-        F.month(d).alias("month"),
-        F.dayofmonth(d).alias("day"),
+        *date_parts(),
         has_coordinates().alias("has_coordinates"),
         has_contact_info().alias("has_contact_info"),
     )
