@@ -105,8 +105,9 @@ def test_backfill_matches_its_sql_and_counts_once(spark, scratch):
     again = loads.backfill_gold(spark, snaps, table, clock=CLOCK)
     spark.catalog.refreshTable(table)
     assert again.rows_kept == rep.rows_kept == stores.read_gold(spark, table).count()
-    counts = loads.backfill_counts(snaps, stores.read_gold(spark, table)).collect()
+    counts = again.extra["per_date"].collect()
     assert all(r.rows_landed >= r.rows_written for r in counts)
+    assert sum(r.rows_written for r in counts) == again.rows_kept
 
 
 def test_gold_files_are_sorted_by_state_then_type(spark, scratch):
