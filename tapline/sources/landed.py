@@ -121,10 +121,10 @@ def schema_drift(pages: DataFrame) -> DataFrame:
         return F.size(F.array_except(known, F.coalesce(F.map_keys(m), F.array().cast("array<string>")))) > 0
 
     def quoted(z: Column) -> Column:
+        """A coordinate that has JSON text but no numeric value was given as a string."""
         t, n = z["t"], z["n"]
-        return F.lit(False) | (
-            (t["longitude"].isNotNull() & n["longitude"].isNull())
-            | (t["latitude"].isNotNull() & n["latitude"].isNull())
+        return (t["longitude"].isNotNull() & n["longitude"].isNull()) | (
+            t["latitude"].isNotNull() & n["latitude"].isNull()
         )
 
     zipped = F.arrays_zip(as_text.alias("t"), as_num.alias("n"))
