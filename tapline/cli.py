@@ -4,6 +4,7 @@
         --silver hdfs:///silver --gold-table gold_breweries --gold-location hdfs:///gold
     python -m tapline backfill --tables hdfs:///tables --gold-table gold_breweries --gold-location hdfs:///gold
     python -m tapline report agg_by_type --tables hdfs:///tables --out hdfs:///reports/agg_by_type
+    python -m tapline gold-report quality_score --gold-table gold_breweries --date 2026-03-31
 
 The session comes from ``spark-submit`` settings; jobs that write need
 ``spark.checkpoint.dir`` or ``spark.tapline.store`` on shared storage.
@@ -43,6 +44,13 @@ REPORTS = {
 }
 
 
+# Reports that run directly on gold rows (standard column names).
+SINGLE_DATE = ["load_check", "snapshot_stats", "null_profile", "quality_score", "quality_warning",
+               "type_distribution", "top_states", "processing_history"]
+GOLD_REPORTS = SINGLE_DATE + ["agg_by_type", "agg_by_state", "daily_quality_report", "daily_coverage",
+                              "top_states_each_day", "table_row_count"]
+
+
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="tapline")
     sub = p.add_subparsers(dest="command", required=True)
@@ -61,9 +69,29 @@ def _parser() -> argparse.ArgumentParser:
     r.add_argument("name", choices=sorted(REPORTS))
     r.add_argument("--tables", required=True)
     r.add_argument("--out", help="write Parquet here instead of printing")
+    g = sub.add_parser("gold-report", help="run one report over the gold table instead of raw snapshots")
+    g.add_argument("name", choices=sorted(GOLD_REPORTS))
+    g.add_argument("--gold-table", required=True)
+    g.add_argument("--date", help="yyyy-MM-dd for single-date reports; default the latest date")
+    g.add_argument("--out", help="write Parquet here instead of printing")
     return p
 
 
+def _gold_report(spark: SparkSession, name: str, table: str, date: str | None):
+    """Run a report on the gold table: no deduplication, and date filters prune partitions."""
+    from tapline.functions import parse_strict_date
+    from tapline.operators import measures, reports
+    from tapline.sources import stores
+
+    gold = stores.read_gold(spark, table)
+    if name in SINGLE_DATE:
+        d = parse_strict_date(date) if date else spark.sql(f"SELECT max(source_date) FROM {table}").first()[0]
+        return getattr(reports, name)(gold, d)
+    if name in ("agg_by_type", "agg_by_state"):
+        return getattr(measures, name)(gold)
+    return getattr(reports, name)(gold)
+
+
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(name)s: %(message)s")
@@ -82,7 +110,10 @@ def main(argv: list[str] | None = None) -> int:
         rep = loads.backfill_gold(spark, tables.snapshots(spark, args.tables), args.gold_table)
         print(json.dumps({"gold_rows": rep.rows_kept, "null_ids": rep.null_ids}))
     else:
-        df = REPORTS[args.name](spark, args.tables)
+        if args.command == "gold-report":
+            df = _gold_report(spark, args.name, args.gold_table, args.date)
+        else:
+            df = REPORTS[args.name](spark, args.tables)
         if args.out:
             df.write.mode("overwrite").parquet(args.out)
         else:
