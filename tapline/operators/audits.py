@@ -14,6 +14,19 @@ from pyspark.sql import functions as F
 from tapline.functions import count_true
 
 
+def row_count_audit(before: DataFrame, after: DataFrame) -> DataFrame:
+    """One row: rows before and after a step (deduplication, enrichment) and the difference.
+
+    Both counts come from one job, as scalar subqueries of a single select.
+    """
+    spark = before.sparkSession
+    b = before.agg(F.count(F.lit(1))).scalar()
+    a = after.agg(F.count(F.lit(1))).scalar()
+    return spark.range(1).select(
+        b.alias("rows_before"), a.alias("rows_after"), (b - a).alias("rows_removed")
+    )
+
+
 def day_keys(snapshots: DataFrame) -> DataFrame:
     """One row per ``(source_date, id)`` with its row count; NULL ids form one key."""
     return snapshots.groupBy("source_date", "id").agg(F.count(F.lit(1)).alias("copies"))

@@ -1,4 +1,4 @@
-"""Small hand-built inputs for the tests."""
+"""Small hand-built inputs for the tests; every value in them is made up."""
 
 from __future__ import annotations
 

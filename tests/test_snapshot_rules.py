@@ -177,3 +177,12 @@ def test_results_do_not_depend_on_partitioning(spark):
     one = sorted(map(tuple, snapshot_gold_rows(df.coalesce(1)).collect()))
     many = sorted(map(tuple, snapshot_gold_rows(df.repartition(7)).collect()))
     assert one == many
+
+
+def test_row_count_audit_of_dedup(spark):
+    from tapline.operators.audits import row_count_audit
+
+    rows = [snapshot("2026-03-31", p, id="a") for p in (1, 2)] + [snapshot("2026-03-31", id="b")]
+    df = snapshots_df(spark, rows)
+    r = row_count_audit(df, snapshot_gold_rows(df)).first()
+    assert (r.rows_before, r.rows_after, r.rows_removed) == (3, 2, 1)
