@@ -46,7 +46,7 @@ def ingest_batch(spark: SparkSession, pages: DataFrame, batch_id: int, base: str
         pages.unpersist()
     all_records = spark.read.schema(RECORDS_SCHEMA).option("basePath", f"{base}/records").parquet(f"{base}/records")
     batch_dates = all_records.where(F.col("batch_id") == F.lit(batch_id)).select("source_date").distinct()
-    touched = all_records.join(F.broadcast(batch_dates), "source_date", "left_semi")
+    touched = all_records.join(batch_dates, "source_date", "left_semi")
     silver = silver_rows_by_date(touched, clock)
     (
         silver.write.mode("overwrite")

@@ -55,7 +55,7 @@ def event_stream(
 def current_stream(events: DataFrame, runs: DataFrame) -> DataFrame:
     """Stream rows of current runs only, with the run's plan and start, times in microseconds."""
     cur = current_runs(runs).select("run_date", "total_pages", "created_at")
-    joined = events.join(F.broadcast(cur), "run_date").where(F.col("event_time") >= F.col("created_at"))
+    joined = events.join(cur, "run_date").where(F.col("event_time") >= F.col("created_at"))
     return joined.select(
         "run_date",
         "page_number",
