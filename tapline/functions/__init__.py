@@ -7,6 +7,7 @@ from tapline.functions.columns import (
     parse_strict_date,
     percentage,
     same_value,
+    utc_date,
 )
 
 __all__ = [
@@ -16,4 +17,5 @@ __all__ = [
     "parse_strict_date",
     "percentage",
     "same_value",
+    "utc_date",
 ]

@@ -26,6 +26,12 @@ def percentage(part: Column | str, whole: Column | str) -> Column:
     return hundredths / F.lit(100.0)
 
 
+def utc_date(ts: Column | str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
 def count_true(condition: Column) -> Column:
     """Number of rows where ``condition`` is true (NULL counts as false)."""
     return F.count(F.when(condition, F.lit(1)))

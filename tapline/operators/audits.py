@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapline.functions import count_true
+from tapline.functions import count_true, utc_date
 
 
 def row_count_audit(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -83,7 +83,7 @@ def late_landings(snapshots: DataFrame) -> DataFrame:
     pages = snapshots.groupBy("source_date", "page_number").agg(
         F.max("landed_at").alias("landed_at"), F.count(F.lit(1)).alias("rows")
     )
-    landed_day = F.to_date(F.col("landed_at"))
+    landed_day = utc_date("landed_at")
     return pages.where(landed_day > F.col("source_date")).select(
         "source_date",
         "page_number",

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapline import schemas
+from tapline.functions import utc_date
 
 ADDRESS_PARTS = [
     "address_line_1",
@@ -42,7 +43,7 @@ def clock_columns(clock: _dt.datetime | Column | None = None) -> tuple[Column, C
         ts = clock
     else:
         ts = F.lit(clock).cast("timestamp")
-    return F.to_date(ts), ts
+    return utc_date(ts), ts
 
 
 def add_lineage(

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapline import schemas
-from tapline.functions import count_true
+from tapline.functions import count_true, utc_date
 
 COMPLETED = "completed"
 FAILED = "failed"
@@ -147,7 +147,7 @@ def run_duration(current: DataFrame, runs: DataFrame) -> DataFrame:
     done = first_completion(current, runs).select("run_date", "completed_at")
     out = current_runs(runs).join(done, "run_date", "left")
     secs = (F.unix_micros("completed_at") - F.unix_micros("created_at")) / F.lit(1_000_000.0)
-    crossed = F.coalesce(F.to_date("completed_at") > F.col("run_date"), F.lit(False))
+    crossed = F.coalesce(utc_date("completed_at") > F.col("run_date"), F.lit(False))
     return out.select(
         "run_date", "created_at", "completed_at", secs.alias("seconds_to_complete"), crossed.alias("crossed_midnight")
     )

@@ -186,3 +186,15 @@ def test_row_count_audit_of_dedup(spark):
     df = snapshots_df(spark, rows)
     r = row_count_audit(df, snapshot_gold_rows(df)).first()
     assert (r.rows_before, r.rows_after, r.rows_removed) == (3, 2, 1)
+
+
+def test_utc_date_ignores_the_session_zone(spark):
+    from tapline.functions import utc_date
+
+    df = spark.createDataFrame([(_dt.datetime(2026, 3, 31, 23, 30, tzinfo=_dt.timezone.utc),)], "t timestamp")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Seoul")
+        assert df.select(utc_date("t")).first()[0] == _dt.date(2026, 3, 31)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
