@@ -68,23 +68,27 @@ def merge_current(current: DataFrame, day_rows: DataFrame, date: _dt.date) -> Da
 
     Known ids get the day's values when the day is their latest sighting; new
     ids are inserted.  ``listed_now`` is re-derived against the newest date in
-    the merged table.
+    the merged table.  The only join is on ``id``: with the table bucketed by
+    id, only the day's rows are shuffled.
     """
-    old = current.select(
-        "id",
-        F.col("first_seen_date").alias("seen_first"),
-        F.col("last_seen_date").alias("seen_last"),
-        values_struct(),
+    cur = current.select("id", "first_seen_date", "last_seen_date", values_struct().alias("cv"))
+    day = _known_ids(day_rows).where(F.col("source_date") == F.lit(date)).select(
+        "id", values_struct().alias("dv")
     )
-    new = _known_ids(day_rows).where(F.col("source_date") == F.lit(date)).select(
+    joined = cur.join(day, "id", "full_outer")
+    on_day = F.col("dv").isNotNull()
+    known = F.col("last_seen_date").isNotNull()
+    take_day = on_day & (~known | (F.lit(date) >= F.col("last_seen_date")))
+    newest = F.greatest(F.lit(date), current.agg(F.max("last_seen_date")).scalar())
+    last_seen = F.when(take_day, F.lit(date)).otherwise(F.col("last_seen_date"))
+    values = F.when(take_day, F.col("dv")).otherwise(F.col("cv"))
+    return joined.select(
         "id",
-        F.col("source_date").alias("seen_first"),
-        F.col("source_date").alias("seen_last"),
-        values_struct(),
+        *[values[f].alias(f) for f in schemas.VALUE_FIELDS],
+        F.least(F.col("first_seen_date"), F.when(on_day, F.lit(date))).alias("first_seen_date"),
+        last_seen.alias("last_seen_date"),
+        (last_seen == newest).alias("listed_now"),
     )
-    state = _current_state(old.unionByName(new))
-    newest = F.greatest(F.lit(date), current.agg(F.max("last_seen_date")).scalar())
-    return _current_table(state, newest)
 
 
 # --- type-2 history ---
@@ -126,6 +130,9 @@ def merge_history(
     version.  A re-merge of the latest merged date first takes that date back
     out, so it changes nothing.  Dates older than the latest merged one need a
     rebuild with :func:`history_from`.
+
+    Every grouping and join is on ``id`` alone, so with the table bucketed by
+    id only the day's rows are shuffled.
     """
     # Take ``date`` back out if it was merged before: drop versions that start
     # on it and end versions that run through it on the previous date.
@@ -134,40 +141,29 @@ def merge_history(
         F.when(F.col("valid_to") >= F.lit(date), F.lit(previous)).otherwise(F.col("valid_to")),
     )
     kept = kept.where(F.col("valid_to").isNotNull())
-    day = _known_ids(day_rows).where(F.col("source_date") == F.lit(date)).select("id", values_struct())
-    hist_vals = kept.select(
-        "id", "version", "valid_from", "valid_to", values_struct(), F.lit(False).alias("__touched")
+    is_open = F.col("valid_to") == F.lit(previous) if previous else F.lit(False)
+    per_id = kept.groupBy("id").agg(
+        F.max("version").alias("last_version"),
+        F.max(F.when(is_open, F.struct(F.col("version").alias("v"), values_struct()))).alias("open"),
     )
-    open_versions = hist_vals.where(F.col("valid_to") == F.lit(previous)) if previous else None
-    last_version = kept.groupBy("id").agg(F.max("version").alias("last_version"))
-    if open_versions is not None:
-        matched = day.alias("d").join(
-            open_versions.select("id", "version", F.col("values").alias("open_values")), "id", "left"
-        )
-    else:
-        matched = day.withColumn("version", F.lit(None).cast("int")).withColumn(
-            "open_values", F.lit(None).cast(day.schema["values"].dataType)
-        )
-    extends = F.col("version").isNotNull() & ~values_differ("values", "open_values")
-    extended = matched.where(extends).select("id", "version")
-    started = (
-        matched.where(~extends)
-        .join(last_version, "id", "left")
-        .select(
-            "id",
-            (F.coalesce(F.col("last_version"), F.lit(0)) + 1).cast("int").alias("version"),
-            F.lit(date).alias("valid_from"),
-            F.lit(date).alias("valid_to"),
-            "values",
-        )
+    day = _known_ids(day_rows).where(F.col("source_date") == F.lit(date)).select("id", values_struct())
+    matched = day.join(per_id, "id", "left").withColumn("open_values", F.col("open.values"))
+    extends = F.col("open").isNotNull() & ~values_differ("values", "open_values")
+    extended = matched.where(extends).select("id", F.col("open.v").alias("extend_version"))
+    started = matched.where(~extends).select(
+        "id",
+        (F.coalesce(F.col("last_version"), F.lit(0)) + 1).cast("int").alias("version"),
+        F.lit(date).alias("valid_from"),
+        F.lit(date).alias("valid_to"),
+        *[F.col(f"values.{f}").alias(f) for f in schemas.VALUE_FIELDS],
     )
-    ext_keys = extended.withColumn("__extend", F.lit(True))
     updated = (
-        hist_vals.join(ext_keys, ["id", "version"], "left")
+        kept.join(extended, "id", "left")
         .withColumn(
-            "valid_to", F.when(F.col("__extend"), F.lit(date)).otherwise(F.col("valid_to"))
+            "valid_to",
+            F.when(F.col("version") == F.col("extend_version"), F.lit(date)).otherwise(F.col("valid_to")),
         )
-        .select("id", "version", "valid_from", "valid_to", "values")
+        .select("id", "version", "valid_from", "valid_to", *schemas.VALUE_FIELDS)
     )
     merged = updated.unionByName(started)
     newest = F.greatest(F.lit(date), kept.agg(F.max("valid_to")).scalar())
@@ -176,6 +172,6 @@ def merge_history(
         "version",
         "valid_from",
         "valid_to",
-        *[F.col(f"values.{f}").alias(f) for f in schemas.VALUE_FIELDS],
+        *schemas.VALUE_FIELDS,
         (F.col("valid_to") == newest).alias("is_current"),
     )

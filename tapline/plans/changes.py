@@ -12,7 +12,7 @@ from tapline.functions import parse_strict_date
 from tapline.operators import changes, history
 from tapline.operators.dedup import snapshot_gold_rows
 from tapline.plans.common import GOLD_ROWS_SQL, LATEST_DATE_SQL
-from tapline.sources import tables
+from tapline.sources import stores, tables
 from tapline.sources.storage import ensure_checkpoint_dir, fresh_folder
 
 
@@ -66,13 +66,8 @@ def brewery_presence(spark: SparkSession, root: str) -> DataFrame:
     return changes.brewery_presence(snaps, changes.snapshot_dates(snaps))
 
 
-def _write_checkpointed(spark: SparkSession, df: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with ``df`` when ``df`` may read ``path`` itself.
-
-    The result is checkpointed first, which cuts its lineage back to ``path``.
-    """
-    ensure_checkpoint_dir(spark)
-    df.checkpoint(eager=True).write.mode("overwrite").parquet(path)
+def _table_name(path: str, label: str) -> str:
+    return f"{label}_{path.rsplit('/', 1)[-1]}"
 
 
 def _latest_two(snaps: DataFrame) -> tuple[_dt.date, _dt.date | None]:
@@ -82,35 +77,48 @@ def _latest_two(snaps: DataFrame) -> tuple[_dt.date, _dt.date | None]:
     return row[0], row[1]
 
 
-def current_directory(spark: SparkSession, root: str) -> DataFrame:
+def current_directory(spark: SparkSession, root: str, buckets: int = 64) -> DataFrame:
     """Build the current-directory table, then merge the latest date into it.
 
-    Dates before the latest are merged in one bulk pass; the latest date goes
-    through the same day merge a daily job runs.
+    The table is kept bucketed by id.  Dates before the latest are merged in
+    one bulk pass; the latest date goes through the same day merge a daily job
+    runs, which shuffles only the day's rows.
     """
     snaps = tables.snapshots(spark, root)
     gold = snapshot_gold_rows(snaps)
     latest, previous = _latest_two(snaps)
     path = fresh_folder(spark, "current_directory")
+    table = _table_name(path, "current_directory")
     before = gold.where(F.col("source_date") < F.lit(latest))
-    history.current_directory(before, F.lit(previous)).write.mode("overwrite").parquet(path)
-    merged = history.merge_current(spark.read.parquet(path), gold, latest)
-    _write_checkpointed(spark, merged, path)
-    return spark.read.parquet(path).select(*history.CURRENT_FIELDS)
+    stores.save_by_id(history.current_directory(before, F.lit(previous)), table, path, buckets)
+    merged = history.merge_current(spark.table(table), gold, latest)
+    ensure_checkpoint_dir(spark)
+    stores.save_by_id(merged.checkpoint(eager=True), table, path, buckets)
+    return spark.table(table).select(*history.CURRENT_FIELDS)
 
 
-def brewery_history_scd2(spark: SparkSession, root: str) -> DataFrame:
-    """Build the type-2 history table, then merge the latest date into it."""
+def brewery_history_scd2(spark: SparkSession, root: str, buckets: int = 64) -> DataFrame:
+    """Build the type-2 history table (bucketed by id), then merge the latest date into it."""
     snaps = tables.snapshots(spark, root)
     gold = snapshot_gold_rows(snaps)
     dates = changes.snapshot_dates(snaps)
     latest, previous = _latest_two(snaps)
     path = fresh_folder(spark, "brewery_history")
+    table = _table_name(path, "brewery_history")
     before = changes.annotated(gold.where(F.col("source_date") < F.lit(latest)), dates)
-    history.history_from(before, F.lit(previous)).write.mode("overwrite").parquet(path)
-    merged = history.merge_history(spark.read.parquet(path), gold, latest, previous)
-    _write_checkpointed(spark, merged, path)
-    return spark.read.parquet(path).select(*history.HISTORY_FIELDS)
+    stores.save_by_id(history.history_from(before, F.lit(previous)), table, path, buckets)
+    merged = history.merge_history(spark.table(table), gold, latest, previous)
+    ensure_checkpoint_dir(spark)
+    stores.save_by_id(merged.checkpoint(eager=True), table, path, buckets)
+    return spark.table(table).select(*history.HISTORY_FIELDS)
+
+
+def contact_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Ids linked through a shared website or phone, directly or through others."""
+    from tapline.operators import clusters
+
+    ensure_checkpoint_dir(spark)
+    return clusters.contact_clusters(tables.snapshots(spark, root))
 
 
 # --- SQL for checking (DuckDB) ---
@@ -234,14 +242,6 @@ FROM z GROUP BY id, version
 """
 
 
-def contact_clusters(spark: SparkSession, root: str) -> DataFrame:
-    """Ids linked through a shared website or phone, directly or through others."""
-    from tapline.operators import clusters
-
-    ensure_checkpoint_dir(spark)
-    return clusters.contact_clusters(tables.snapshots(spark, root))
-
-
 # Components by brute-force reachability over ids sharing a website or phone.
 CONTACT_CLUSTERS_SQL = """
 WITH RECURSIVE e AS (
