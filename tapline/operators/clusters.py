@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapline.sources.storage import reliable_checkpoint
+
 CONTACT_COLUMNS = {"website_url": "w", "phone": "p"}
 
 
@@ -57,9 +59,9 @@ def connected_labels(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     loop ends.  Raises if ``max_rounds`` is reached without converging.
     """
     labels = edges.select("id").distinct().withColumn("label", F.col("id"))
-    labels = labels.checkpoint(eager=True)
+    labels = reliable_checkpoint(labels)
     for _ in range(max_rounds):
-        new = _propagate(edges, labels).checkpoint(eager=True)
+        new = reliable_checkpoint(_propagate(edges, labels))
         changed = (
             new.alias("n")
             .join(labels.alias("o"), "id")

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tapline import schemas
 from tapline.functions import count_true, utc_date
+from tapline.sources.storage import reliable_checkpoint
 
 COMPLETED = "completed"
 FAILED = "failed"
@@ -104,10 +105,8 @@ def completed_counts(current: DataFrame) -> DataFrame:
     was_done = F.coalesce(prev == COMPLETED, F.lit(False))
     delta = F.when(is_done & ~was_done, 1).when(~is_done & was_done, -1).otherwise(0)
     moves = current.withColumn("__delta", delta).where(F.col("__delta") != 0)
-    chunks = (
-        moves.repartitionByRange("run_date", "event_time", "seq")
-        .withColumn("__chunk", F.spark_partition_id())
-        .checkpoint(eager=True)
+    chunks = reliable_checkpoint(
+        moves.repartitionByRange("run_date", "event_time", "seq").withColumn("__chunk", F.spark_partition_id())
     )
     within = (
         Window.partitionBy("run_date", "__chunk")

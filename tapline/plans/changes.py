@@ -13,7 +13,7 @@ from tapline.operators import changes, history
 from tapline.operators.dedup import snapshot_gold_rows
 from tapline.plans.common import GOLD_ROWS_SQL, LATEST_DATE_SQL
 from tapline.sources import stores, tables
-from tapline.sources.storage import ensure_checkpoint_dir, fresh_folder
+from tapline.sources.storage import ensure_checkpoint_dir, fresh_folder, reliable_checkpoint
 
 
 def _annotated(spark: SparkSession, root: str):
@@ -70,6 +70,12 @@ def _table_name(path: str, label: str) -> str:
     return f"{label}_{path.rsplit('/', 1)[-1]}"
 
 
+def _buckets(spark: SparkSession, buckets: int | None) -> int:
+    """Bucket count of the kept tables: by default the session's shuffle partitions,
+    so the day side of a merge is shuffled straight into matching buckets."""
+    return buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _latest_two(snaps: DataFrame) -> tuple[_dt.date, _dt.date | None]:
     row = changes.snapshot_dates(snaps).orderBy(F.desc("source_date")).select("source_date", "prev_date").first()
     if row is None:
@@ -77,7 +83,7 @@ def _latest_two(snaps: DataFrame) -> tuple[_dt.date, _dt.date | None]:
     return row[0], row[1]
 
 
-def current_directory(spark: SparkSession, root: str, buckets: int = 64) -> DataFrame:
+def current_directory(spark: SparkSession, root: str, buckets: int | None = None) -> DataFrame:
     """Build the current-directory table, then merge the latest date into it.
 
     The table is kept bucketed by id.  Dates before the latest are merged in
@@ -89,15 +95,16 @@ def current_directory(spark: SparkSession, root: str, buckets: int = 64) -> Data
     latest, previous = _latest_two(snaps)
     path = fresh_folder(spark, "current_directory")
     table = _table_name(path, "current_directory")
+    n = _buckets(spark, buckets)
     before = gold.where(F.col("source_date") < F.lit(latest))
-    stores.save_by_id(history.current_directory(before, F.lit(previous)), table, path, buckets)
+    bulk = history.current_directory(before, F.lit(previous)).repartition(n, "id")
+    stores.save_by_id(bulk, table, path, n)
     merged = history.merge_current(spark.table(table), gold, latest)
-    ensure_checkpoint_dir(spark)
-    stores.save_by_id(merged.checkpoint(eager=True), table, path, buckets)
+    stores.save_by_id(reliable_checkpoint(merged), table, path, n)
     return spark.table(table).select(*history.CURRENT_FIELDS)
 
 
-def brewery_history_scd2(spark: SparkSession, root: str, buckets: int = 64) -> DataFrame:
+def brewery_history_scd2(spark: SparkSession, root: str, buckets: int | None = None) -> DataFrame:
     """Build the type-2 history table (bucketed by id), then merge the latest date into it."""
     snaps = tables.snapshots(spark, root)
     gold = snapshot_gold_rows(snaps)
@@ -105,11 +112,12 @@ def brewery_history_scd2(spark: SparkSession, root: str, buckets: int = 64) -> D
     latest, previous = _latest_two(snaps)
     path = fresh_folder(spark, "brewery_history")
     table = _table_name(path, "brewery_history")
+    n = _buckets(spark, buckets)
     before = changes.annotated(gold.where(F.col("source_date") < F.lit(latest)), dates)
-    stores.save_by_id(history.history_from(before, F.lit(previous)), table, path, buckets)
+    bulk = history.history_from(before, F.lit(previous)).repartition(n, "id")
+    stores.save_by_id(bulk, table, path, n)
     merged = history.merge_history(spark.table(table), gold, latest, previous)
-    ensure_checkpoint_dir(spark)
-    stores.save_by_id(merged.checkpoint(eager=True), table, path, buckets)
+    stores.save_by_id(reliable_checkpoint(merged), table, path, n)
     return spark.table(table).select(*history.HISTORY_FIELDS)
 
 

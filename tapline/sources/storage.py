@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 STORE_SETTING = "spark.tapline.store"
 
@@ -48,3 +49,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root
+
+
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """Save ``df`` to the checkpoint folder and return it with its lineage cut.
+
+    The rows are persisted while the checkpoint is written: a checkpoint
+    otherwise computes its input twice, once for the action and once for the
+    write.  The cached copy is released once the checkpoint files exist.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
