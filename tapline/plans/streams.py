@@ -65,3 +65,27 @@ def landed_pages_stream_to_silver(spark: SparkSession, root: str) -> DataFrame:
     pages = landing.page_stream(spark, root, file_glob="landed_pages.parquet")
     landing.start(spark, pages, base, f"{base}/checkpoint").awaitTermination()
     return stores.read_silver(spark, f"{base}/silver")
+
+
+def completed_runs_to_gold(spark: SparkSession, root: str) -> DataFrame:
+    """Load each run date into gold as soon as the report stream shows it complete.
+
+    Returns the gold rows written by those loads, for the dates that have
+    landed page files.
+    """
+    from tapline.sources import stores
+    from tapline.streaming import triggers
+
+    runs = tables.extraction_runs(spark, root)
+    pages = tables.landed_pages(spark, root)
+    base = fresh_folder(spark, "completed_to_gold")
+    table = f"gold_{base.rsplit('/', 1)[-1]}"
+    stores.create_gold_table(spark, table, f"{base}/gold")
+    completions = stream.completion_events(_events(spark, root), runs)
+    q = triggers.load_completed_days(
+        spark, completions, pages, f"{base}/silver", table, f"{base}/checkpoint", f"{base}/log",
+        quarantine_root=f"{base}/quarantine",
+    )
+    q.awaitTermination()
+    spark.catalog.refreshTable(table)
+    return stores.read_gold_path(spark, f"{base}/gold")

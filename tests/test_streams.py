@@ -117,3 +117,25 @@ def test_landing_stream_equals_day_loads(spark, scratch):
     assert _rows(got) == _rows(want)
     quarantined = spark.read.parquet(f"{out}/quarantine").count()
     assert quarantined == landed.invalid_pages(pages).count()
+
+
+def test_completed_runs_are_loaded_into_gold(spark):
+    from tapline.plans import loads, streams
+    from tapline.plans import ledger as ledger_plans
+
+    root = data_dir("sf0.01")
+    got = streams.completed_runs_to_gold(spark, root).drop("processing_date", "processing_timestamp")
+    done = {r.run_date for r in ledger_plans.first_completion(spark, root).collect()}
+    pages = tables.landed_pages(spark, root)
+    landed_dates = {r[0] for r in pages.select(landed.run_date_of(F.col("path"))).distinct().collect()}
+    expected_dates = sorted(done & landed_dates)
+    assert sorted(r[0] for r in got.select("source_date").distinct().collect()) == expected_dates
+    want = None
+    for d in expected_dates:
+        recs = landed.page_records(loads.pages_of_date(pages, d)).where(F.col("source_date") == d)
+        day = silver_rows_by_date(recs)
+        want = day if want is None else want.unionByName(day)
+    from tapline.operators.enrich import enrich
+
+    want = enrich(want).drop("processing_date", "processing_timestamp")
+    assert _rows(got) == _rows(want)
