@@ -1,8 +1,9 @@
 """Landed page files ingested as a file stream into the silver store.
 
 Each micro-batch of page rows is split into records and quarantined files.
-Records are appended to a records store keyed by batch, and every run date the
-batch touched is rebuilt in silver from all records of that date, keeping the
+Records are appended to a records store partitioned by run date and batch,
+and every run date the batch touched is rebuilt in silver from all records of
+that date, keeping the
 lowest page and then the earliest position per id.  A date's silver rows
 therefore do not depend on how its files were split into batches, and a
 retried batch rewrites the same folders, so a restart from the checkpoint
@@ -28,25 +29,41 @@ def page_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
 
 
 RECORDS_SCHEMA = (
-    "path string, source_date date, page_number bigint, position int, "
+    "path string, page_number bigint, position int, "
     + ", ".join(f"{f} {'double' if f in schemas.COORDINATE_FIELDS else 'string'}" for f in schemas.RECORD_FIELDS)
-    + ", batch_id bigint"
+    + ", source_date date, batch_id bigint"
 )
 
 
 def ingest_batch(spark: SparkSession, pages: DataFrame, batch_id: int, base: str, clock=None) -> None:
-    """Process one micro-batch of page rows into ``base``'s records, quarantine and silver."""
+    """Process one micro-batch of page rows into ``base``'s records, quarantine and silver.
+
+    The records store is partitioned by run date, then batch, so rebuilding a
+    touched date reads only that date's records.  A batch's run dates are few
+    (one per folder it landed in) and are the only values brought to the driver.
+    """
     pages = pages.persist()
     try:
         bad = landed.invalid_pages(pages).select("path", "source_date", "page_number", "length", "modified_at")
         bad.write.mode("overwrite").parquet(f"{base}/quarantine/batch_id={batch_id}")
-        recs = landed.page_records(pages)
-        recs.write.mode("overwrite").parquet(f"{base}/records/batch_id={batch_id}")
+        recs = landed.page_records(pages).withColumn("batch_id", F.lit(batch_id).cast("long")).persist()
+        try:
+            dates = [r[0] for r in recs.select("source_date").distinct().collect()]
+            (
+                recs.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("source_date", "batch_id")
+                .parquet(f"{base}/records")
+            )
+        finally:
+            recs.unpersist()
     finally:
         pages.unpersist()
-    all_records = spark.read.schema(RECORDS_SCHEMA).option("basePath", f"{base}/records").parquet(f"{base}/records")
-    batch_dates = all_records.where(F.col("batch_id") == F.lit(batch_id)).select("source_date").distinct()
-    touched = all_records.join(batch_dates, "source_date", "left_semi")
+    dates = [d for d in dates if d is not None]
+    if not dates:
+        return
+    records = spark.read.schema(RECORDS_SCHEMA).option("basePath", f"{base}/records").parquet(f"{base}/records")
+    touched = records.where(F.col("source_date").isin(*dates))
     silver = silver_rows_by_date(touched, clock)
     (
         silver.write.mode("overwrite")
