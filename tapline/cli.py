@@ -97,9 +97,12 @@ def main(argv: list[str] | None = None) -> int:
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     spark = SparkSession.builder.appName(f"tapline-{args.command}").getOrCreate()
     if args.command == "daily":
+        from tapline.functions import parse_strict_date
+
+        day = parse_strict_date(args.date)
         catalog.declare_gold(spark, args.gold_table, args.gold_location)
         silver, gold = loads.daily_snapshot(
-            spark, landed.read_page_files(spark, args.pages), args.silver, args.gold_table, args.date,
+            spark, landed.read_day_files(spark, args.pages, day), args.silver, args.gold_table, day,
             quarantine_root=args.quarantine,
         )
         print(json.dumps({"date": args.date, "rows_loaded": silver.rows_loaded, "rows_kept": silver.rows_kept,

@@ -159,3 +159,9 @@ def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
         F.col("length").cast("long").alias("length"),
         F.decode(F.col("content"), "UTF-8").alias("content"),
     )
+
+
+def read_day_files(spark: SparkSession, folder: str, date) -> DataFrame:
+    """Page rows of one run date: only the ``folder/DATE`` sub-folder is listed and read."""
+    day = date.isoformat() if hasattr(date, "isoformat") else str(date)
+    return read_page_files(spark, f"{folder.rstrip('/')}/{day}")
