@@ -2,8 +2,6 @@
 
 from tapline.functions.columns import (
     count_true,
-    fields_differ,
-    nulls_last_key,
     parse_strict_date,
     percentage,
     same_value,
@@ -12,8 +10,6 @@ from tapline.functions.columns import (
 
 __all__ = [
     "count_true",
-    "fields_differ",
-    "nulls_last_key",
     "parse_strict_date",
     "percentage",
     "same_value",

@@ -42,20 +42,6 @@ def same_value(a: Column, b: Column) -> Column:
     return a.eqNullSafe(b)
 
 
-def fields_differ(fields: list[str], left: str, right: str) -> Column:
-    """True when any of ``fields`` differs between struct columns ``left`` and ``right``."""
-    conds = [~same_value(F.col(f"{left}.{f}"), F.col(f"{right}.{f}")) for f in fields]
-    out = conds[0]
-    for c in conds[1:]:
-        out = out | c
-    return out
-
-
-def nulls_last_key(name: str) -> list[Column]:
-    """Sort key parts that order ``name`` ascending with NULLs after all values."""
-    return [F.col(name).isNull(), F.col(name)]
-
-
 def parse_strict_date(value: str | _dt.date) -> _dt.date:
     """Parse a ``yyyy-MM-dd`` argument, rejecting anything else.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tapline import schemas
 from tapline.functions import parse_strict_date
-from tapline.operators import changes, history
+from tapline.operators import changes, clusters, history
 from tapline.operators.dedup import snapshot_gold_rows
 from tapline.plans.common import GOLD_ROWS_SQL, LATEST_DATE_SQL
 from tapline.sources import stores, tables
@@ -123,8 +123,6 @@ def brewery_history_scd2(spark: SparkSession, root: str, buckets: int | None = N
 
 def contact_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Ids linked through a shared website or phone, directly or through others."""
-    from tapline.operators import clusters
-
     ensure_checkpoint_dir(spark)
     return clusters.contact_clusters(tables.snapshots(spark, root))
 

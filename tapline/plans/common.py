@@ -39,11 +39,6 @@ def resolve_date(df: DataFrame, date: str | _dt.date | None, col: str = "source_
     return found
 
 
-def previous_date(df: DataFrame, date: _dt.date, col: str = "source_date") -> _dt.date | None:
-    """The largest date of ``df`` before ``date``."""
-    return df.where(F.col(col) < F.lit(date)).agg(F.max(col)).first()[0]
-
-
 # --- SQL for checking (DuckDB), over the tables registered as views by name ---
 
 _ORDER = ", ".join(["page_number", "landed_at"] + [f"{f} NULLS LAST" for f in schemas.VALUE_FIELDS])

@@ -11,7 +11,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tapline import schemas
-from tapline.operators import audits, reports
+from tapline.operators import audits, cleanliness, reports
 from tapline.plans.common import GOLD_ROWS_SQL, LATEST_DATE_SQL, gold_coverage, pct_sql, resolve_date
 from tapline.sources import tables
 
@@ -274,22 +274,16 @@ GROUP BY r.source_date, r.id HAVING any_value(v.versions) >= 2
 
 def state_mismatch_report(spark: SparkSession, root: str) -> DataFrame:
     """Per date: rows whose state text disagrees with the state/province field."""
-    from tapline.operators import cleanliness
-
     return cleanliness.state_mismatches(gold_coverage(spark, root))
 
 
 def coordinate_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """Per date: half-missing, (0, 0), out-of-range and swapped-looking coordinates."""
-    from tapline.operators import cleanliness
-
     return cleanliness.coordinate_anomalies(gold_coverage(spark, root))
 
 
 def type_variants(spark: SparkSession, root: str) -> DataFrame:
     """Brewery types stored in several spellings."""
-    from tapline.operators import cleanliness
-
     return cleanliness.type_variants(gold_coverage(spark, root))
 
 

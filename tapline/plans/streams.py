@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapline.sources import tables
+from tapline.sources import stores, tables
 from tapline.sources.storage import fresh_folder
+from tapline.streaming import landing, triggers
 from tapline.streaming import ledger as stream
 
 PAGE_STATUS_SCHEMA = (
@@ -58,9 +59,6 @@ def snapshot_completion_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def landed_pages_stream_to_silver(spark: SparkSession, root: str) -> DataFrame:
     """Ingest the landed page files as a stream into a fresh silver store and return it."""
-    from tapline.sources import stores
-    from tapline.streaming import landing
-
     base = fresh_folder(spark, "landing_stream")
     pages = landing.page_stream(spark, root, file_glob="landed_pages.parquet")
     landing.start(spark, pages, base, f"{base}/checkpoint").awaitTermination()
@@ -73,9 +71,6 @@ def completed_runs_to_gold(spark: SparkSession, root: str) -> DataFrame:
     Returns the gold rows written by those loads, for the dates that have
     landed page files.
     """
-    from tapline.sources import stores
-    from tapline.streaming import triggers
-
     runs = tables.extraction_runs(spark, root)
     pages = tables.landed_pages(spark, root)
     base = fresh_folder(spark, "completed_to_gold")

@@ -198,3 +198,12 @@ def test_utc_date_ignores_the_session_zone(spark):
         assert df.select(utc_date("t")).first()[0] == _dt.date(2026, 3, 31)
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_dedup_by_key_with_and_without_order(spark):
+    from tapline.operators.dedup import dedup_by_key
+
+    df = spark.createDataFrame([("a", 2, "x"), ("a", 1, "y"), ("b", 5, "z")], "k string, o int, v string")
+    assert dedup_by_key(df, ["k"]).count() == 2
+    got = sorted(tuple(r) for r in dedup_by_key(df, ["k"], ["o"]).collect())
+    assert got == [("a", 1, "y"), ("b", 5, "z")]
