@@ -88,7 +88,7 @@ FROM files f LEFT JOIN flags fl USING (path) WHERE f.valid GROUP BY f.path
 DUPLICATE_PAGE_FILES_SQL = f"""
 WITH {_FILES}
 SELECT source_date, page_number, count(*) AS files, count(DISTINCT content) = 1 AS same_content,
-  max(modified_at) AS latest_modified_at
+  timezone('UTC', max(modified_at)) AS latest_modified_at
 FROM files GROUP BY source_date, page_number HAVING count(*) > 1
 """
 
@@ -99,11 +99,13 @@ runs_cur AS (SELECT run_date, max(created_at) AS created_at FROM extraction_runs
 s AS (SELECT f.path, f.source_date, f.page_number, f.modified_at,
     CASE WHEN r.run_date IS NULL THEN 'no_run' WHEN f.modified_at < r.created_at THEN 'before_run' END AS reason
   FROM files f LEFT JOIN runs_cur r ON r.run_date = f.source_date)
-SELECT * FROM s WHERE reason IS NOT NULL
+SELECT path, source_date, page_number, timezone('UTC', modified_at) AS modified_at, reason
+FROM s WHERE reason IS NOT NULL
 """
 
 # Landed files that are not one complete JSON array.
 CORRUPT_PAGE_QUARANTINE_SQL = f"""
 WITH {_FILES}
-SELECT path, source_date, page_number, length, modified_at FROM files WHERE NOT valid
+SELECT path, source_date, page_number, length, timezone('UTC', modified_at) AS modified_at
+FROM files WHERE NOT valid
 """

@@ -102,14 +102,15 @@ first_done AS (SELECT cnt.run_date, at_time AS completed_at, at_seq AS completin
 """
 
 # Current events of each run.
-CURRENT_RUN_EVENTS_SQL = f"WITH {_CURRENT} SELECT seq, run_date, page_number, status, event_time FROM ev"
+CURRENT_RUN_EVENTS_SQL = f"WITH {_CURRENT} SELECT seq, run_date, page_number, status, timezone('UTC', event_time) AS event_time FROM ev"
 
 # Per page: last status, first report, last change, reports.
 PAGE_STATUS_SQL = f"""
 WITH {_CURRENT},
 x AS (SELECT *, lag(status) OVER (PARTITION BY run_date, page_number ORDER BY event_time, seq) AS prev FROM ev)
-SELECT x.run_date, x.page_number, any_value(l.status) AS status, min(x.event_time) AS first_reported_at,
-  max(x.event_time) FILTER (WHERE x.prev IS NOT NULL AND x.prev <> x.status) AS status_changed_at,
+SELECT x.run_date, x.page_number, any_value(l.status) AS status,
+  timezone('UTC', min(x.event_time)) AS first_reported_at,
+  timezone('UTC', max(x.event_time) FILTER (WHERE x.prev IS NOT NULL AND x.prev <> x.status)) AS status_changed_at,
   count(*) AS reports
 FROM x JOIN last l USING (run_date, page_number) GROUP BY x.run_date, x.page_number
 """
@@ -126,12 +127,14 @@ FROM runs_cur r LEFT JOIN p USING (run_date)
 """
 
 # First moment each run had all planned pages completed.
-FIRST_COMPLETION_SQL = f"WITH {_CURRENT}, {_FIRST_DONE} SELECT * FROM first_done"
+FIRST_COMPLETION_SQL = f"""WITH {_CURRENT}, {_FIRST_DONE}
+SELECT run_date, timezone('UTC', completed_at) AS completed_at, completing_seq, completing_page, total_pages
+FROM first_done"""
 
 # Time from initialisation to first completion.
 RUN_DURATION_SQL = f"""
 WITH {_CURRENT}, {_FIRST_DONE}
-SELECT r.run_date, r.created_at, f.completed_at,
+SELECT r.run_date, timezone('UTC', r.created_at) AS created_at, timezone('UTC', f.completed_at) AS completed_at,
   (epoch_us(f.completed_at) - epoch_us(r.created_at))::DOUBLE / 1000000 AS seconds_to_complete,
   coalesce(CAST(timezone('UTC', f.completed_at) AS DATE) > r.run_date, false) AS crossed_midnight
 FROM runs_cur r LEFT JOIN first_done f USING (run_date)
@@ -174,7 +177,8 @@ o AS (SELECT e.*, CASE WHEN r.run_date IS NULL THEN 'no_run'
     WHEN e.event_time < r.created_at THEN 'replaced_run'
     WHEN e.page_number < 1 OR e.page_number > r.total_pages THEN 'out_of_range' END AS reason
   FROM e LEFT JOIN runs_cur r USING (run_date))
-SELECT * FROM o WHERE reason IS NOT NULL
+SELECT seq, run_date, page_number, status, timezone('UTC', event_time) AS event_time, reason
+FROM o WHERE reason IS NOT NULL
 """
 
 # Pages 1..ceil(total_records / 200) of each date's current run.

@@ -249,7 +249,7 @@ FROM brewery_snapshots WHERE id IS NOT NULL GROUP BY source_date, id HAVING coun
 LATE_LANDINGS_SQL = """
 WITH p AS (SELECT source_date, page_number, max(landed_at) AS landed_at, count(*) AS rows
   FROM brewery_snapshots GROUP BY 1, 2)
-SELECT source_date, page_number, landed_at,
+SELECT source_date, page_number, timezone('UTC', landed_at) AS landed_at,
   CAST(CAST(timezone('UTC', landed_at) AS DATE) - source_date AS INTEGER) AS days_late, rows
 FROM p WHERE CAST(timezone('UTC', landed_at) AS DATE) > source_date
 """

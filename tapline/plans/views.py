@@ -113,7 +113,7 @@ def _coverage_sql(dim_select: str, group: str, distinct: list[tuple[str, str]],
         count(website_url) AS breweries_with_website,
         count(phone) AS breweries_with_phone
         {", max(source_date) AS latest_data_date, min(source_date) AS earliest_data_date" if dates else ""}
-        {", max(landed_at) AS last_updated" if loaded else ""}
+        {", timezone('UTC', max(landed_at)) AS last_updated" if loaded else ""}
       FROM gold GROUP BY {group}"""
     dims = [d.split(" AS ")[-1].strip() for d in dim_select.split(",")]
     cols = dims + ["total_breweries"] + [n for n, _ in distinct]
