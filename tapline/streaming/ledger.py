@@ -13,9 +13,11 @@ absorbed by their ``seq``.
   of a set is the same whichever order it is seen in.
 * ``completion``: per run date, the run's distinct reports until the run first
   completes; one row is emitted, once, in append mode, and the state then
-  shrinks to the latch.  The emitted row equals the batch answer as long as no
-  report older than the completing one arrives after it was emitted; such a
-  report cannot retract a row already appended.
+  shrinks to the latch.  By default the row is emitted as soon as the reports
+  show completion, which equals the batch answer unless a report older than
+  the completing one arrives afterwards; with a ``lateness`` bound it is held
+  until the event-time watermark passes it, which equals the batch answer for
+  any arrival order within that bound.
 
 State is bounded by one page's reports, one run's pages, and one run's
 reports up to completion respectively.  Output of the update-mode streams is a
@@ -52,8 +54,14 @@ def event_stream(
     return reader.parquet(folder)
 
 
-def current_stream(events: DataFrame, runs: DataFrame) -> DataFrame:
-    """Stream rows of current runs only, with the run's plan and start, times in microseconds."""
+def current_stream(events: DataFrame, runs: DataFrame, lateness: str | None = None) -> DataFrame:
+    """Stream rows of current runs only, with the run's plan and start, times in microseconds.
+
+    With ``lateness`` (such as ``"10 minutes"``) an event-time watermark trails
+    the latest report by that much; reports older than the watermark are dropped.
+    """
+    if lateness:
+        events = events.withWatermark("event_time", lateness)
     cur = current_runs(runs).select("run_date", "total_pages", "created_at")
     joined = events.join(cur, "run_date").where(F.col("event_time") >= F.col("created_at"))
     return joined.select(
@@ -64,6 +72,7 @@ def current_stream(events: DataFrame, runs: DataFrame) -> DataFrame:
         F.unix_micros("event_time").alias("t"),
         "total_pages",
         F.unix_micros("created_at").alias("created"),
+        "event_time",
     )
 
 
@@ -186,7 +195,10 @@ def progress_table(latest: DataFrame, runs: DataFrame) -> DataFrame:
 
 # --- first completion ---
 
-DONE_STATE = "created bigint, fired boolean, seqs array<bigint>, pages array<bigint>, ts array<bigint>, statuses array<string>"
+DONE_STATE = (
+    "created bigint, fired boolean, seqs array<bigint>, pages array<bigint>, ts array<bigint>, "
+    "statuses array<string>, total bigint"
+)
 DONE_OUT = "run_date date, completed_us bigint, completing_seq bigint, completing_page bigint, total_pages bigint"
 
 
@@ -206,29 +218,8 @@ def first_complete_event(df: pd.DataFrame, total_pages: int) -> pd.Series | None
     return None
 
 
-def _completion(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    new = pd.concat(list(batches), ignore_index=True)
-    created = int(new.created.max())
-    total = int(new.total_pages.iloc[0])
-    frames = [new[["seq", "page_number", "t", "status"]]]
-    if state.exists:
-        s_created, fired, seqs, pages, ts, statuses = state.get
-        if s_created == created:
-            if fired:
-                return
-            frames.insert(
-                0, pd.DataFrame({"seq": list(seqs), "page_number": list(pages), "t": list(ts), "status": list(statuses)})
-            )
-    df = _ordered(frames)
-    hit = first_complete_event(df, total)
-    if hit is None:
-        state.update(
-            (created, False, [int(x) for x in df.seq], [int(x) for x in df.page_number],
-             [int(x) for x in df.t], [str(x) for x in df.status])
-        )
-        return
-    state.update((created, True, [], [], [], []))
-    yield pd.DataFrame(
+def _done_row(key: tuple, hit, total: int) -> pd.DataFrame:
+    return pd.DataFrame(
         {
             "run_date": [key[0]],
             "completed_us": [int(hit.t)],
@@ -239,12 +230,66 @@ def _completion(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
     )
 
 
-def completion_events(events: DataFrame, runs: DataFrame) -> DataFrame:
-    """Streaming 'snapshot complete' rows: at most one per run, in append mode."""
+def _completion_fn(wait_for_watermark: bool):
+    """The per-run state function; see :func:`completion_events` for the two modes."""
+
+    def run(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            created, fired, seqs, pages, ts, statuses, total = state.get
+            df = _ordered(
+                [pd.DataFrame({"seq": list(seqs), "page_number": list(pages), "t": list(ts), "status": list(statuses)})]
+            )
+            hit = first_complete_event(df, total)
+            state.update((created, True, [], [], [], [], total))
+            if hit is not None:
+                yield _done_row(key, hit, total)
+            return
+        new = pd.concat(list(batches), ignore_index=True)
+        created = int(new.created.max())
+        total = int(new.total_pages.iloc[0])
+        frames = [new[["seq", "page_number", "t", "status"]]]
+        if state.exists:
+            s_created, fired, seqs, pages, ts, statuses, _ = state.get
+            if s_created == created:
+                if fired:
+                    return
+                frames.insert(
+                    0,
+                    pd.DataFrame({"seq": list(seqs), "page_number": list(pages), "t": list(ts), "status": list(statuses)}),
+                )
+        df = _ordered(frames)
+        hit = first_complete_event(df, total)
+        if hit is not None and not wait_for_watermark:
+            state.update((created, True, [], [], [], [], total))
+            yield _done_row(key, hit, total)
+            return
+        state.update(
+            (created, False, [int(x) for x in df.seq], [int(x) for x in df.page_number],
+             [int(x) for x in df.t], [str(x) for x in df.status], total)
+        )
+        if hit is not None:
+            # Fire once the watermark passes the completing report: no earlier
+            # report can arrive after that.
+            state.setTimeoutTimestamp(max(int(hit.t) // 1000 + 1, state.getCurrentWatermarkMs() + 1))
+
+    return run
+
+
+def completion_events(events: DataFrame, runs: DataFrame, lateness: str | None = None) -> DataFrame:
+    """Streaming 'snapshot complete' rows: at most one per run, in append mode.
+
+    Without ``lateness`` a run's row is emitted in the batch where its reports
+    first show it complete; a report older than that, arriving later, cannot
+    retract it.  With ``lateness`` the row waits until the event-time watermark
+    passes the completing report, so it equals the batch answer for any arrival
+    order within that lateness (older reports are dropped as late), at the cost
+    of holding the last completions until later reports move the watermark.
+    """
+    timeout = GroupStateTimeout.EventTimeTimeout if lateness else GroupStateTimeout.NoTimeout
     out = (
-        current_stream(events, runs)
+        current_stream(events, runs, lateness)
         .groupBy("run_date")
-        .applyInPandasWithState(_completion, DONE_OUT, DONE_STATE, "append", GroupStateTimeout.NoTimeout)
+        .applyInPandasWithState(_completion_fn(bool(lateness)), DONE_OUT, DONE_STATE, "append", timeout)
     )
     return out.select(
         "run_date",

@@ -139,3 +139,47 @@ def test_completed_runs_are_loaded_into_gold(spark):
 
     want = enrich(want).drop("processing_date", "processing_timestamp")
     assert _rows(got) == _rows(want)
+
+
+def test_completion_with_lateness_waits_for_late_reports(spark, scratch):
+    from tests.rows import event, events_df, run, runs_df
+
+    runs = runs_df(
+        spark,
+        [run("2026-03-01", 400, 2, "2026-03-01T09:00:00"), run("2026-03-02", 200, 1, "2026-03-02T09:00:00")],
+    )
+    first = events_df(
+        spark,
+        [
+            event(1, "2026-03-01", 1, "completed", "2026-03-01T10:00:00"),
+            event(2, "2026-03-01", 2, "completed", "2026-03-01T10:01:00"),
+        ],
+    )
+    # Arrives later, but happened before report 2: page 1 was not complete then.
+    late = events_df(
+        spark,
+        [
+            event(3, "2026-03-01", 1, "failed", "2026-03-01T10:00:30"),
+            event(4, "2026-03-01", 1, "completed", "2026-03-01T10:02:00"),
+        ],
+    )
+    moves_watermark = events_df(spark, [event(5, "2026-03-02", 1, "completed", "2026-03-01T10:30:00")])
+    all_events = first.unionByName(late).unionByName(moves_watermark)
+    want = _rows(ledger.first_completion(ledger.current_run_events(all_events, runs), runs))
+
+    def run_stream(lateness):
+        base = _stage(scratch, "late")
+        for i, part in enumerate([first, late, moves_watermark]):
+            part.coalesce(1).write.parquet(f"{base}/in/p{i}")
+        src = spark.readStream.schema(first.schema).option("maxFilesPerTrigger", 1).parquet(f"{base}/in/*")
+        q = stream.write_appends(stream.completion_events(src, runs, lateness), f"{base}/out", f"{base}/ck")
+        q.awaitTermination()
+        return _rows(spark.read.schema(
+            "run_date date, completed_at timestamp, completing_seq bigint, completing_page bigint, total_pages bigint"
+        ).parquet(f"{base}/out"))
+
+    eager = run_stream(None)
+    assert [r[2] for r in eager if r[0].day == 1] == [2]
+    bounded = run_stream("5 minutes")
+    assert [r for r in bounded if r[0].day == 1] == [r for r in want if r[0].day == 1]
+    assert [r[2] for r in want if r[0].day == 1] == [4]
