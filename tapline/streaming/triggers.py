@@ -2,8 +2,9 @@
 
 The completion stream emits one row per run the first time all its planned
 pages are completed.  Each micro-batch of those rows (at most one per run, so a
-handful) starts the day job for its dates: landed pages to silver, then silver
-to gold.  A retried batch re-runs the same day loads, which replace their day
+handful) starts the day job for its dates that have landed page files: landed
+pages to silver, then silver to gold.  A completed date without files is
+logged with zero rows.  A retried batch re-runs the same day loads, which replace their day
 and so change nothing.
 """
 
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapline.plans import loads
+from tapline.sources import landed
 
 
 def load_completed_days(
@@ -35,11 +37,17 @@ def load_completed_days(
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        dates = [r.run_date for r in batch.select("run_date").distinct().collect()]
+        done = batch.select("run_date").distinct()
+        landed_dates = pages.select(landed.run_date_of(F.col("path")).alias("run_date")).distinct()
+        found = done.join(landed_dates.withColumn("has_pages", F.lit(True)), "run_date", "left")
         reports = []
-        for d in sorted(dates):
-            silver, gold = loads.daily_snapshot(spark, pages, silver_root, table, d, quarantine_root, clock)
-            reports.append((d, batch_id, silver.rows_loaded, silver.rows_kept, gold.rows_kept, gold.null_ids))
+        for r in sorted(found.collect()):
+            if not r.has_pages:
+                # Complete, but no page files have landed: nothing to load yet.
+                reports.append((r.run_date, batch_id, 0, 0, 0, 0))
+                continue
+            silver, gold = loads.daily_snapshot(spark, pages, silver_root, table, r.run_date, quarantine_root, clock)
+            reports.append((r.run_date, batch_id, silver.rows_loaded, silver.rows_kept, gold.rows_kept, gold.null_ids))
         if reports:
             spark.createDataFrame(
                 reports,
