@@ -160,3 +160,26 @@ def test_delete_and_append_partitions(spark, scratch):
     stores.delete_gold_partition(spark, table, d)
     spark.catalog.refreshTable(table)
     assert stores.read_gold(spark, table).count() == 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_registered_day_loads_match_their_sql(spark, scale):
+    from tapline.plans.loads import GOLD_DAY_WITHOUT_CLOCK_SQL, SILVER_DAY_WITHOUT_CLOCK_SQL
+
+    root = data_dir(scale)
+    clock_cols = ("processing_date", "processing_timestamp")
+    silver = loads.bronze_to_silver_day(spark, root).drop(*clock_cols)
+    assert_same(silver, root, SILVER_DAY_WITHOUT_CLOCK_SQL)
+    gold = loads.daily_snapshot_job(spark, root).drop(*clock_cols)
+    assert_same(gold, root, GOLD_DAY_WITHOUT_CLOCK_SQL)
+
+
+def test_registered_gold_day_and_landing_stream_match_their_sql(spark):
+    from tapline.plans import streams
+    from tapline.plans.loads import GOLD_LATEST_DAY_WITHOUT_CLOCK_SQL, SILVER_ALL_DAYS_WITHOUT_CLOCK_SQL
+
+    root = data_dir("odd")
+    clock_cols = ("processing_date", "processing_timestamp")
+    assert_same(loads.silver_to_gold_day(spark, root).drop(*clock_cols), root, GOLD_LATEST_DAY_WITHOUT_CLOCK_SQL)
+    silver = streams.landed_pages_stream_to_silver(spark, root).drop(*clock_cols)
+    assert_same(silver, root, SILVER_ALL_DAYS_WITHOUT_CLOCK_SQL)
