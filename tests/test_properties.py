@@ -70,3 +70,46 @@ def test_dedup_matches_a_python_sort(spark, raw):
     got = [(r[0], r[1], r[2], *r[3:]) for r in got]
     assert sorted(got, key=repr) == sorted(norm, key=repr)
     assert all(isinstance(r[0], _dt.date) for r in got)
+
+
+_status = st.sampled_from(["completed", "failed"])
+_report = st.tuples(st.sampled_from(["2026-03-01", "2026-03-02"]), st.integers(1, 4), _status, st.integers(0, 40))
+
+
+def _python_first_completion(reports, totals):
+    """First (time, seq) per run after which `total` distinct pages are completed."""
+    out = {}
+    by_run = {}
+    for seq, (run_date, page, status, minute) in enumerate(reports):
+        by_run.setdefault(run_date, []).append((minute, seq, page, status))
+    for run_date, evs in by_run.items():
+        status_of, total = {}, totals[run_date]
+        for minute, seq, page, status in sorted(evs):
+            status_of[page] = status
+            if total > 0 and sum(1 for s in status_of.values() if s == "completed") == total:
+                out[run_date] = (minute, seq, page)
+                break
+    return out
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(_report, min_size=1, max_size=60))
+def test_first_completion_matches_brute_force_across_chunks(spark, reports):
+    from tapline.operators import ledger
+    from tests.rows import event, events_df, run, runs_df
+
+    totals = {"2026-03-01": 3, "2026-03-02": 2}
+    runs = runs_df(spark, [run(d, 200 * t, t, f"{d}T00:00:00") for d, t in totals.items()])
+    rows = [
+        event(seq, d, page, status, f"{d}T10:{minute:02d}:00") for seq, (d, page, status, minute) in enumerate(reports)
+    ]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        events = events_df(spark, rows).repartition(5)
+        got = {
+            r.run_date.isoformat(): (r.completed_at.minute, r.completing_seq, r.completing_page)
+            for r in ledger.first_completion(ledger.current_run_events(events, runs), runs).collect()
+        }
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert got == _python_first_completion(reports, totals)
