@@ -120,3 +120,53 @@ def conflicting_duplicates(snapshots: DataFrame, fields: list[str]) -> DataFrame
     flags = [F.when(differs(c), F.lit(c)) for c in sorted(value_fields)]
     changed = F.filter(F.array(*flags), lambda x: x.isNotNull())
     return grouped.select("source_date", "id", "copies", "versions", changed.alias("changed_fields"))
+
+
+def gold_files(spark, location: str) -> DataFrame:
+    """Data files of a gold table folder: ``source_date``, ``files``, ``bytes`` per partition.
+
+    Only the file listing is read (``binaryFile`` without its content column).
+    """
+    listed = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", "*.parquet")
+        .option("recursiveFileLookup", "true")
+        .load(location)
+        .select("path", "length")
+    )
+    day = F.try_to_date(F.regexp_extract(F.col("path"), r"source_date=(\d{4}-\d{2}-\d{2})", 1), "yyyy-MM-dd")
+    return listed.groupBy(day.alias("source_date")).agg(
+        F.count(F.lit(1)).alias("files"), F.sum("length").cast("long").alias("bytes")
+    )
+
+
+def reconcile_gold(snapshots: DataFrame, gold: DataFrame, files: DataFrame) -> DataFrame:
+    """Per date: rows the snapshots call for, rows and files in gold, and a status.
+
+    ``expected_rows`` is the number of distinct (date, id) keys landed, NULL ids
+    as one.  ``status`` is ``ok`` when gold holds exactly that many rows,
+    ``missing`` when gold has no files for the date, ``empty`` when its files
+    hold no rows, ``extra`` when gold has a date the snapshots lack, and
+    ``mismatch`` otherwise.
+    """
+    expected = day_keys(snapshots).groupBy("source_date").agg(F.count(F.lit(1)).alias("expected_rows"))
+    loaded = gold.groupBy("source_date").agg(F.count(F.lit(1)).alias("gold_rows"))
+    out = expected.join(loaded, "source_date", "full_outer").join(files, "source_date", "full_outer")
+    exp = F.coalesce(F.col("expected_rows"), F.lit(0)).cast("long")
+    got = F.coalesce(F.col("gold_rows"), F.lit(0)).cast("long")
+    nfiles = F.coalesce(F.col("files"), F.lit(0)).cast("long")
+    status = (
+        F.when(F.col("expected_rows").isNull(), F.lit("extra"))
+        .when(nfiles == 0, F.lit("missing"))
+        .when(got == 0, F.lit("empty"))
+        .when(got == exp, F.lit("ok"))
+        .otherwise(F.lit("mismatch"))
+    )
+    return out.select(
+        "source_date",
+        exp.alias("expected_rows"),
+        got.alias("gold_rows"),
+        nfiles.alias("files"),
+        F.coalesce(F.col("bytes"), F.lit(0)).cast("long").alias("bytes"),
+        status.alias("status"),
+    )

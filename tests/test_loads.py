@@ -183,3 +183,25 @@ def test_registered_gold_day_and_landing_stream_match_their_sql(spark):
     assert_same(loads.silver_to_gold_day(spark, root).drop(*clock_cols), root, GOLD_LATEST_DAY_WITHOUT_CLOCK_SQL)
     silver = streams.landed_pages_stream_to_silver(spark, root).drop(*clock_cols)
     assert_same(silver, root, SILVER_ALL_DAYS_WITHOUT_CLOCK_SQL)
+
+
+def test_reconcile_gold_statuses(spark):
+    from tapline.operators.audits import reconcile_gold
+    from tests.rows import snapshot, snapshots_df
+
+    snaps = snapshots_df(
+        spark,
+        [snapshot("2026-03-01", id="a"), snapshot("2026-03-01", id="a"), snapshot("2026-03-01", id="b"),
+         snapshot("2026-03-02", id="a"), snapshot("2026-03-02", id="b"),
+         snapshot("2026-03-03", id="a"), snapshot("2026-03-04", id=None)],
+    )
+    gold = spark.createDataFrame(
+        [(_dt.date(2026, 3, 1), "a"), (_dt.date(2026, 3, 1), "b"), (_dt.date(2026, 3, 2), "a"), (_dt.date(2026, 3, 9), "z")],
+        "source_date date, id_brewery string",
+    )
+    files = spark.createDataFrame(
+        [(_dt.date(2026, 3, 1), 1, 10), (_dt.date(2026, 3, 2), 1, 10), (_dt.date(2026, 3, 3), 1, 5), (_dt.date(2026, 3, 9), 1, 7)],
+        "source_date date, files long, bytes long",
+    )
+    got = {r.source_date.day: (r.expected_rows, r.gold_rows, r.status) for r in reconcile_gold(snaps, gold, files).collect()}
+    assert got == {1: (2, 2, "ok"), 2: (2, 1, "mismatch"), 3: (1, 0, "empty"), 4: (1, 0, "missing"), 9: (0, 1, "extra")}
