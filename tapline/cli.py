@@ -5,6 +5,8 @@
     python -m tapline backfill --tables hdfs:///tables --gold-table gold_breweries --gold-location hdfs:///gold
     python -m tapline report agg_by_type --tables hdfs:///tables --out hdfs:///reports/agg_by_type
     python -m tapline gold-report quality_score --gold-table gold_breweries --date 2026-03-31
+    python -m tapline stream completion --source hdfs:///reports --tables hdfs:///tables \\
+        --out hdfs:///completions --checkpoint hdfs:///checkpoints/completions --lateness "10 minutes"
 
 The session comes from ``spark-submit`` settings; jobs that write need
 ``spark.checkpoint.dir`` or ``spark.tapline.store`` on shared storage.
@@ -23,6 +25,8 @@ from tapline.functions import parse_strict_date
 from tapline.operators import measures, reports
 from tapline.plans import catalog, changes, landing, ledger, loads, quality, views
 from tapline.sources import landed, stores, tables
+from tapline.streaming import landing as landing_stream
+from tapline.streaming import ledger as ledger_stream
 
 REPORTS = {
     name: getattr(module, name)
@@ -71,6 +75,14 @@ def _parser() -> argparse.ArgumentParser:
     r.add_argument("name", choices=sorted(REPORTS))
     r.add_argument("--tables", required=True)
     r.add_argument("--out", help="write Parquet here instead of printing")
+    st_ = sub.add_parser("stream", help="run a stream until stopped (or once over what has arrived)")
+    st_.add_argument("kind", choices=["completion", "page-status", "run-progress", "landing"])
+    st_.add_argument("--source", required=True, help="folder where report or page-row Parquet files arrive")
+    st_.add_argument("--tables", help="folder holding extraction_runs.parquet (ledger streams)")
+    st_.add_argument("--out", required=True)
+    st_.add_argument("--checkpoint", required=True, help="fixed checkpoint folder on shared storage")
+    st_.add_argument("--lateness", help="completion stream: wait this long for late reports, e.g. '10 minutes'")
+    st_.add_argument("--once", action="store_true", help="process what has arrived, then stop")
     g = sub.add_parser("gold-report", help="run one report over the gold table instead of raw snapshots")
     g.add_argument("name", choices=sorted(GOLD_REPORTS))
     g.add_argument("--gold-table", required=True)
@@ -90,6 +102,27 @@ def _gold_report(spark: SparkSession, name: str, table: str, date: str | None):
     return getattr(reports, name)(gold)
 
 
+def _run_stream(spark: SparkSession, args) -> None:
+    """Start one of the streams with a fixed checkpoint, so a restart resumes it."""
+    once = args.once
+    if args.kind == "landing":
+        pages = landing_stream.page_stream(spark, args.source)
+        q = landing_stream.start(spark, pages, args.out, args.checkpoint, once=once)
+    else:
+        if not args.tables:
+            raise SystemExit("--tables (with extraction_runs.parquet) is required for ledger streams")
+        runs = tables.extraction_runs(spark, args.tables)
+        events = ledger_stream.event_stream(spark, args.source)
+        if args.kind == "completion":
+            rows = ledger_stream.completion_events(events, runs, args.lateness)
+            q = ledger_stream.write_appends(rows, args.out, args.checkpoint, once=once)
+        elif args.kind == "page-status":
+            q = ledger_stream.write_changelog(ledger_stream.page_status_updates(events, runs), args.out, args.checkpoint, once=once)
+        else:
+            q = ledger_stream.write_changelog(ledger_stream.run_progress_updates(events, runs), args.out, args.checkpoint, once=once)
+    q.awaitTermination()
+
+
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(name)s: %(message)s")
@@ -108,6 +141,8 @@ def main(argv: list[str] | None = None) -> int:
         catalog.declare_gold(spark, args.gold_table, args.gold_location)
         rep = loads.backfill_gold(spark, tables.snapshots(spark, args.tables), args.gold_table)
         print(json.dumps({"gold_rows": rep.rows_kept, "null_ids": rep.null_ids}))
+    elif args.command == "stream":
+        _run_stream(spark, args)
     else:
         if args.command == "gold-report":
             df = _gold_report(spark, args.name, args.gold_table, args.date)
