@@ -113,3 +113,47 @@ def test_first_completion_matches_brute_force_across_chunks(spark, reports):
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert got == _python_first_completion(reports, totals)
+
+
+_day_row = st.tuples(
+    st.sampled_from(["2026-03-01", "2026-03-02", "2026-03-04", "2026-03-05"]),
+    st.sampled_from([None, "a", "b", "c", "d"]),
+    st.sampled_from([None, "micro", "closed"]),
+)
+
+
+def _python_change_summary(rows):
+    dates = sorted({d for d, _, _ in rows})
+    # The day's kept row per id: repeated ids here differ only by type, and the
+    # smallest type (NULLs last) wins, as in the day load.
+    kept = {}
+    for d, i, t in rows:
+        if i is None:
+            continue
+        cur = kept.get((d, i), "unset")
+        if cur == "unset" or (t is not None and (cur is None or t < cur)):
+            kept[(d, i)] = t
+    out = {}
+    for prev, d in zip(dates, dates[1:]):
+        now = {i: t for (dd, i), t in kept.items() if dd == d}
+        before = {i: t for (dd, i), t in kept.items() if dd == prev}
+        both = set(now) & set(before)
+        changed = sum(1 for i in both if now[i] != before[i])
+        out[d] = (len(now), len(set(now) - set(before)), len(set(before) - set(now)), changed, len(both) - changed)
+    return out
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(_day_row, min_size=1, max_size=30))
+def test_change_summary_matches_python(spark, raw):
+    from tapline.operators import changes
+
+    rows = [snapshot(d, 1, id=i, brewery_type=t) for d, i, t in raw]
+    snaps = snapshots_df(spark, rows)
+    dates = changes.snapshot_dates(snaps)
+    ann = changes.annotated(snapshot_gold_rows(snaps), dates)
+    got = {
+        r.source_date.isoformat(): (r.listed, r.added, r.removed, r.changed, r.unchanged)
+        for r in changes.daily_change_summary(ann, dates).collect()
+    }
+    assert got == _python_change_summary(raw)
