@@ -157,3 +157,32 @@ def test_change_summary_matches_python(spark, raw):
         for r in changes.daily_change_summary(ann, dates).collect()
     }
     assert got == _python_change_summary(raw)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(_day_row, min_size=1, max_size=30))
+def test_history_merges_equal_bulk_on_random_days(spark, raw):
+    from pyspark.sql import functions as F
+
+    from tapline.operators import changes, history
+
+    rows = [snapshot(d, 1, id=i, brewery_type=t) for d, i, t in raw]
+    snaps = snapshots_df(spark, rows)
+    gold = snapshot_gold_rows(snaps)
+    dates = changes.snapshot_dates(snaps)
+    days = [r.source_date for r in dates.orderBy("source_date").collect()]
+
+    def rows_of(df):
+        return sorted((tuple(r) for r in df.collect()), key=repr)
+
+    hist = history.history_from(changes.annotated(gold.where(F.col("source_date") == days[0]), dates), F.lit(days[0]))
+    cur = history.current_directory(gold.where(F.col("source_date") == days[0]), F.lit(days[0]))
+    for prev, d in zip(days, days[1:]):
+        hist = history.merge_history(hist, gold, d, prev).checkpoint(eager=True)
+        cur = history.merge_current(cur, gold, d).checkpoint(eager=True)
+    latest = F.lit(days[-1])
+    assert rows_of(hist) == rows_of(history.history_from(changes.annotated(gold, dates), latest))
+    assert rows_of(cur) == rows_of(history.current_directory(gold, latest))
+    if len(days) > 1:
+        again = history.merge_history(hist, gold, days[-1], days[-2])
+        assert rows_of(again) == rows_of(hist)
