@@ -76,3 +76,16 @@ def test_read_page_files_from_folder(spark, scratch):
     df = landed.read_page_files(spark, folder)
     r = landed.page_records(df).collect()
     assert len(r) == 2 and r[0].page_number == 7 and r[0].path == "2026-03-31/2026-03-31_page_7.json"
+
+
+def test_read_day_files_lists_one_folder(spark, scratch):
+    import os
+    import uuid
+
+    folder = os.path.join(scratch, f"days-{uuid.uuid4().hex}")
+    for day in ("2026-03-30", "2026-03-31"):
+        os.makedirs(os.path.join(folder, day))
+        with open(os.path.join(folder, day, "page_1.json"), "w", encoding="utf-8") as f:
+            f.write(GOOD)
+    df = landed.read_day_files(spark, folder, _dt.date(2026, 3, 31))
+    assert [r.path for r in df.select("path").collect()] == ["2026-03-31/page_1.json"]
