@@ -45,3 +45,21 @@ def test_gold_reads_prune_partitions(spark, scratch):
     day = reports.load_check(stores.read_gold(spark, table), _dt.date(2026, 3, 31))
     text = plan_text(day)
     assert "PartitionFilters: [isnotnull(source_date" in text and "2026-03-31" in text
+
+
+def test_day_merge_shuffles_only_the_day(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from tapline.operators import history
+    from tapline.operators.dedup import snapshot_gold_rows
+
+    snaps = tables.snapshots(spark, data_dir("sf0.001"))
+    gold = snapshot_gold_rows(snaps)
+    table = f"cd_{uuid.uuid4().hex}"
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    before = history.current_directory(gold.where(F.col("source_date") < _dt.date(2026, 3, 31)), F.lit(None))
+    stores.save_by_id(before.repartition(n, "id"), table, f"{scratch}/{table}", n)
+    merged = history.merge_current(spark.table(table), gold, _dt.date(2026, 3, 31))
+    text = plan_text(merged)
+    assert "Bucketed: true" in text
+    assert text.count("Exchange hashpartitioning(id") == 1
