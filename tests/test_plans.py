@@ -63,3 +63,19 @@ def test_day_merge_shuffles_only_the_day(spark, scratch):
     text = plan_text(merged)
     assert "Bucketed: true" in text
     assert text.count("Exchange hashpartitioning(id") == 1
+
+
+def test_day_load_prefix_filter_reaches_the_scan(spark):
+    from tapline.plans import loads
+
+    pages = tables.landed_pages(spark, data_dir("sf0.001"))
+    text = plan_text(loads.pages_of_date(pages, _dt.date(2026, 3, 31)))
+    assert "StringStartsWith(path,2026-03-31/)" in text
+
+
+def test_gold_writes_range_partition_on_state_type_and_id(spark):
+    from tapline.plans import loads
+
+    gold = loads.snapshot_gold(tables.snapshots(spark, data_dir("sf0.001")))
+    text = plan_text(stores.clustered(gold))
+    assert "rangepartitioning(name_state" in text and "type_brewery" in text and "id_brewery" in text
