@@ -1,15 +1,9 @@
 """Connected components of breweries that share a website or a phone.
 
-The graph is bipartite: brewery ids on one side, contact values on the other,
-an edge wherever a row carries both.  Pairs of ids are never formed, so a phone
-shared by a third of all rows costs one edge per row instead of a quadratic
-blow-up.  Components are found by min-label propagation: each contact takes the
-smallest label of its ids, each id the smallest label of its contacts, and a
-pointer-jumping step (an id takes its label's label) shortens long chains.
-Every step is a grouped aggregation, partially aggregated before its shuffle,
-and each round's labels are saved with a reliable checkpoint, which cuts the
-lineage and survives the loss of an executor.  The label table holds one row
-per linked id, far fewer than the rows.
+Rows tie brewery ids to contact values.  Every id is linked to the smallest id with
+the same value, so a phone shared by a third of all rows costs one link per id
+instead of a pair for every two.  The distinct ids and values are saved once, and
+the rounds of ``operators.graph`` then work on the links alone.
 """
 
 from __future__ import annotations
@@ -17,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapline.operators.graph import connected_components
 from tapline.sources.storage import reliable_checkpoint
 
 CONTACT_COLUMNS = {"website_url": "w", "phone": "p"}
@@ -40,47 +35,14 @@ def contact_edges(snapshots: DataFrame, columns: dict[str, str] = CONTACT_COLUMN
     return edges.distinct()
 
 
-def _propagate(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    """One round: ids take their contacts' smallest label, then their label's label."""
-    key_label = edges.join(labels, "id").groupBy("key").agg(F.min("label").alias("kl"))
-    via = edges.join(key_label, "key").groupBy("id").agg(F.min("kl").alias("kl"))
-    stepped = labels.join(via, "id", "left").select(
-        "id", F.least(F.col("label"), F.coalesce(F.col("kl"), F.col("label"))).alias("label")
-    )
-    prior = labels.select(F.col("id").alias("lid"), F.col("label").alias("ll"))
-    hop = stepped.join(prior, F.col("label") == F.col("lid"), "left")
-    return hop.select("id", F.least(F.col("label"), F.coalesce(F.col("ll"), F.col("label"))).alias("label"))
-
-
-def connected_labels(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """``(id, label)``: each linked id with the smallest id of its component.
-
-    Rounds continue until no label changes; a label only ever decreases, so the
-    loop ends.  Raises if ``max_rounds`` is reached without converging.
-    """
-    labels = edges.select("id").distinct().withColumn("label", F.col("id"))
-    labels = reliable_checkpoint(labels)
-    for _ in range(max_rounds):
-        new = reliable_checkpoint(_propagate(edges, labels))
-        changed = (
-            new.alias("n")
-            .join(labels.alias("o"), "id")
-            .where(F.col("n.label") < F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels = new
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+def id_links(edges: DataFrame) -> DataFrame:
+    """Each id linked to the smallest id that shares a contact value with it."""
+    smallest = edges.groupBy("key").agg(F.min("id").alias("first"))
+    return edges.join(smallest, "key").where("id != first").select("id", "first").distinct()
 
 
 def contact_clusters(snapshots: DataFrame) -> DataFrame:
     """One row per id whose component has two or more ids: id, cluster_id, cluster_size."""
-    labels = connected_labels(contact_edges(snapshots))
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return (
-        labels.join(sizes, "label")
-        .where(F.col("cluster_size") >= 2)
-        .select("id", F.col("label").alias("cluster_id"), "cluster_size")
-    )
+    labels = connected_components(id_links(reliable_checkpoint(contact_edges(snapshots))))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return labels.join(sizes, "component").select("id", F.col("component").alias("cluster_id"), "cluster_size")
