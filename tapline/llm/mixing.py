@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapline.llm.common import saved
@@ -40,6 +40,22 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], most: float) -> D
             .select("source", "source_size", F.least("room", F.col("level") * F.col("weight")).alias("target")))
 
 
+def _targets(documents: DataFrame, id_col: str, text_col: str, source_col: str, weights, most) -> tuple[DataFrame, DataFrame]:
+    """``(id, source, size)`` of every document, and every source's target."""
+    sized = saved(documents.select(
+        F.col(f"`{id_col}`").alias("id"), F.col(f"`{source_col}`").alias("source"),
+        F.coalesce(F.regexp_count(F.col(f"`{text_col}`"), F.lit(WORD)), F.lit(0)).cast("long").alias("size")), "sizes")
+    sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    return sized, saved(source_targets(sources, weights, most), "targets")
+
+
+def _copies(targets: DataFrame, key: Column, most: float, seed: int) -> Column:
+    """How often a document is taken: the whole part of its source's rate, and one more by chance."""
+    rate = F.least(F.lit(float(most)), F.coalesce(F.try_divide(targets["target"], targets["source_size"]), F.lit(0.0)))
+    draw = F.pmod(F.xxhash64(F.lit(seed), key), F.lit(2**53)) / 2**53
+    return F.floor(rate) + (draw < rate % 1).cast("long")
+
+
 def mixed(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", *,
           weights: Sequence[float] = (5, 2, 1), most: float = 3.0, seed: int = 0) -> DataFrame:
     """Per row of ``documents``: how often the mix takes it.
@@ -49,22 +65,16 @@ def mixed(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     and empty texts have no words.  A NULL source is a source.  Rows that repeat
     an id are drawn alike.  An empty table gives an empty result.
     """
-    sized = saved(documents.select(
-        F.col(f"`{id_col}`").alias("id"), F.col(f"`{source_col}`").alias("source"),
-        F.coalesce(F.regexp_count(F.col(f"`{text_col}`"), F.lit(WORD)), F.lit(0)).cast("long").alias("size")), "sizes")
-    targets = saved(source_targets(
-        sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most), "targets")
-    same = sized["source"].eqNullSafe(targets["source"])
-    rate = F.least(F.lit(most), F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)))
-    draw = F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(2**53)) / 2**53
-    return (sized.join(targets, same).drop(targets["source"]).withColumn("rate", rate)
-            .select(F.col("id").alias(id_col), "size", "source_size", "target",
-                    (F.floor("rate") + (draw < F.col("rate") % 1).cast("long")).alias("copies")))
-
-
-def repeated(documents: DataFrame, copies: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """The mix itself: each document as many times as ``copies`` says for its id."""
-    wanted = copies.where("copies > 0").select(id_col, F.col("copies").alias("_copies")).distinct()
-    times = F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies")))
-    joined = documents.join(wanted, id_col)
-    return joined.withColumn("_copy", times).select(documents.columns)
+    sized, targets = _targets(documents, id_col, text_col, source_col, weights, most)
+    return sized.join(targets, sized["source"].eqNullSafe(targets["source"])).select(
+        F.col("id").alias(id_col), "size", "source_size", "target", _copies(targets, F.col("id"), most, seed).alias("copies"))
+
+
+def repeated(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", *,
+             weights: Sequence[float] = (5, 2, 1), most: float = 3.0, seed: int = 0) -> DataFrame:
+    """The mix itself: whole rows of ``documents``, each as many times as ``mixed`` says."""
+    _, targets = _targets(documents, id_col, text_col, source_col, weights, most)
+    copies = _copies(targets, documents[f"`{id_col}`"], most, seed)
+    taken = documents.join(targets, documents[f"`{source_col}`"].eqNullSafe(targets["source"])).select(
+        *(documents[f"`{c}`"] for c in documents.columns), F.explode(F.array_repeat(F.lit(0), copies.cast("int"))).alias("_copy"))
+    return taken.drop("_copy")

@@ -8,7 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapline.llm import decontaminate, exact_dedup, mixing, simhash
+from tapline.llm import (archives, decontaminate, domain, exact_dedup, line_dedup, main_text, mixing, quality, simhash,
+                         toxicity)
+from tapline.llm.labelled import held_out
 from tapline.sources.tables import read_table
 
 
@@ -37,3 +39,49 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """Words that a mix of all sources by weight takes from each document."""
     rows = mixing.mixed(read_table(spark, root, "documents"), weights=(5, 2, 1), most=3.0)
     return rows.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def page_archives(spark: SparkSession, root: str) -> DataFrame:
+    """Archive all pages as packages, and return what the packages hold of each."""
+    pages = archives.read_packages(archives.archived(read_table(spark, root, "pages")))
+    digest = F.coalesce(F.sha2("payload", 256), "payload_digest")
+    size = F.coalesce(F.octet_length("payload"), "payload_bytes").cast("long")
+    return pages.select("page_id", size.alias("payload_bytes"), digest.alias("payload_digest"), "record_type", "refers_to")
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page."""
+    rows = main_text.extracted(read_table(spark, root, "pages"))
+    return rows.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def _judged(spark: SparkSession, root: str, label: str, parts: int, part: int, scored) -> DataFrame:
+    """Scores of all documents, learned from labels outside the held-out part."""
+    documents = read_table(spark, root, "documents").select("doc_id", "text")
+    held = held_out(F.col("doc_id"), parts, part)
+    labels = read_table(spark, root, "labels").where(~held).select(F.col("doc_id").alias("id"), F.col(label).alias("label"))
+    score = scored(documents, labels)
+    return documents.select("doc_id", held.alias("held_out"), score.alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is of good quality; a third of the labels is held out."""
+    return _judged(spark, root, "quality", 3, 1, quality.scored)
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is toxic; a fifth of the labels is held out."""
+    return _judged(spark, root, "toxic", 5, 0, toxicity.scored)
+
+
+def domain_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How much more each document reads like the benchmark's texts than like the corpus."""
+    documents = read_table(spark, root, "documents").select("doc_id", "text")
+    found = documents.select("doc_id", domain.scored(documents, read_table(spark, root, "benchmark")).alias("s"))
+    return found.select("doc_id", F.col("s.n_tokens").cast("long").alias("n_tokens"), "s.target_loss", "s.background_loss", "s.score")
+
+
+def distinct_lines(spark: SparkSession, root: str) -> DataFrame:
+    """All documents without the lines that repeat an earlier line, but for one character at most."""
+    return line_dedup.without_repeats(read_table(spark, root, "documents").select("doc_id", "text"))
