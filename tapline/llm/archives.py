@@ -186,7 +186,7 @@ def read_packages(packages: DataFrame) -> DataFrame:
                 if found:
                     yield pa.RecordBatch.from_pylist(found)
 
-    spans = packages.select("path").mapInArrow(locate, "path string, start long, end long")
+    spans = saved(packages.select("path").mapInArrow(locate, "path string, start long, end long"), "ranges")
     schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()),
                         ("payload_digest", pa.string()), ("payload_bytes", pa.int64()), ("payload", pa.binary())])
 
@@ -201,7 +201,8 @@ def read_packages(packages: DataFrame) -> DataFrame:
                         some = []
                 yield pa.RecordBatch.from_pylist(some, schema)
 
-    return spans.repartition("path", "start").mapInArrow(read, RECORD)
+    # A range is a row of a few bytes and a task's worth of reading, so the number of tasks is set here.
+    return spans.repartition(max(1, spans.count())).mapInArrow(read, RECORD)
 
 
 def archived(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",

@@ -39,7 +39,7 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
                    "span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track".split())
 NESTING = frozenset("ul ol dl table".split())
-ALONE = frozenset("p li dt dd tr td th option".split())  # closed by the next of its kind
+ALONE = frozenset("li dt dd tr td th option".split())  # closed by the next of its kind
 MAIN = frozenset(("article", "main", "role:main", "articlebody", "post-content", "entry-content", "article-body"))
 ASIDE_TAGS = frozenset("nav footer aside form button dialog menu".split())
 # Words in the class, id or role of what stands around an article.
@@ -83,6 +83,11 @@ def pieces(html: str) -> Iterator[tuple[str, str, str]]:
         if closing:
             del path[opened : opened + 1 if name in INLINE else None]
         elif name not in VOID:
+            if name not in INLINE:  # a new block ends an open paragraph
+                block = next((k for k in range(len(path) - 1, -1, -1) if path[k][0] not in INLINE), None)
+                if block is not None and path[block][0] == "p":
+                    del path[block:]
+                    opened = opened if opened is not None and opened < block else None
             if name in ALONE and opened is not None and not any(tag in NESTING for tag, _ in path[opened:]):
                 del path[opened:]
             label = "" if name in INLINE and not words else name
