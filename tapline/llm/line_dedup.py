@@ -100,7 +100,7 @@ def repeated_lines(documents: DataFrame, shortest: int = 20) -> DataFrame:
     near = saved(half.join(shared, "half").select("h0", "h1", "first").distinct(), "line-candidates")
     texts = may_match(lines_of(documents, shortest).withColumns({"h0": same[0], "h1": same[1]}), F.col("h0"), near.select("h0"))
     here = (texts["h0"] == near["h0"]) & (texts["h1"] == near["h1"]) & (texts["id"] == near["first.id"]) & (texts["at"] == near["first.at"])
-    close = close_lines(saved(texts.join(near, here, "left_semi").select("id", "at", "line").distinct(), "line-texts"))
+    close = close_lines(saved(texts.join(near, here).select("id", "at", "line").distinct(), "line-texts"))
     gone = close.select(F.struct("id", "at").alias("first"), F.lit(True).alias("close"))
     again = saved(distinct.join(gone, "first", "left").where("n > 1 or close").select("h0", "h1", "first", "close"), "repeated-lines")
     return (hashed.join(again, ["h0", "h1"]).where(F.col("close") | (F.struct("id", "at") != F.col("first")))
@@ -122,7 +122,8 @@ def without_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str
         F.col("id").alias("_id"), F.col("removed").alias("_removed"))
     lines = F.split(text, "\n")
     left = F.filter(lines, lambda _, at: ~F.array_contains("_removed", at))
-    return rows.join(removed, key.cast("long") == F.col("_id"), "left").withColumns({
+    # What is removed grows with the documents, so it is merged with them and never broadcast.
+    return rows.join(removed.hint("merge"), key.cast("long") == F.col("_id"), "left").withColumns({
         text_col: F.when(F.col("_removed").isNull(), text).otherwise(F.array_join(left, "\n")),
         "n_lines": F.coalesce(F.size(lines), F.lit(0)).cast("long"),
         "n_removed": F.coalesce(F.size("_removed"), F.lit(0)).cast("long")}).drop("_id", "_removed")
