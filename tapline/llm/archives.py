@@ -27,7 +27,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapline.llm.common import saved
+from tapline.llm.common import saved, small_batches
 from tapline.sources.storage import fresh_folder
 
 ARCHIVE, INDEX = "archive/pages.warc.gz", "indexes/pages.jsonl"
@@ -214,6 +214,7 @@ def archived(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", ht
     full, and the others revisit it.  Pages without an id are always written in
     full, and so are rows that repeat the smallest id.
     """
+    small_batches(pages)
     text = F.coalesce(F.col(f"`{html_col}`"), F.lit(""))
     rows = pages.select(F.col(f"`{id_col}`").cast("long").alias("page_id"), F.col(f"`{url_col}`").alias("url"),
                         text.cast("binary").alias("payload"), F.sha2(text, 256).alias("payload_digest"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tapline.sources.storage import fresh_folder
 
 BITMAP_BITS = 2**26  # 8 MB: the most that ``may_match`` ever broadcasts
+BATCH_BYTES = 4 * 2**20
 
 
 def saved(df: DataFrame, label: str) -> DataFrame:
@@ -22,6 +23,14 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def small_batches(df: DataFrame) -> None:
+    """Hand texts to Python tasks a few MB at a time, so that long ones do not add up in memory.
+
+    The setting holds for the session, as the tasks run after an operator returns.
+    """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 def utf8(texts: pa.Array) -> list[bytes]:
     """The texts of an Arrow column as UTF-8 bytes; NULL counts as empty."""
     return [t or b"" for t in texts.cast(pa.binary()).to_pylist()]

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapline.llm.common import saved, utf8
+from tapline.llm.common import saved, small_batches, utf8
 
 BLOCK_BYTES = 16 * 2**20
 WORDS = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256)).lower()
@@ -120,6 +120,7 @@ def contamination(documents: DataFrame, benchmark: DataFrame, *, text_col: str =
     An item without words is never found; one without an id marks words but is not
     listed; items with equal ids are one.  An empty benchmark finds nothing.
     """
+    small_batches(documents)
     items = benchmark.select(F.col(f"`{item_col}`").cast("string").alias("item"), F.col(f"`{item_text_col}`").alias("text"))
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = size // block_bytes + 1

@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from tapline.llm.common import small_batches
+
 SYMBOLS = 48  # in the vocabulary, the one for other characters (0) included
 ORDER = 4  # characters of an n-gram
 SMOOTHING = 8.0  # weight of the next shorter n-gram, in characters seen
@@ -92,6 +94,7 @@ def scored(documents: DataFrame, target: DataFrame, text_col: str = "text", targ
     All texts of both tables are counted.  NULL and empty texts have no tokens, and
     their losses and score are 0.
     """
+    small_batches(documents)
     corpus, wanted = documents.select(F.col(f"`{text_col}`")), target.select(F.col(f"`{target_col}`"))
     symbol = vocabulary(corpus)
     tables = [costs(counted(rows, SYMBOLS**ORDER, lambda text: grams(text, symbol))) for rows in (wanted, corpus)]

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from tapline.llm.common import may_match, saved, utf8
+from tapline.llm.common import may_match, saved, small_batches, utf8
 
 CHUNK = 8192  # 8 bits of a byte, 31 of a power and 13 of a chunk's length fit a double's 53
 SLAB = 256  # chunks hashed at once
@@ -92,6 +92,7 @@ def exact_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     as kept.  A NULL id is kept only where its group has no other.  An empty table
     gives an empty result.
     """
+    small_batches(documents)
     text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
     rows = documents.select(F.col(f"`{id_col}`").alias("id"), text.alias("text"))
     rows = rows.withColumns({"n_bytes": F.octet_length("text").cast("long"), "fingerprint": hashed("text")})

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapline.llm.common import saved
+from tapline.llm.common import saved, small_batches
 
 
 def held_out(doc_id: Column, parts: int, part: int) -> Column:
@@ -18,6 +18,7 @@ def sample(documents: DataFrame, labels: DataFrame, id_col: str, text_col: str,
 
     ``labels`` has ``id`` and ``label``; rows without either count for nothing.
     """
+    small_batches(documents)
     picked = None
     for label, n in most.items():
         rows = labels.where((F.col("label") == label) & F.col("id").isNotNull()).distinct()

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tapline.llm.common import saved
+from tapline.llm.common import saved, small_batches
 
 PAGES_PER_HOST = 12  # wrappers are inferred from at most this many pages of a host
 LONGEST_GROUP = 12  # tokens of a group that repeats
@@ -254,6 +254,7 @@ def extracted(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
     without a host, and places that no sampled page has, are judged by their own
     elements alone.  Rows that repeat an id are extracted one by one.
     """
+    small_batches(pages)
     rows = pages.select(F.col(f"`{id_col}`").alias("page_id"), F.col(f"`{url_col}`").alias("url"),
                         F.col(f"`{html_col}`").alias("html")).withColumn("host", host(F.col("url")))
 

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from tapline.llm.common import saved, utf8
+from tapline.llm.common import saved, small_batches, utf8
 from tapline.operators.graph import connected_components
 
 SEED = 42
@@ -122,6 +122,7 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     repeat an id are judged one by one.  Rows with a NULL id get their group's
     id, NULL if it holds no other.  An empty table gives an empty result.
     """
+    small_batches(documents)
     prints = saved(documents.select(F.col(f"`{id_col}`").cast("long").alias("id"),
                                     simhashes(shingle)(F.col(f"`{text_col}`")).alias("fingerprint")), "simhashes")
     distinct = saved(prints.groupBy("fingerprint").agg(F.min("id").alias("smallest")), "distinct-simhashes")
