@@ -25,12 +25,17 @@ def duplicate_page_files(pages: DataFrame) -> DataFrame:
     same string, a byte-for-byte comparison that needs no hashing.
     """
     meta = with_page_meta(pages)
-    grouped = meta.groupBy("source_date", "page_number").agg(
+    # Only the text of pages with several files is read and moved.
+    repeated = (
+        meta.groupBy("source_date", "page_number").agg(F.count(F.lit(1)).alias("files")).where(F.col("files") > 1)
+        .select(F.col("source_date").alias("d"), F.col("page_number").alias("p"))
+    )
+    same_page = F.col("source_date").eqNullSafe(F.col("d")) & F.col("page_number").eqNullSafe(F.col("p"))
+    return meta.join(repeated, same_page).groupBy("source_date", "page_number").agg(
         F.count(F.lit(1)).alias("files"),
         (F.min("content") == F.max("content")).alias("same_content"),
         F.max("modified_at").alias("latest_modified_at"),
     )
-    return grouped.where(F.col("files") > 1)
 
 
 def stale_page_files(pages: DataFrame, runs: DataFrame) -> DataFrame:

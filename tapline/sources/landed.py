@@ -40,23 +40,28 @@ def with_page_meta(pages: DataFrame) -> DataFrame:
     )
 
 
-def is_complete_array(content: Column) -> Column:
-    """The content is exactly one JSON array, with nothing before or after it.
+def _elements(content: Column) -> Column:
+    """The JSON text of each element if the content is exactly one array, else NULL.
 
-    ``from_json`` alone accepts a lone object (as a one-element array) and
-    ignores trailing text, so the outer brackets are checked as well.
+    Inside brackets of its own, a complete array is the only element of the whole;
+    a second array, or text around the first, shows as more elements or none.
     """
-    elements = F.from_json(content, T.ArrayType(T.StringType()))
-    return (
-        content.isNotNull()
-        & content.rlike(r"^\s*\[")
-        & content.rlike(r"\]\s*$")
-        & elements.isNotNull()
+    whole = F.from_json(
+        F.concat(F.lit("["), content, F.lit("]")),
+        T.ArrayType(T.ArrayType(T.StringType())),
+        {"allowSingleQuotes": "false"},
     )
+    return F.when(F.size(whole) == 1, F.get(whole, F.lit(0)))
+
+
+def is_complete_array(content: Column) -> Column:
+    """The content is exactly one JSON array, with nothing before or after it; never NULL."""
+    return _elements(content).isNotNull()
 
 
 def _records(content: Column) -> Column:
-    return F.from_json(content, T.ArrayType(schemas.RECORD_TEXT_SCHEMA))
+    """The record in each element; an element that is no record has only NULL fields."""
+    return F.transform(_elements(content), lambda e: F.from_json(e, schemas.RECORD_TEXT_SCHEMA))
 
 
 def typed_record(rec: Column) -> list[Column]:
