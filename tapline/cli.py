@@ -1,5 +1,6 @@
 """Command line for the daily jobs and reports, for ``spark-submit`` or ``python -m tapline``.
 
+    python -m tapline extract --url https://listing.example/breweries --out hdfs:///extraction
     python -m tapline daily --date 2026-03-31 --pages hdfs:///landed \\
         --silver hdfs:///silver --gold-table gold_breweries --gold-location hdfs:///gold
     python -m tapline backfill --tables hdfs:///tables --gold-table gold_breweries --gold-location hdfs:///gold
@@ -15,16 +16,18 @@ The session comes from ``spark-submit`` settings; jobs that write need
 from __future__ import annotations
 
 import argparse
+import datetime as _dt
 import json
 import logging
 import sys
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from tapline.functions import parse_strict_date
 from tapline.operators import measures, reports
-from tapline.plans import catalog, changes, landing, ledger, loads, quality, views
-from tapline.sources import landed, stores, tables
+from tapline.plans import catalog, changes, extract, landing, ledger, loads, quality, views
+from tapline.sources import landed, listing, stores, tables
 from tapline.streaming import landing as landing_stream
 from tapline.streaming import ledger as ledger_stream
 
@@ -60,6 +63,12 @@ GOLD_REPORTS = SINGLE_DATE + ["agg_by_type", "agg_by_state", "daily_quality_repo
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="tapline")
     sub = p.add_subparsers(dest="command", required=True)
+    e = sub.add_parser("extract", help="fetch all pages of a day from the listing service")
+    e.add_argument("--url", required=True)
+    e.add_argument("--out", required=True, help="folder for runs, page_reports and landed pages of all days")
+    e.add_argument("--date", help="yyyy-MM-dd of the run; default today in UTC")
+    e.add_argument("--parallelism", type=int, help="pages fetched at once")
+    e.add_argument("--retries", type=int, default=1, help="how often failed pages are fetched again")
     d = sub.add_parser("daily", help="landed pages of one date -> silver day -> gold partition")
     d.add_argument("--date", required=True)
     d.add_argument("--pages", required=True, help="folder of DATE/page_N.json files")
@@ -127,7 +136,13 @@ def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     spark = SparkSession.builder.appName(f"tapline-{args.command}").getOrCreate()
-    if args.command == "daily":
+    if args.command == "extract":
+        day = parse_strict_date(args.date or _dt.datetime.now(_dt.timezone.utc).date())
+        extract.extract_day(spark, listing.HttpListingFetcher(args.url), args.out, day, args.parallelism, args.retries)
+        done = extract.extraction_summary(spark, args.out).where(F.col("run_date") == F.lit(day)).first()
+        print(json.dumps(done.asDict(), default=str))
+        return 0 if done.is_complete else 1
+    elif args.command == "daily":
         day = parse_strict_date(args.date)
         catalog.declare_gold(spark, args.gold_table, args.gold_location)
         silver, gold = loads.daily_snapshot(
