@@ -6,8 +6,11 @@
     python -m tapline backfill --tables hdfs:///tables --gold-table gold_breweries --gold-location hdfs:///gold
     python -m tapline report agg_by_type --tables hdfs:///tables --out hdfs:///reports/agg_by_type
     python -m tapline gold-report quality_score --gold-table gold_breweries --date 2026-03-31
-    python -m tapline stream completion --source hdfs:///reports --tables hdfs:///tables \\
-        --out hdfs:///completions --checkpoint hdfs:///checkpoints/completions --lateness "10 minutes"
+    python -m tapline stream ledger --source hdfs:///reports --out hdfs:///tables \\
+        --checkpoint hdfs:///checkpoints/ledger --lateness "10 minutes"
+
+``stream ledger`` keeps ``page_events.parquet`` and ``completions.parquet`` beside the
+folder's ``extraction_runs.parquet``, where the ledger reports read them.
 
 The session comes from ``spark-submit`` settings; jobs that write need
 ``spark.checkpoint.dir`` or ``spark.tapline.store`` on shared storage.
@@ -60,6 +63,9 @@ GOLD_REPORTS = SINGLE_DATE + ["agg_by_type", "agg_by_state", "daily_quality_repo
                               "top_states_each_day", "table_row_count"]
 
 
+SHOWN = 50  # rows of a report that are printed
+
+
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="tapline")
     sub = p.add_subparsers(dest="command", required=True)
@@ -85,12 +91,11 @@ def _parser() -> argparse.ArgumentParser:
     r.add_argument("--tables", required=True)
     r.add_argument("--out", help="write Parquet here instead of printing")
     st_ = sub.add_parser("stream", help="run a stream until stopped (or once over what has arrived)")
-    st_.add_argument("kind", choices=["completion", "page-status", "run-progress", "landing"])
+    st_.add_argument("kind", choices=["ledger", "landing"])
     st_.add_argument("--source", required=True, help="folder where report or page-row Parquet files arrive")
-    st_.add_argument("--tables", help="folder holding extraction_runs.parquet (ledger streams)")
-    st_.add_argument("--out", required=True)
+    st_.add_argument("--out", required=True, help="ledger: the folder holding extraction_runs.parquet")
     st_.add_argument("--checkpoint", required=True, help="fixed checkpoint folder on shared storage")
-    st_.add_argument("--lateness", help="completion stream: wait this long for late reports, e.g. '10 minutes'")
+    st_.add_argument("--lateness", default="10 minutes", help="ledger: how long late reports are waited for")
     st_.add_argument("--once", action="store_true", help="process what has arrived, then stop")
     g = sub.add_parser("gold-report", help="run one report over the gold table instead of raw snapshots")
     g.add_argument("name", choices=sorted(GOLD_REPORTS))
@@ -118,17 +123,12 @@ def _run_stream(spark: SparkSession, args) -> None:
         pages = landing_stream.page_stream(spark, args.source)
         q = landing_stream.start(spark, pages, args.out, args.checkpoint, once=once)
     else:
-        if not args.tables:
-            raise SystemExit("--tables (with extraction_runs.parquet) is required for ledger streams")
-        runs = tables.extraction_runs(spark, args.tables)
-        events = ledger_stream.event_stream(spark, args.source)
-        if args.kind == "completion":
-            rows = ledger_stream.completion_events(events, runs, args.lateness)
-            q = ledger_stream.write_appends(rows, args.out, args.checkpoint, once=once)
-        elif args.kind == "page-status":
-            q = ledger_stream.write_changelog(ledger_stream.page_status_updates(events, runs), args.out, args.checkpoint, once=once)
-        else:
-            q = ledger_stream.write_changelog(ledger_stream.run_progress_updates(events, runs), args.out, args.checkpoint, once=once)
+        log, out = tables.table_path(args.out, "page_events"), tables.table_path(args.out, "completions")
+
+        def settle() -> None:  # with the runs known by now
+            ledger_stream.settle(spark, log, tables.extraction_runs(spark, args.out), out, args.lateness)
+
+        q = ledger_stream.follow(ledger_stream.event_stream(spark, args.source), log, args.checkpoint, settle, once=once)
     q.awaitTermination()
 
 
@@ -166,7 +166,10 @@ def main(argv: list[str] | None = None) -> int:
         if args.out:
             df.write.mode("overwrite").parquet(args.out)
         else:
-            df.show(50, truncate=False)
+            rows = df.count()
+            df.show(SHOWN, truncate=False)
+            if rows > SHOWN:
+                print(f"{SHOWN} of {rows} rows; --out writes them all")
     return 0
 
 

@@ -128,12 +128,16 @@ def merge_history(
     id whose open version ended on ``previous`` with equal values has that
     version extended to ``date``; any other id listed on ``date`` starts a new
     version.  A re-merge of the latest merged date first takes that date back
-    out, so it changes nothing.  Dates older than the latest merged one need a
-    rebuild with :func:`history_from`.
+    out, so it changes nothing.  Dates before it are settled: merging one again
+    returns the history as it is, and correcting one takes a rebuild with
+    :func:`history_from`.
 
     Every grouping and join is on ``id`` alone, so with the table bucketed by
     id only the day's rows are shuffled.
     """
+    merged_to = history.agg(F.max("valid_to")).first()[0]
+    if merged_to is not None and date < merged_to:
+        return history
     # Take ``date`` back out if it was merged before: drop versions that start
     # on it and end versions that run through it on the previous date.
     kept = history.where(F.col("valid_from") != F.lit(date)).withColumn(

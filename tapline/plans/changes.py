@@ -13,7 +13,7 @@ from tapline.operators import changes, clusters, history
 from tapline.operators.dedup import snapshot_gold_rows
 from tapline.plans.common import GOLD_ROWS_SQL, LATEST_DATE_SQL
 from tapline.sources import stores, tables
-from tapline.sources.storage import ensure_checkpoint_dir, fresh_folder, reliable_checkpoint
+from tapline.sources.storage import ensure_checkpoint_dir, fresh_folder
 
 
 def _annotated(spark: SparkSession, root: str):
@@ -100,7 +100,7 @@ def current_directory(spark: SparkSession, root: str, buckets: int | None = None
     bulk = history.current_directory(before, F.lit(previous)).repartition(n, "id")
     stores.save_by_id(bulk, table, path, n)
     merged = history.merge_current(spark.table(table), gold, latest)
-    stores.save_by_id(reliable_checkpoint(merged), table, path, n)
+    stores.save_by_id(merged, table, path, n)
     return spark.table(table).select(*history.CURRENT_FIELDS)
 
 
@@ -117,7 +117,7 @@ def brewery_history_scd2(spark: SparkSession, root: str, buckets: int | None = N
     bulk = history.history_from(before, F.lit(previous)).repartition(n, "id")
     stores.save_by_id(bulk, table, path, n)
     merged = history.merge_history(spark.table(table), gold, latest, previous)
-    stores.save_by_id(reliable_checkpoint(merged), table, path, n)
+    stores.save_by_id(merged, table, path, n)
     return spark.table(table).select(*history.HISTORY_FIELDS)
 
 

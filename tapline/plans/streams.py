@@ -10,51 +10,39 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tapline.operators import ledger
 from tapline.sources import stores, tables
 from tapline.sources.storage import fresh_folder
 from tapline.streaming import landing, triggers
 from tapline.streaming import ledger as stream
 
-PAGE_STATUS_SCHEMA = (
-    "run_date date, page_number bigint, status string, first_reported_at timestamp, "
-    "status_changed_at timestamp, reports bigint"
-)
-PROGRESS_SCHEMA = "run_date date, total_pages bigint, pages_reported bigint, pages_completed bigint"
-COMPLETION_SCHEMA = (
-    "run_date date, completed_at timestamp, completing_seq bigint, completing_page bigint, total_pages bigint"
-)
 
-
-def _events(spark: SparkSession, root: str):
-    return stream.event_stream(spark, root, file_glob="page_events.parquet")
+def _followed(spark: SparkSession, root: str, label: str) -> str:
+    """A new folder whose ``reports`` hold all page reports of ``root``, taken in as a stream."""
+    base = fresh_folder(spark, label)
+    events = stream.event_stream(spark, root, file_glob="page_events.parquet")
+    stream.follow(events, f"{base}/reports", f"{base}/checkpoint").awaitTermination()
+    return base
 
 
 def page_status_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Each page's current status, maintained from the stream of reports."""
-    runs = tables.extraction_runs(spark, root)
-    base = fresh_folder(spark, "page_status_stream")
-    q = stream.write_changelog(stream.page_status_updates(_events(spark, root), runs), f"{base}/log", f"{base}/checkpoint")
-    q.awaitTermination()
-    return stream.latest_rows(spark, f"{base}/log", ["run_date", "page_number"], PAGE_STATUS_SCHEMA)
+    """Each page's current status, from the log that the stream of reports keeps."""
+    reports = stream.kept_reports(spark, f"{_followed(spark, root, 'page_status_stream')}/reports")
+    return ledger.page_status(ledger.current_run_events(reports, tables.extraction_runs(spark, root)))
 
 
 def run_progress_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Every run's completion progress, maintained from the stream of reports."""
+    """Every run's completion progress, from the log that the stream of reports keeps."""
     runs = tables.extraction_runs(spark, root)
-    base = fresh_folder(spark, "run_progress_stream")
-    q = stream.write_changelog(stream.run_progress_updates(_events(spark, root), runs), f"{base}/log", f"{base}/checkpoint")
-    q.awaitTermination()
-    latest = stream.latest_rows(spark, f"{base}/log", ["run_date"], PROGRESS_SCHEMA)
-    return stream.progress_table(latest, runs)
+    reports = stream.kept_reports(spark, f"{_followed(spark, root, 'run_progress_stream')}/reports")
+    return ledger.run_progress(ledger.current_run_events(reports, runs), runs)
 
 
 def snapshot_completion_stream(spark: SparkSession, root: str) -> DataFrame:
     """One 'snapshot complete' row per run, the first time all its pages are completed."""
-    runs = tables.extraction_runs(spark, root)
-    base = fresh_folder(spark, "completion_stream")
-    q = stream.write_appends(stream.completion_events(_events(spark, root), runs), f"{base}/out", f"{base}/checkpoint")
-    q.awaitTermination()
-    return spark.read.schema(COMPLETION_SCHEMA).parquet(f"{base}/out")
+    base = _followed(spark, root, "completion_stream")
+    stream.settle(spark, f"{base}/reports", tables.extraction_runs(spark, root), f"{base}/completions")
+    return stream.completions(spark, f"{base}/completions")
 
 
 def landed_pages_stream_to_silver(spark: SparkSession, root: str) -> DataFrame:
@@ -71,16 +59,14 @@ def completed_runs_to_gold(spark: SparkSession, root: str) -> DataFrame:
     Returns the gold rows written by those loads, for the dates that have
     landed page files.
     """
-    runs = tables.extraction_runs(spark, root)
     pages = tables.landed_pages(spark, root)
-    base = fresh_folder(spark, "completed_to_gold")
+    base = _followed(spark, root, "completed_to_gold")
     table = f"gold_{base.rsplit('/', 1)[-1]}"
     stores.create_gold_table(spark, table, f"{base}/gold")
-    completions = stream.completion_events(_events(spark, root), runs)
-    q = triggers.load_completed_days(
-        spark, completions, pages, f"{base}/silver", table, f"{base}/checkpoint", f"{base}/log",
+    stream.settle(spark, f"{base}/reports", tables.extraction_runs(spark, root), f"{base}/completions")
+    triggers.load_completed_days(
+        spark, stream.completions(spark, f"{base}/completions"), pages, f"{base}/silver", table, f"{base}/loads",
         quarantine_root=f"{base}/quarantine",
     )
-    q.awaitTermination()
     spark.catalog.refreshTable(table)
     return stores.read_gold_path(spark, f"{base}/gold")

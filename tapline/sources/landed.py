@@ -14,6 +14,7 @@ object, trailing text) yields no records and is set aside.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -148,15 +149,16 @@ def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     """Page rows ``(path, modified_at, length, content)`` from a folder of page files.
 
     Paths are given relative to ``folder`` (``DATE/page_N.json``).  Each file is
-    one row, read whole, because a multi-line JSON array cannot be split.
+    one row, read whole, because a multi-line JSON array cannot be split.  A folder
+    that does not exist holds no pages.
     """
-    base = folder.rstrip("/")
-    files = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*page_*.json")
-        .option("recursiveFileLookup", "true")
-        .load(base)
-    )
+    reader = spark.read.format("binaryFile").option("pathGlobFilter", "*page_*.json").option("recursiveFileLookup", "true")
+    try:
+        files = reader.load(folder.rstrip("/"))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schemas.LANDED_PAGE_SCHEMA)
     rel = F.regexp_extract(F.col("path"), r"(\d{4}-\d{2}-\d{2}/[^/]+)$", 1)
     return files.select(
         rel.alias("path"),

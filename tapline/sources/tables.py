@@ -26,11 +26,10 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` from folder ``root``, with its fixed schema when known."""
-    reader = spark.read
     schema = KNOWN_SCHEMAS.get(name)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(table_path(root, name))
+    if schema is None:
+        return spark.read.parquet(table_path(root, name))
+    return spark.read.schema(schema).parquet(table_path(root, name)).select(*schema.names)
 
 
 def snapshots(spark: SparkSession, root: str) -> DataFrame:

@@ -1,52 +1,34 @@
-"""The extraction ledger as streams of page status reports.
+"""The extraction ledger, followed as a stream of page status reports.
 
-Reports are read with a file stream; the runs table is static and joined to the
-stream, so only reports of a run's current initialisation reach the state.
-State is kept per key with ``applyInPandasWithState`` and checkpointed, so a
-restart resumes where the last committed batch ended.  Redelivered reports are
-absorbed by their ``seq``.
+The stream appends reports to a lasting log and nothing else, so a batch costs as
+much as it holds.  What the log says, such as page status or run progress, is
+worked out by the operators of :mod:`tapline.operators.ledger` from all reports
+and the runs as they are at that moment.  The answer therefore does not depend on
+how reports were split or repeated, nor on whether their run was known yet, and a
+run that is started again leaves its old reports behind.
 
-* ``page status``: per (run_date, page) the page's distinct reports; the
-  result is recomputed from all of them in ``(event_time, seq)`` order, so it
-  does not depend on how reports were split into batches.
-* ``run progress``: per run date, each page's latest report only; the latest
-  of a set is the same whichever order it is seen in.
-* ``completion``: per run date, the run's distinct reports until the run first
-  completes; one row is emitted, once, in append mode, and the state then
-  shrinks to the latch.  By default the row is emitted as soon as the reports
-  show completion, which equals the batch answer unless a report older than
-  the completing one arrives afterwards; with a ``lateness`` bound it is held
-  until the event-time watermark passes it, which equals the batch answer for
-  any arrival order within that bound.
-
-State is bounded by one page's reports, one run's pages, and one run's
-reports up to completion respectively.  Output of the update-mode streams is a
-changelog written per batch (``batch_id=N`` folders, rewritten whole if a batch
-is retried); :func:`latest_rows` folds it to the current table.
+First completions are appended to a table of their own, each once, when no earlier
+report of the run can still arrive (:func:`settle`).
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tapline import schemas
-from tapline.operators.ledger import COMPLETED, current_runs
+from tapline.operators import ledger
 
-# The state functions below run in executors' Python workers, where this package
-# may not be installed: ship them by value with the task.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+COMPLETION_SCHEMA = (
+    "run_date date, completed_at timestamp, completing_seq bigint, completing_page bigint, total_pages bigint"
+)
 
 
 def event_stream(
     spark: SparkSession, folder: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None
-):
+) -> DataFrame:
     """Page status reports arriving as Parquet files in ``folder``."""
     reader = spark.readStream.schema(schemas.PAGE_EVENT_SCHEMA).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
@@ -54,283 +36,47 @@ def event_stream(
     return reader.parquet(folder)
 
 
-def current_stream(events: DataFrame, runs: DataFrame, lateness: str | None = None) -> DataFrame:
-    """Stream rows of current runs only, with the run's plan and start, times in microseconds.
+def follow(events: DataFrame, log: str, checkpoint: str, after: Callable[[], None] | None = None, once: bool = True):
+    """Start appending ``events`` to ``log``; ``after`` is called at the end of every batch.
 
-    With ``lateness`` (such as ``"10 minutes"``) an event-time watermark trails
-    the latest report by that much; reports older than the watermark are dropped.
+    Each batch has a folder of its own, split by run date, which a repeated batch
+    writes again; a restart with the same ``checkpoint`` goes on where it stopped.
     """
-    if lateness:
-        events = events.withWatermark("event_time", lateness)
-    cur = current_runs(runs).select("run_date", "total_pages", "created_at")
-    joined = events.join(cur, "run_date").where(F.col("event_time") >= F.col("created_at"))
-    return joined.select(
-        "run_date",
-        "page_number",
-        "seq",
-        "status",
-        F.unix_micros("event_time").alias("t"),
-        "total_pages",
-        F.unix_micros("created_at").alias("created"),
-        "event_time",
-    )
-
-
-def _ordered(frames: list[pd.DataFrame]) -> pd.DataFrame:
-    df = pd.concat([f for f in frames if len(f)], ignore_index=True) if frames else pd.DataFrame()
-    if not len(df):
-        return df
-    return df.drop_duplicates("seq").sort_values(["t", "seq"], kind="mergesort").reset_index(drop=True)
-
-
-# --- page status ---
-
-PAGE_STATE = "seqs array<bigint>, ts array<bigint>, statuses array<string>"
-PAGE_OUT = (
-    "run_date date, page_number bigint, status string, first_us bigint, changed_us bigint, reports bigint"
-)
-
-
-def _page_status(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    frames = [b[["seq", "t", "status"]] for b in batches]
-    if state.exists:
-        seqs, ts, statuses = state.get
-        frames.insert(0, pd.DataFrame({"seq": list(seqs), "t": list(ts), "status": list(statuses)}))
-    df = _ordered(frames)
-    if not len(df):
-        return
-    state.update(([int(x) for x in df.seq], [int(x) for x in df.t], [str(x) for x in df.status]))
-    prev = df.status.shift()
-    changed = df.t[prev.notna() & (prev != df.status)]
-    yield pd.DataFrame(
-        {
-            "run_date": [key[0]],
-            "page_number": [key[1]],
-            "status": [df.status.iloc[-1]],
-            "first_us": [int(df.t.min())],
-            "changed_us": [int(changed.max()) if len(changed) else None],
-            "reports": [len(df)],
-        }
-    )
+    empty = events.sparkSession.createDataFrame([], schemas.PAGE_EVENT_SCHEMA).withColumn("batch_id", F.lit(0))
+    empty.write.mode("ignore").partitionBy("batch_id", "run_date").parquet(log)
 
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").partitionBy("run_date").parquet(f"{log}/batch_id={batch_id}")
+        if after:
+            after()
 
-def page_status_updates(events: DataFrame, runs: DataFrame) -> DataFrame:
-    """Streaming per-page status rows, emitted whenever a page gets reports."""
-    out = (
-        current_stream(events, runs)
-        .groupBy("run_date", "page_number")
-        .applyInPandasWithState(_page_status, PAGE_OUT, PAGE_STATE, "update", GroupStateTimeout.NoTimeout)
-    )
-    return out.select(
-        "run_date",
-        "page_number",
-        "status",
-        F.timestamp_micros("first_us").alias("first_reported_at"),
-        F.timestamp_micros("changed_us").alias("status_changed_at"),
-        "reports",
-    )
+    writer = events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(keep)
+    return (writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")).start()
 
 
-# --- run progress ---
+def kept_reports(spark: SparkSession, log: str) -> DataFrame:
+    """All reports of the log, redelivered ones as often as they came."""
+    return spark.read.schema(schemas.PAGE_EVENT_SCHEMA).parquet(log).select(*schemas.PAGE_EVENT_SCHEMA.names)
 
-RUN_STATE = "created bigint, pages array<bigint>, ts array<bigint>, seqs array<bigint>, statuses array<string>"
-RUN_OUT = "run_date date, total_pages bigint, pages_reported bigint, pages_completed bigint"
-
-
-def _run_progress(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    new = pd.concat(list(batches), ignore_index=True)
-    created = int(new.created.max())
-    frames = [new[["page_number", "t", "seq", "status"]]]
-    if state.exists:
-        s_created, pages, ts, seqs, statuses = state.get
-        if s_created == created:
-            frames.insert(
-                0,
-                pd.DataFrame({"page_number": list(pages), "t": list(ts), "seq": list(seqs), "status": list(statuses)}),
-            )
-    df = pd.concat(frames, ignore_index=True).sort_values(["t", "seq"], kind="mergesort")
-    latest = df.groupby("page_number", sort=True).tail(1)
-    state.update(
-        (
-            created,
-            [int(x) for x in latest.page_number],
-            [int(x) for x in latest.t],
-            [int(x) for x in latest.seq],
-            [str(x) for x in latest.status],
-        )
-    )
-    yield pd.DataFrame(
-        {
-            "run_date": [key[0]],
-            "total_pages": [int(new.total_pages.iloc[0])],
-            "pages_reported": [len(latest)],
-            "pages_completed": [int((latest.status == COMPLETED).sum())],
-        }
-    )
-
-
-def run_progress_updates(events: DataFrame, runs: DataFrame) -> DataFrame:
-    """Streaming per-run progress rows, emitted whenever a run gets reports."""
-    return (
-        current_stream(events, runs)
-        .groupBy("run_date")
-        .applyInPandasWithState(_run_progress, RUN_OUT, RUN_STATE, "update", GroupStateTimeout.NoTimeout)
-    )
-
-
-def progress_table(latest: DataFrame, runs: DataFrame) -> DataFrame:
-    """Every current run with its latest streamed progress; runs without reports show zeros."""
-    cur = current_runs(runs).select("run_date", "total_pages")
-    got = latest.select("run_date", "pages_reported", "pages_completed")
-    out = cur.join(got, "run_date", "left")
-    done = F.coalesce(F.col("pages_completed"), F.lit(0)).cast("long")
-    return out.select(
-        "run_date",
-        "total_pages",
-        F.coalesce(F.col("pages_reported"), F.lit(0)).cast("long").alias("pages_reported"),
-        done.alias("pages_completed"),
-        ((F.col("total_pages") > 0) & (done == F.col("total_pages"))).alias("is_complete"),
-    )
-
-
-# --- first completion ---
-
-DONE_STATE = (
-    "created bigint, fired boolean, seqs array<bigint>, pages array<bigint>, ts array<bigint>, "
-    "statuses array<string>, total bigint"
-)
-DONE_OUT = "run_date date, completed_us bigint, completing_seq bigint, completing_page bigint, total_pages bigint"
 
+def completions(spark: SparkSession, out: str) -> DataFrame:
+    """The completions settled so far; one row per run that completed."""
+    return spark.read.schema(COMPLETION_SCHEMA).parquet(out)
 
-def first_complete_event(df: pd.DataFrame, total_pages: int) -> pd.Series | None:
-    """The first event, in order, after which ``total_pages`` distinct pages are completed."""
-    if total_pages <= 0:
-        return None
-    status: dict[int, str] = {}
-    done = 0
-    for row in df.itertuples(index=False):
-        before = status.get(row.page_number) == COMPLETED
-        status[row.page_number] = row.status
-        after = row.status == COMPLETED
-        done += int(after) - int(before)
-        if done == total_pages:
-            return row
-    return None
 
+def settle(spark: SparkSession, log: str, runs: DataFrame, out: str, lateness: str | None = None) -> None:
+    """Append to ``out`` each run's first completion, once it is final and not there yet.
 
-def _done_row(key: tuple, hit, total: int) -> pd.DataFrame:
-    return pd.DataFrame(
-        {
-            "run_date": [key[0]],
-            "completed_us": [int(hit.t)],
-            "completing_seq": [int(hit.seq)],
-            "completing_page": [int(hit.page_number)],
-            "total_pages": [total],
-        }
-    )
-
-
-def _completion_fn(wait_for_watermark: bool):
-    """The per-run state function; see :func:`completion_events` for the two modes."""
-
-    def run(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            created, fired, seqs, pages, ts, statuses, total = state.get
-            df = _ordered(
-                [pd.DataFrame({"seq": list(seqs), "page_number": list(pages), "t": list(ts), "status": list(statuses)})]
-            )
-            hit = first_complete_event(df, total)
-            state.update((created, True, [], [], [], [], total))
-            if hit is not None:
-                yield _done_row(key, hit, total)
-            return
-        new = pd.concat(list(batches), ignore_index=True)
-        created = int(new.created.max())
-        total = int(new.total_pages.iloc[0])
-        frames = [new[["seq", "page_number", "t", "status"]]]
-        if state.exists:
-            s_created, fired, seqs, pages, ts, statuses, _ = state.get
-            if s_created == created:
-                if fired:
-                    return
-                frames.insert(
-                    0,
-                    pd.DataFrame({"seq": list(seqs), "page_number": list(pages), "t": list(ts), "status": list(statuses)}),
-                )
-        df = _ordered(frames)
-        hit = first_complete_event(df, total)
-        if hit is not None and not wait_for_watermark:
-            state.update((created, True, [], [], [], [], total))
-            yield _done_row(key, hit, total)
-            return
-        state.update(
-            (created, False, [int(x) for x in df.seq], [int(x) for x in df.page_number],
-             [int(x) for x in df.t], [str(x) for x in df.status], total)
-        )
-        if hit is not None:
-            # Fire once the watermark passes the completing report: no earlier
-            # report can arrive after that.
-            state.setTimeoutTimestamp(max(int(hit.t) // 1000 + 1, state.getCurrentWatermarkMs() + 1))
-
-    return run
-
-
-def completion_events(events: DataFrame, runs: DataFrame, lateness: str | None = None) -> DataFrame:
-    """Streaming 'snapshot complete' rows: at most one per run, in append mode.
-
-    Without ``lateness`` a run's row is emitted in the batch where its reports
-    first show it complete; a report older than that, arriving later, cannot
-    retract it.  With ``lateness`` the row waits until the event-time watermark
-    passes the completing report, so it equals the batch answer for any arrival
-    order within that lateness (older reports are dropped as late), at the cost
-    of holding the last completions until later reports move the watermark.
-    """
-    timeout = GroupStateTimeout.EventTimeTimeout if lateness else GroupStateTimeout.NoTimeout
-    out = (
-        current_stream(events, runs, lateness)
-        .groupBy("run_date")
-        .applyInPandasWithState(_completion_fn(bool(lateness)), DONE_OUT, DONE_STATE, "append", timeout)
-    )
-    return out.select(
-        "run_date",
-        F.timestamp_micros("completed_us").alias("completed_at"),
-        "completing_seq",
-        "completing_page",
-        "total_pages",
-    )
-
-
-# --- running the streams ---
-
-
-def write_changelog(updates: DataFrame, output: str, checkpoint: str, once: bool = True):
-    """Write an update-mode stream as per-batch folders under ``output``."""
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-            f"{output}/batch_id={batch_id}"
-        )
-
-    writer = updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(sink)
-    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")
-    return writer.start()
-
-
-def write_appends(rows: DataFrame, output: str, checkpoint: str, once: bool = True):
-    """Write an append-mode stream to a Parquet file sink (exactly once)."""
-    writer = rows.writeStream.outputMode("append").format("parquet").option("path", output)
-    writer = writer.option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")
-    return writer.start()
-
-
-def latest_rows(spark: SparkSession, output: str, keys: list[str], schema: str) -> DataFrame:
-    """Fold a changelog to its current table: each key's row from its latest batch.
-
-    ``schema`` is the row schema without ``batch_id``; it lets an empty
-    changelog read as an empty table.
+    With ``lateness`` (such as ``"10 minutes"``) a completion is final when the newest
+    report is that much younger.  Without it the input has ended, and all are.
     """
-    log = spark.read.schema(f"{schema}, batch_id int").option("basePath", output).parquet(output)
-    cols = [c for c in log.columns if c not in keys and c != "batch_id"]
-    best = log.groupBy(*keys).agg(F.max(F.struct("batch_id", *cols)).alias("r"))
-    return best.select(*keys, *[F.col(f"r.{c}").alias(c) for c in cols])
+    spark.createDataFrame([], COMPLETION_SCHEMA).write.mode("ignore").parquet(out)
+    current = ledger.current_runs(runs).select("run_date", "created_at")
+    settled = completions(spark, out).join(current, "run_date").where("completed_at >= created_at").select("run_date")
+    reports = kept_reports(spark, log)
+    pending = ledger.current_run_events(reports.join(settled, "run_date", "left_anti"), runs)
+    done = ledger.first_completion(pending, runs)
+    if lateness:
+        newest = reports.agg(F.max("event_time")).scalar()
+        done = done.where(F.col("completed_at") <= newest - F.expr(f"INTERVAL '{lateness}'"))
+    done.write.mode("append").parquet(out)

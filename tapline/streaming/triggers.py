@@ -1,11 +1,8 @@
 """Loading a day as soon as its extraction completes.
 
-The completion stream emits one row per run the first time all its planned
-pages are completed.  Each micro-batch of those rows (at most one per run, so a
-handful) starts the day job for its dates that have landed page files: landed
-pages to silver, then silver to gold.  A completed date without files is
-logged with zero rows.  A retried batch re-runs the same day loads, which replace their day
-and so change nothing.
+Completions are settled at most once per run, so a call has a handful of days to
+load: landed pages to silver, then silver to gold.  A day load replaces its day, so
+one that is repeated after a failure changes nothing.
 """
 
 from __future__ import annotations
@@ -16,6 +13,15 @@ from pyspark.sql import functions as F
 from tapline.plans import loads
 from tapline.sources import landed
 
+LOAD_LOG_SCHEMA = (
+    "run_date date, completed_at timestamp, rows_loaded long, rows_kept long, gold_rows long, null_ids long"
+)
+
+
+def completed_days(spark: SparkSession, log_path: str) -> DataFrame:
+    """The load log: one row per completed run whose day was loaded."""
+    return spark.read.schema(LOAD_LOG_SCHEMA).parquet(log_path)
+
 
 def load_completed_days(
     spark: SparkSession,
@@ -23,47 +29,22 @@ def load_completed_days(
     pages: DataFrame,
     silver_root: str,
     table: str,
-    checkpoint: str,
     log_path: str,
     quarantine_root: str | None = None,
-    once: bool = True,
     clock=None,
-):
-    """Start a stream that runs the day job for every run date that completes.
+) -> None:
+    """Run the day job for every completed run that has landed pages and is not in the load log.
 
-    ``completions`` is the stream of completion rows; ``pages`` the landed page
-    rows (a table or a folder read).  Each loaded day appends one row to the
-    Parquet load log at ``log_path``.
+    ``completions`` are rows of completed runs; ``pages`` the landed page rows (a
+    table or a folder read).  A completed run without files waits for a later call.
     """
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        done = batch.select("run_date").distinct()
-        landed_dates = pages.select(landed.run_date_of(F.col("path")).alias("run_date")).distinct()
-        found = done.join(landed_dates.withColumn("has_pages", F.lit(True)), "run_date", "left")
-        reports = []
-        for r in sorted(found.collect()):
-            if not r.has_pages:
-                # Complete, but no page files have landed: nothing to load yet.
-                reports.append((r.run_date, batch_id, 0, 0, 0, 0))
-                continue
-            silver, gold = loads.daily_snapshot(spark, pages, silver_root, table, r.run_date, quarantine_root, clock)
-            reports.append((r.run_date, batch_id, silver.rows_loaded, silver.rows_kept, gold.rows_kept, gold.null_ids))
-        if reports:
-            spark.createDataFrame(
-                reports,
-                "run_date date, batch_id long, rows_loaded long, rows_kept long, gold_rows long, null_ids long",
-            ).write.mode("overwrite").parquet(f"{log_path}/batch_id={batch_id}")
-
-    writer = completions.writeStream.option("checkpointLocation", checkpoint).foreachBatch(on_batch)
-    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
-    return writer.start()
-
-
-LOAD_LOG_SCHEMA = "run_date date, rows_loaded long, rows_kept long, gold_rows long, null_ids long, batch_id int"
-
-
-def completed_days(spark: SparkSession, log_path: str) -> DataFrame:
-    """The load log: one row per day loaded after its extraction completed."""
-    return spark.read.schema(LOAD_LOG_SCHEMA).option("basePath", log_path).parquet(log_path).select(
-        "run_date", "batch_id", "rows_loaded", "rows_kept", "gold_rows", "null_ids"
-    ).where(F.col("run_date").isNotNull())
+    spark.createDataFrame([], LOAD_LOG_SCHEMA).write.mode("ignore").parquet(log_path)
+    landed_dates = pages.select(landed.run_date_of(F.col("path")).alias("run_date")).distinct()
+    waiting = (completions.select("run_date", "completed_at").join(landed_dates, "run_date")
+               .join(completed_days(spark, log_path), ["run_date", "completed_at"], "left_anti"))
+    reports = []
+    for run in waiting.orderBy("run_date").collect():  # at most one row per run date
+        silver, gold = loads.daily_snapshot(spark, pages, silver_root, table, run.run_date, quarantine_root, clock)
+        reports.append((*run, silver.rows_loaded, silver.rows_kept, gold.rows_kept, gold.null_ids))
+    if reports:
+        spark.createDataFrame(reports, LOAD_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(log_path)

@@ -43,3 +43,5 @@ def test_history_merges_equal_bulk_and_remerge_is_noop(spark):
     assert _rows(hist) == _rows(bulk)
     again = history.merge_history(hist, gold, days[5], days[4])
     assert _rows(again) == _rows(hist)
+    for k in range(1, 6):
+        assert _rows(history.merge_history(hist, gold, days[k], days[k - 1])) == _rows(hist)

@@ -14,12 +14,6 @@ from tapline.plans.loads import silver_rows_by_date
 from tapline.sources import landed, stores
 from tests.compare import data_dir
 
-PAGE_STATUS = (
-    "run_date date, page_number bigint, status string, first_reported_at timestamp, "
-    "status_changed_at timestamp, reports bigint"
-)
-PROGRESS = "run_date date, total_pages bigint, pages_reported bigint, pages_completed bigint"
-
 
 def _rows(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
@@ -54,52 +48,21 @@ def _run_twice(spark, scratch, make_query, src_all, split_parts=4, order=("seq",
     return base
 
 
-def test_page_status_stream_equals_batch(spark, scratch):
-    root = data_dir("odd")
-    events, runs = tables.page_events(spark, root), tables.extraction_runs(spark, root)
-
-    def q(live, base):
-        ups = stream.page_status_updates(spark.readStream.schema(events.schema).option("maxFilesPerTrigger", 1).parquet(f"{live}/*"), runs)
-        return stream.write_changelog(ups, f"{base}/log", f"{base}/ck")
-
-    base = _run_twice(spark, scratch, q, events, order=("seq",))
-    got = stream.latest_rows(spark, f"{base}/log", ["run_date", "page_number"], PAGE_STATUS)
-    want = ledger.page_status(ledger.current_run_events(events, runs))
-    assert _rows(got.select(*want.columns)) == _rows(want)
-
-
-def test_run_progress_stream_equals_batch(spark, scratch):
+def test_ledger_stream_equals_batch_however_reports_arrive(spark, scratch):
     root = data_dir("odd")
     events, runs = tables.page_events(spark, root), tables.extraction_runs(spark, root)
+    redelivered = events.unionByName(events.where("seq % 7 = 0"))
 
     def q(live, base):
-        ups = stream.run_progress_updates(spark.readStream.schema(events.schema).option("maxFilesPerTrigger", 1).parquet(f"{live}/*"), runs)
-        return stream.write_changelog(ups, f"{base}/log", f"{base}/ck")
+        return stream.follow(stream.event_stream(spark, f"{live}/*", max_files_per_trigger=1), f"{base}/log", f"{base}/ck")
 
-    base = _run_twice(spark, scratch, q, events, order=("run_date", "seq"))
-    got = stream.progress_table(stream.latest_rows(spark, f"{base}/log", ["run_date"], PROGRESS), runs)
-    want = ledger.run_progress(ledger.current_run_events(events, runs), runs)
-    assert _rows(got) == _rows(want)
-
-
-def test_completion_stream_equals_batch_in_arrival_order(spark, scratch):
-    root = data_dir("odd")
-    events, runs = tables.page_events(spark, root), tables.extraction_runs(spark, root)
-    base = _stage(scratch, "completion")
-    live = f"{base}/in"
-    # Reports arrive in time order, a day's worth per file, with redeliveries.
-    days = [r[0] for r in events.select("run_date").distinct().orderBy("run_date").collect()]
-    for i, chunk in enumerate([days[: len(days) // 2], days[len(days) // 2 :]]):
-        part = events.where(F.col("run_date").isin(*chunk))
-        part.unionByName(part.limit(3)).coalesce(1).write.parquet(f"{live}/p{i}")
-
-        src = spark.readStream.schema(events.schema).option("maxFilesPerTrigger", 1).parquet(f"{live}/*")
-        stream.write_appends(stream.completion_events(src, runs), f"{base}/out", f"{base}/ck").awaitTermination()
-    got = spark.read.schema(
-        "run_date date, completed_at timestamp, completing_seq bigint, completing_page bigint, total_pages bigint"
-    ).parquet(f"{base}/out")
-    want = ledger.first_completion(ledger.current_run_events(events, runs), runs)
-    assert _rows(got) == _rows(want)
+    base = _run_twice(spark, scratch, q, redelivered, order=("seq", "status"))
+    got, want = (ledger.current_run_events(e, runs) for e in (stream.kept_reports(spark, f"{base}/log"), events))
+    assert _rows(ledger.page_status(got)) == _rows(ledger.page_status(want))
+    assert _rows(ledger.run_progress(got, runs)) == _rows(ledger.run_progress(want, runs))
+    for _ in range(2):  # settling again adds nothing
+        stream.settle(spark, f"{base}/log", runs, f"{base}/done")
+        assert _rows(stream.completions(spark, f"{base}/done")) == _rows(ledger.first_completion(want, runs))
 
 
 def test_landing_stream_equals_day_loads(spark, scratch):
@@ -141,45 +104,34 @@ def test_completed_runs_are_loaded_into_gold(spark):
     assert _rows(got) == _rows(want)
 
 
-def test_completion_with_lateness_waits_for_late_reports(spark, scratch):
+def test_completions_wait_for_late_reports_and_unknown_runs(spark, scratch):
     from tests.rows import event, events_df, run, runs_df
 
-    runs = runs_df(
-        spark,
-        [run("2026-03-01", 400, 2, "2026-03-01T09:00:00"), run("2026-03-02", 200, 1, "2026-03-02T09:00:00")],
-    )
-    first = events_df(
-        spark,
-        [
-            event(1, "2026-03-01", 1, "completed", "2026-03-01T10:00:00"),
-            event(2, "2026-03-01", 2, "completed", "2026-03-01T10:01:00"),
-        ],
-    )
-    # Arrives later, but happened before report 2: page 1 was not complete then.
-    late = events_df(
-        spark,
-        [
-            event(3, "2026-03-01", 1, "failed", "2026-03-01T10:00:30"),
-            event(4, "2026-03-01", 1, "completed", "2026-03-01T10:02:00"),
-        ],
-    )
-    moves_watermark = events_df(spark, [event(5, "2026-03-02", 1, "completed", "2026-03-01T10:30:00")])
-    all_events = first.unionByName(late).unionByName(moves_watermark)
-    want = _rows(ledger.first_completion(ledger.current_run_events(all_events, runs), runs))
-
-    def run_stream(lateness):
-        base = _stage(scratch, "late")
-        for i, part in enumerate([first, late, moves_watermark]):
-            part.coalesce(1).write.parquet(f"{base}/in/p{i}")
-        src = spark.readStream.schema(first.schema).option("maxFilesPerTrigger", 1).parquet(f"{base}/in/*")
-        q = stream.write_appends(stream.completion_events(src, runs, lateness), f"{base}/out", f"{base}/ck")
-        q.awaitTermination()
-        return _rows(spark.read.schema(
-            "run_date date, completed_at timestamp, completing_seq bigint, completing_page bigint, total_pages bigint"
-        ).parquet(f"{base}/out"))
-
-    eager = run_stream(None)
-    assert [r[2] for r in eager if r[0].day == 1] == [2]
-    bounded = run_stream("5 minutes")
-    assert [r for r in bounded if r[0].day == 1] == [r for r in want if r[0].day == 1]
-    assert [r[2] for r in want if r[0].day == 1] == [4]
+    base = _stage(scratch, "late")
+    first_run = run("2026-03-01", 400, 2, "2026-03-01T09:00:00")
+    second_run = run("2026-03-02", 200, 1, "2026-03-01T09:00:00")
+    arrivals = [
+        [event(1, "2026-03-01", 1, "completed", "2026-03-01T10:00:00"),
+         event(2, "2026-03-01", 2, "completed", "2026-03-01T10:01:00")],
+        # Arrives later, but happened before report 2: page 1 was not complete then.
+        [event(3, "2026-03-01", 1, "failed", "2026-03-01T10:00:30"),
+         event(4, "2026-03-01", 1, "completed", "2026-03-01T10:02:00")],
+        [event(5, "2026-03-02", 1, "completed", "2026-03-01T10:30:00")],
+    ]
+
+    def settled(runs, lateness):
+        stream.settle(spark, f"{base}/log", runs_df(spark, runs), f"{base}/done", lateness)
+        return sorted((r.run_date.day, r.completing_seq) for r in stream.completions(spark, f"{base}/done").collect())
+
+    seen = []
+    for k, rows in enumerate(arrivals):
+        events_df(spark, rows).coalesce(1).write.parquet(f"{base}/in/{k}")
+        stream.follow(stream.event_stream(spark, f"{base}/in/*"), f"{base}/log", f"{base}/ck").awaitTermination()
+        seen.append(settled([first_run], "5 minutes"))
+    assert seen == [[], [], [(1, 4)]]
+    assert settled([first_run, second_run], None) == [(1, 4), (2, 5)]  # the run was added after its report
+    # The first day is started again: its old reports no longer count.
+    anew = run("2026-03-01", 400, 2, "2026-03-01T12:00:00")
+    runs = runs_df(spark, [first_run, anew, second_run])
+    progress = ledger.run_progress(ledger.current_run_events(stream.kept_reports(spark, f"{base}/log"), runs), runs)
+    assert {r.run_date.day: r.pages_reported for r in progress.collect()} == {1: 0, 2: 1}
