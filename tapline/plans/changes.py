@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tapline import schemas
 from tapline.functions import parse_strict_date
-from tapline.operators import changes, clusters, history
+from tapline.operators import changes, clusters, history, nearest
 from tapline.operators.dedup import snapshot_gold_rows
 from tapline.plans.common import GOLD_ROWS_SQL, LATEST_DATE_SQL
 from tapline.sources import stores, tables
@@ -127,6 +127,13 @@ def contact_clusters(spark: SparkSession, root: str) -> DataFrame:
     return clusters.contact_clusters(tables.snapshots(spark, root))
 
 
+def nearest_brewery(spark: SparkSession, root: str) -> DataFrame:
+    """For every brewery of the latest snapshot with usable coordinates, the nearest other one."""
+    snaps = tables.snapshots(spark, root)
+    latest = snaps.where(F.col("source_date") == snaps.agg(F.max("source_date")).scalar())
+    return nearest.nearest_other(snapshot_gold_rows(latest))
+
+
 # --- SQL for checking (DuckDB) ---
 
 _G = f"""gold AS ({GOLD_ROWS_SQL}),

@@ -64,6 +64,7 @@ EXPECTED = {
     changes.type_changes: ("*", [(D2, "a", "micro", "brewpub")]),
     changes.snapshot_diff: ("*", [("a", "removed", []), ("b", "added", []), ("c", "unchanged", [])]),
     changes.brewery_presence: ("*", [("a", D1, D2, 2, 0, False), ("b", D1, D3, 2, 1, True), ("c", D2, D3, 2, 0, True)]),
+    quality.coordinate_anomalies: ("*", [(D1, 3, 0, 0, 0, 0), (D2, 2, 0, 0, 0, 0), (D3, 2, 0, 0, 0, 0)]),
     acceptance.run_acceptance: ("* -quality_score", [
         (D1, True, 1, 3, "quality", False), (D2, False, 0, 2, "extraction", False),
         (D3, True, 0, 2, "files", False), (D4, True, 1, 0, "load", False)]),
@@ -89,3 +90,17 @@ def test_lasting_reports_are_read_by_another_session(spark, root):
     later = spark.newSession()
     for view, group in ((catalog.BY_TYPE_VIEW, "by_type"), (catalog.BY_STATE_VIEW, "by_state")):
         assert later.table(view).count() == written.where(f"report = '{group}'").count()
+
+
+def test_cleanliness_reports(spark, scratch):
+    folder = os.path.join(scratch, f"unclean-{uuid.uuid4().hex}")
+    snapshots_df(spark, [
+        snapshot("2026-03-01", id="a", state="ohio ", state_province="Ohio", brewery_type="Micro", latitude=1.0),
+        snapshot("2026-03-01", id="b", state="Iowa", state_province="Ohio", brewery_type=" micro", latitude=0.0, longitude=0.0),
+        snapshot("2026-03-01", id="c", state_province="Ohio", brewery_type="nano", latitude=-120.0, longitude=40.0),
+        snapshot("2026-03-01", id="d", state="Ohio", state_province="Ohio", brewery_type="Micro", latitude=10.0, longitude=181.0),
+    ]).write.parquet(f"{folder}/brewery_snapshots.parquet")
+    assert sorted(map(tuple, quality.state_mismatch_report(spark, folder).collect())) == [
+        (D1, "case_or_space", 1), (D1, "different", 1), (D1, "missing_state", 1)]
+    assert [tuple(r) for r in quality.coordinate_anomalies(spark, folder).collect()] == [(D1, 4, 1, 1, 2, 1)]
+    assert sorted(map(tuple, quality.type_variants(spark, folder).collect())) == [("micro", " micro", 1, 2), ("micro", "Micro", 2, 2)]
