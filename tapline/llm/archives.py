@@ -33,6 +33,7 @@ from tapline.sources.storage import fresh_folder
 ARCHIVE, INDEX = "archive/pages.warc.gz", "indexes/pages.jsonl"
 LEAST_REVISITED = 100  # bytes; repeats of shorter pages are written in full
 RANGE_BYTES = 8 * 2**20  # about what one reading task takes at a time
+MOST_TASKS = 20_000  # that ranges are spread over; beyond, a task reads several, one after the other
 TAIL = 22 + 65_535  # the end record and the longest comment after it
 RECORD = "page_id long, url string, record_type string, refers_to long, payload_digest string, payload_bytes long, payload binary"
 
@@ -202,7 +203,7 @@ def read_packages(packages: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_pylist(some, schema)
 
     # A range is a row of a few bytes and a task's worth of reading, so the number of tasks is set here.
-    return spans.repartition(max(1, spans.count())).mapInArrow(read, RECORD)
+    return spans.repartition(min(max(1, spans.count()), MOST_TASKS)).mapInArrow(read, RECORD)
 
 
 def archived(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
