@@ -41,13 +41,13 @@ def resolve_date(df: DataFrame, date: str | _dt.date | None, col: str = "source_
 
 # --- SQL for checking (DuckDB), over the tables registered as views by name ---
 
-_ORDER = ", ".join(["page_number", "landed_at"] + [f"{f} NULLS LAST" for f in schemas.VALUE_FIELDS])
+ORDER_SQL = ", ".join(["page_number", "landed_at"] + [f"{f} NULLS LAST" for f in schemas.VALUE_FIELDS])
 
 # One row per (source_date, id) of brewery_snapshots, all NULL ids as one id:
 # lowest page_number, then earliest landed_at, then smallest fields, NULLs last.
 GOLD_ROWS_SQL = f"""
 SELECT * FROM brewery_snapshots
-QUALIFY row_number() OVER (PARTITION BY source_date, id ORDER BY {_ORDER}) = 1
+QUALIFY row_number() OVER (PARTITION BY source_date, id ORDER BY {ORDER_SQL}) = 1
 """
 
 # The latest snapshot date: the default date of single-date reports.
