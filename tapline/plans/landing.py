@@ -37,7 +37,7 @@ def stale_page_files(spark: SparkSession, root: str) -> DataFrame:
 # --- SQL for checking (DuckDB) ---
 
 # Run date and page number of every landed file, and whether it is one JSON array.
-_FILES = r"""
+FILES_SQL = r"""
 files AS (SELECT *,
     CAST(regexp_extract(path, '(\d{4}-\d{2}-\d{2})/(?:\d{4}-\d{2}-\d{2}_)?page_(\d+)\.json$', 1) AS DATE) AS source_date,
     CAST(regexp_extract(path, '(\d{4}-\d{2}-\d{2})/(?:\d{4}-\d{2}-\d{2}_)?page_(\d+)\.json$', 2) AS BIGINT) AS page_number,
@@ -57,20 +57,20 @@ _KNOWN = "[" + ", ".join(f"'{f}'" for f in schemas.RECORD_FIELDS) + "]"
 
 # One row per record of every valid page.
 BRONZE_RECORDS_SQL = f"""
-WITH {_FILES}
+WITH {FILES_SQL}
 SELECT path, source_date, page_number, CAST(position AS INTEGER) AS position, {_FIELDS_SQL} FROM elems
 """
 
 # Files and bytes per run date.
 BRONZE_MANIFEST_SQL = f"""
-WITH {_FILES}
+WITH {FILES_SQL}
 SELECT source_date, count(*) AS files, CAST(sum(length) AS BIGINT) AS total_bytes, count(*) >= 1 AS passed
 FROM files WHERE source_date IS NOT NULL GROUP BY source_date
 """
 
 # Per valid file: records deviating from the 16-field schema.
 BRONZE_SCHEMA_DRIFT_SQL = f"""
-WITH {_FILES},
+WITH {FILES_SQL},
 flags AS (SELECT path,
     len(list_filter(json_keys(e), lambda k: NOT list_contains({_KNOWN}, k))) > 0 AS unknown,
     len(list_filter({_KNOWN}, lambda k: NOT list_contains(json_keys(e), k))) > 0 AS missing,
@@ -86,7 +86,7 @@ FROM files f LEFT JOIN flags fl USING (path) WHERE f.valid GROUP BY f.path
 
 # Pages landed under more than one file name.
 DUPLICATE_PAGE_FILES_SQL = f"""
-WITH {_FILES}
+WITH {FILES_SQL}
 SELECT source_date, page_number, count(*) AS files, count(DISTINCT content) = 1 AS same_content,
   timezone('UTC', max(modified_at)) AS latest_modified_at
 FROM files GROUP BY source_date, page_number HAVING count(*) > 1
@@ -94,7 +94,7 @@ FROM files GROUP BY source_date, page_number HAVING count(*) > 1
 
 # Files from before the current initialisation of their date, or with no run.
 STALE_PAGE_FILES_SQL = f"""
-WITH {_FILES},
+WITH {FILES_SQL},
 runs_cur AS (SELECT run_date, max(created_at) AS created_at FROM extraction_runs GROUP BY run_date),
 s AS (SELECT f.path, f.source_date, f.page_number, f.modified_at,
     CASE WHEN r.run_date IS NULL THEN 'no_run' WHEN f.modified_at < r.created_at THEN 'before_run' END AS reason
@@ -105,7 +105,7 @@ FROM s WHERE reason IS NOT NULL
 
 # Landed files that are not one complete JSON array.
 CORRUPT_PAGE_QUARANTINE_SQL = f"""
-WITH {_FILES}
+WITH {FILES_SQL}
 SELECT path, source_date, page_number, length, timezone('UTC', modified_at) AS modified_at
 FROM files WHERE NOT valid
 """
