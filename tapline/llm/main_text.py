@@ -31,7 +31,8 @@ LONGEST_GROUP = 12  # tokens of a group that repeats
 LONGEST_PAGE = 4000  # tokens of a page that takes part in the inference
 
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg|iframe|select)\b.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<svg\b[^>]*/>"
+    r"|<(script|style|noscript|template|textarea|title|svg|iframe|select)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
     r"|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|([^<]+|<)", re.S | re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 # Tags inside a line of text, which do not part it.

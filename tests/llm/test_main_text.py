@@ -34,6 +34,7 @@ def test_without_article_elements_shared_texts_are_the_hosts_own():
 def test_broken_pages():
     for html, text in (("", ""), ("plain", "plain"), ("a < b", "a < b"), ("<p>x", "x"), ("</p></b>x<b", "x<b"), ("<script>x", ""), ("<!-- x", "")):
         assert m.main_text(html) == text
+    assert m.main_text('<p>a<svg class="icon" /><p>b<title-card>c</title-card>') == "a b c"
     assert m.main_text("<article>" + "<p>word</p>" * 30_000) == " ".join(["word"] * 30_000)
 
 
