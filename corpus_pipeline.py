@@ -3,12 +3,13 @@
 Each stage takes ``(spark, documents, tables_folder)`` and returns what it keeps,
 with the columns of ``documents``; ``run`` saves every stage's result before the
 next one reads it.  Documents without an id cannot be told apart, so the stages
-that drop documents by id keep them.
+that drop documents by id keep them.  Of rows that repeat an id and its text one
+stays; where the texts differ, the rows go only if all of them are to go.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapline.llm import decontaminate, exact_dedup, mixing, quality, simhash
@@ -24,19 +25,27 @@ def good_quality(spark: SparkSession, documents: DataFrame, root: str) -> DataFr
     return documents.withColumn("_score", score).where("_score >= 0.5").select(documents.columns)
 
 
-def _without(documents: DataFrame, dropped: DataFrame) -> DataFrame:
-    return documents.join(saved(dropped.select("doc_id"), "dropped"), "doc_id", "left_anti").select(documents.columns)
+def _without(documents: DataFrame, found: DataFrame, dropped: Column) -> DataFrame:
+    """``documents`` less the ids whose rows in ``found`` are all ``dropped``."""
+    gone = found.groupBy("doc_id").agg(F.every(dropped).alias("gone")).where("gone").select("doc_id")
+    return documents.join(saved(gone, "dropped"), "doc_id", "left_anti").select(documents.columns)
 
 
 def one_of_each(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
     """One document of each group of equal texts."""
-    return _without(documents, exact_dedup.exact_duplicates(documents).where("not kept"))
+    found = saved(exact_dedup.exact_duplicates(documents), "copies-found")
+    left = _without(documents, found, ~F.col("kept"))
+    again = saved(found.where("kept and doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    if again.isEmpty():
+        return left
+    once = left.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return left.join(again, "doc_id", "left_anti").select(documents.columns).unionByName(once.select(documents.columns))
 
 
 def one_of_near_copies(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
     """The first document of each group of near copies."""
     found = simhash.near_duplicates(documents, shingle=3, max_bits=2)
-    return _without(documents, found.where("doc_id != component_id"))
+    return _without(documents, found, F.col("doc_id") != F.col("component_id"))
 
 
 def without_benchmark(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
