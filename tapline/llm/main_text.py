@@ -1,22 +1,26 @@
-"""The main text of web pages, by wrappers inferred from pages of the same host.
-
-A wrapper is a regular expression without alternatives over a page's tokens: tags
-and texts in sequence, groups that may be missing and groups that repeat.  It is
-inferred from a few pages of a host: runs of equal groups fold into one that
-repeats, the next page is aligned with what there is so far, and whatever stands
-on one side only becomes optional.  Texts that differ between pages are slots.  The
-wrapper says which places hold the host's articles; the text of every page is then
-read from these places.
+"""The main text of web pages, less what the pages of a host have in common.
+
+All pages of a host are compared place by place, a place being the path of open
+blocks with their classes.  A text that most pages with such a place share there is
+the host's own; all others fill slots.  Of the slots, those in articles are read, or
+on pages without an article those that do not stand in menus, notices and the like.
+
+For a few pages at hand, ``wrapper`` shows the same as a regular expression without
+alternatives over their tokens: tags and texts in sequence, groups that may be
+missing and groups that repeat.  Runs of equal groups fold into one that repeats,
+the next page is aligned with what there is so far, and whatever stands on one side
+only becomes optional.
 """
 
 from __future__ import annotations
 
-import json
 import re
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from functools import lru_cache
+from hashlib import blake2b
 from html import unescape
+from itertools import groupby
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -26,9 +30,8 @@ from pyspark.sql.types import StringType
 
 from tapline.llm.common import saved, small_batches
 
-PAGES_PER_HOST = 12  # wrappers are inferred from at most this many pages of a host
+SEVERAL = 3  # different pages that have to share a text before it can be their host's own
 LONGEST_GROUP = 12  # tokens of a group that repeats
-LONGEST_PAGE = 4000  # tokens of a page that takes part in the inference
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<svg\b[^>]*/>"
@@ -174,7 +177,7 @@ def wrapper(pages: list[str]) -> list[Node]:
                 nodes.append(Node("tag", tag))
             elif text.strip():
                 nodes.append(Node("text", place, " ".join(text.split())))
-        nodes = folded(nodes[:LONGEST_PAGE])
+        nodes = folded(nodes)
         found = nodes if found is None else aligned(found, nodes)
     return found or []
 
@@ -209,17 +212,33 @@ def places(nodes: list[Node]) -> Places:
     return Places(frozenset(inside or [p for p in slot if slot[p] and region(p) == 0]), frozenset(slot))
 
 
-@lru_cache(10_000)
-def listed(wrapped: str | None) -> Places:
-    return Places(*map(frozenset, json.loads(wrapped))) if wrapped else Places()
+def key(*parts: str) -> int:
+    """A 64-bit hash that is the same in every process."""
+    return int.from_bytes(blake2b("\0".join(parts).encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little", signed=True)
 
 
-def main_text(html: str, known: Places = Places()) -> str:
-    """The text at the wrapper's article places; others that it does not cover are judged by what is around them."""
-    found = list(pieces(html))
-    least = int(any(region(place) > 0 for place, tag, _ in found if not tag))
-    out = [" " if tag else text for place, tag, text in found
-           if tag or place in known.article or (place not in known.covered and region(place) >= least)]
+def texts(html: str) -> Iterator[tuple[str, str]]:
+    """``(place, text)`` in page order; a text ends at the next block, where an empty one stands for the break."""
+    for (place, tag), run in groupby(pieces(html), lambda piece: (piece[0], bool(piece[1]))):
+        yield place, "" if tag else "".join(text for _, _, text in run)
+
+
+def least(found: list[tuple[str, str]]) -> int:
+    """The region that a page's main text is in: 1 if it has an article, else 0."""
+    return int(any(region(place) > 0 for place, text in found if text))
+
+
+def main_text(html: str, known: Places = Places(), own: frozenset[int] = frozenset()) -> str:
+    """The text at the article places of a page.
+
+    ``known`` has such places of a wrapper; others are judged by what is around them.
+    ``own`` has the keys of the host's own texts, which are left out.
+    """
+    found = list(texts(html))
+    inside = least(found)
+    out = [text or " " for place, text in found
+           if not text or ((place in known.article or (place not in known.covered and region(place) >= inside))
+                           and not (own and region(place) == 0 and key(place, " ".join(text.split())) in own))]
     return " ".join(unescape("".join(out)).split())
 
 
@@ -228,23 +247,33 @@ def host(url):
     return F.nullif(F.lower(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
 
 
-def host_wrappers(pages: DataFrame) -> DataFrame:
-    """``(host, places)``: where each host's articles stand, from a few of its pages.
+def own_texts(pages: DataFrame) -> DataFrame:
+    """``(host, own)``: the keys of the texts that most pages of a host have at the same place.
 
-    ``pages`` has ``page_id, host, html``.  Per host at most ``PAGES_PER_HOST`` pages
-    take part, picked by a hash of their id; only these pages' text is moved.
+    ``pages`` has ``host`` and ``html``; all of them count, in full.  Pages with the same
+    main text count once, so that copies do not make their text the host's own.  As
+    more than half of the pages with a place share such a text, a host has no more
+    than about two pages' worth of them.
     """
-    order = F.xxhash64("page_id")
-    picked = (pages.where("host is not null and page_id is not null").groupBy("host", F.pmod(order, F.lit(PAGES_PER_HOST)).alias("slot"))
-              .agg(F.min_by("page_id", order).alias("page_id")).select("page_id"))
-    chosen = pages.join(saved(picked, "wrapper-pages"), "page_id").groupBy("host").agg(
-        F.sort_array(F.collect_list(F.struct("page_id", "html"))).alias("pages"))
-
-    @F.arrow_udf(StringType())
-    def infer(samples: pa.Array) -> pa.Array:
-        return pa.array([json.dumps([sorted(p) for p in places(wrapper([p["html"] or "" for p in pages]))]) for pages in samples.to_pylist()])
-
-    return saved(chosen.select("host", infer("pages").alias("places")), "wrappers")
+    kinds = pa.string(), pa.int64(), pa.int64(), pa.int64()
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for name, html in zip(*(c.to_pylist() for c in batch.columns)):
+                found = [(place, " ".join(text.split())) for place, text in texts(html or "") if text.strip()]
+                inside = least(found)
+                read = [(place, text) for place, text in found if region(place) >= inside]
+                page = key(*(text for _, text in read))
+                # A place's own key, as a text, counts the pages that have the place.
+                rows += [(name, page, key(place), key(*spot)) for place, spot in {(p, s) for p, t in read for s in ((p,), (p, t))}]
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 4, kinds)], ["host", "page", "place", "text"])
+
+    met = pages.where("host is not null").select("host", "html").mapInArrow(keys, "host string, page long, place long, text long")
+    shared = saved(met.groupBy("host", "place", "text").agg(F.count_distinct("page").alias("n")).where(F.col("n") >= SEVERAL), "shared-texts")
+    whole = shared.where("text = place").select("host", "place", F.col("n").alias("pages"))
+    own = shared.where("text != place").join(whole, ["host", "place"]).where("2 * n > pages")
+    return saved(own.groupBy("host").agg(F.sort_array(F.collect_list("text")).alias("own")), "own-texts")
 
 
 def extracted(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -252,16 +281,16 @@ def extracted(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
 
     Character references are decoded, white space becomes single spaces, and blocks
     follow each other in page order.  A NULL or empty page has an empty text.  Pages
-    without a host, and places that no sampled page has, are judged by their own
-    elements alone.  Rows that repeat an id are extracted one by one.
+    without a host are judged by their own elements alone.  Rows that repeat an id
+    are extracted one by one.
     """
     small_batches(pages)
     rows = pages.select(F.col(f"`{id_col}`").alias("page_id"), F.col(f"`{url_col}`").alias("url"),
                         F.col(f"`{html_col}`").alias("html")).withColumn("host", host(F.col("url")))
 
     @F.arrow_udf(StringType())
-    def extract(html: pa.Array, wrapped: pa.Array) -> pa.Array:
-        return pa.array([main_text(h or "", listed(w)) for h, w in zip(html.to_pylist(), wrapped.to_pylist())], pa.string())
+    def extract(html: pa.Array, own: pa.Array) -> pa.Array:
+        return pa.array([main_text(h or "", own=frozenset(o.as_py() or ())) for h, o in zip(html.to_pylist(), own)], pa.string())
 
-    known = rows.join(host_wrappers(rows), "host", "left")
-    return known.select(F.col("page_id").alias(id_col), F.col("url").alias(url_col), extract("html", "places").alias("text"))
+    known = rows.join(own_texts(rows), "host", "left")
+    return known.select(F.col("page_id").alias(id_col), F.col("url").alias(url_col), extract("html", "own").alias("text"))

@@ -46,3 +46,19 @@ def test_rows(spark):
     assert sorted(got, key=str) == sorted([(1, rows[0][1], text), (2, rows[1][1], text), (2, None, text), (3, rows[3][1], ""), (None, "no", "x")], key=str)
     assert m.extracted(df.limit(0)).count() == 0
     assert [r[0] for r in df.select(m.host(df.url)).collect()] == ["a.x", "a.x", None, "a.x", None]
+
+
+def texts_of(spark, pages):
+    """The extracted texts of ``(host, html)``, in order."""
+    df = spark.createDataFrame([(k, f"http://{host}/{k}", html) for k, (host, html) in enumerate(pages)], "page_id long, url string, html string")
+    return [r.text for r in m.extracted(df).orderBy("page_id").collect()]
+
+
+def test_only_texts_that_different_pages_share_are_the_hosts_own(spark):
+    # Made up for the test: hosts with one page, with copies of one page, and with two kinds of pages.
+    alone = "<body><h1>Heading</h1><p>One paragraph</p></body>"
+    plain = [f"<body><div class=top>Our site</div><h1>Plain {k}</h1><p>Story {k}</p></body>" for k in range(20)]
+    framed = [f"<body><div class=top>Our site</div><article><p>Framed {k}</p></article></body>" for k in range(20)]
+    got = texts_of(spark, [("one.x", alone)] + [("copies.x", alone)] * 15 + [("mixed.x", p) for p in plain + framed])
+    assert got[:16] == ["Heading One paragraph"] * 16
+    assert got[16:] == [f"Plain {k} Story {k}" for k in range(20)] + [f"Framed {k}" for k in range(20)]
