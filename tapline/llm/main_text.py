@@ -238,7 +238,7 @@ def main_text(html: str, known: Places = Places(), own: frozenset[int] = frozens
     inside = least(found)
     out = [text or " " for place, text in found
            if not text or ((place in known.article or (place not in known.covered and region(place) >= inside))
-                           and not (own and region(place) == 0 and key(place, " ".join(text.split())) in own))]
+                           and not (own and key(place, " ".join(text.split())) in own))]
     return " ".join(unescape("".join(out)).split())
 
 

@@ -62,3 +62,10 @@ def test_only_texts_that_different_pages_share_are_the_hosts_own(spark):
     got = texts_of(spark, [("one.x", alone)] + [("copies.x", alone)] * 15 + [("mixed.x", p) for p in plain + framed])
     assert got[:16] == ["Heading One paragraph"] * 16
     assert got[16:] == [f"Plain {k} Story {k}" for k in range(20)] + [f"Framed {k}" for k in range(20)]
+
+
+def test_texts_that_all_pages_share_inside_the_article_are_left_out(spark):
+    # Made up for the test: a notice without a class between the paragraphs of every article.
+    pages = [f"<body><article><h1>Title {k}</h1><p>Story {k}</p><p>Read <b>more</b> with us</p><p>{'Yes.' if k < 3 else k}</p></article></body>"
+             for k in range(12)]
+    assert texts_of(spark, [("a.x", p) for p in pages]) == [f"Title {k} Story {k} {'Yes.' if k < 3 else k}" for k in range(12)]
