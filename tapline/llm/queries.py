@@ -78,8 +78,7 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 def domain_scores(spark: SparkSession, root: str) -> DataFrame:
     """How much more each document reads like the benchmark's texts than like the corpus."""
     documents = read_table(spark, root, "documents").select("doc_id", "text")
-    found = documents.select("doc_id", domain.scored(documents, read_table(spark, root, "benchmark")).alias("s"))
-    return found.select("doc_id", F.col("s.n_tokens").cast("long").alias("n_tokens"), "s.target_loss", "s.background_loss", "s.score")
+    return domain.scored(documents, read_table(spark, root, "benchmark"))
 
 
 def distinct_lines(spark: SparkSession, root: str) -> DataFrame:
