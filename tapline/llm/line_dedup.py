@@ -1,11 +1,12 @@
-"""Lines that nearly repeat an earlier line of the corpus, within one edit.
+"""Lines that repeat an earlier line of the corpus, or nearly so, within one edit.
 
 Two lines are one edit apart exactly if deleting a character from one or both
 leaves the same text.  So every line is entered under the hash of each such
 variant, lines that share one meet, and their edit distance is checked.  Equal
 lines are first merged into one.  A line whose halves occur in no other line of
 about its length cannot have a close relative, as one edit leaves a half intact;
-such lines, nearly all in prose, need no variants.
+such lines, nearly all in prose, need no variants.  Short lines, which one edit can
+turn into another word, only count as repeats if they are equal.
 """
 
 from __future__ import annotations
@@ -43,7 +44,7 @@ def variants(line: str) -> np.ndarray:
 
 
 def lines_of(documents: DataFrame, shortest: int) -> DataFrame:
-    """``(id, at, line)`` for the lines that take part; ``documents`` has ``id`` and ``text``."""
+    """``(id, at, line)`` for the lines of at least ``shortest`` characters; ``documents`` has ``id`` and ``text``."""
     return (documents.where(F.col("id").isNotNull()).select("id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
             .where(F.char_length("line") >= shortest))
 
@@ -90,12 +91,14 @@ def repeated_lines(documents: DataFrame, shortest: int = 20) -> DataFrame:
     number in the same document.
     """
     same = F.xxhash64("line"), F.xxhash64(F.lit(0), "line")
-    hashed = saved(lines_of(documents, shortest).select(
-        "id", "at", *(h.alias(f"h{k}") for k, h in enumerate(same)), *(h.alias(f"half{k}") for k, h in enumerate(halves(F.col("line"))))), "lines")
+    long = F.char_length("line") >= shortest
+    hashed = saved(lines_of(documents, 1).where(long | F.col("line").rlike(r"\S")).select(
+        "id", "at", *(h.alias(f"h{k}") for k, h in enumerate(same)),
+        *(F.when(long, h).alias(f"half{k}") for k, h in enumerate(halves(F.col("line"))))), "lines")
     halved = [f"half{k}" for k in range(4)]
     distinct = saved(hashed.groupBy("h0", "h1").agg(
         F.min(F.struct("id", "at")).alias("first"), F.count(F.lit(1)).alias("n"), *(F.first(h).alias(h) for h in halved)), "distinct-lines")
-    half = distinct.select("h0", "h1", "first", F.explode(F.array(*halved)).alias("half"))
+    half = distinct.where("half0 is not null").select("h0", "h1", "first", F.explode(F.array(*halved)).alias("half"))
     shared = saved(half.groupBy("half").agg(F.min("h0").alias("low"), F.max("h0").alias("high")).where("low != high").select("half"), "halves")
     near = saved(half.join(shared, "half").select("h0", "h1", "first").distinct(), "line-candidates")
     texts = may_match(lines_of(documents, shortest).withColumns({"h0": same[0], "h1": same[1]}), F.col("h0"), near.select("h0"))
@@ -110,9 +113,9 @@ def repeated_lines(documents: DataFrame, shortest: int = 20) -> DataFrame:
 def without_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", shortest: int = 20) -> DataFrame:
     """``documents`` with the text less its repeated lines, and the columns ``n_lines`` and ``n_removed``.
 
-    A line goes if an earlier line of any document equals it or is one character
-    longer, shorter or different; lines of under ``shortest`` characters stay.  The
-    rest keeps its order.  Columns called like the new ones are replaced.  A NULL
+    A line goes if an earlier line of any document equals it or, from ``shortest``
+    characters on, is one character longer, shorter or different.  Shorter blank
+    lines stay.  The rest keeps its order.  Columns called like the new ones are replaced.  A NULL
     text stays NULL and has no lines.  Rows without an id stay whole and count for
     no other; rows that repeat an id lose the same lines.
     """

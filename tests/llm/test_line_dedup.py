@@ -14,12 +14,13 @@ def close(a, b):
 
 
 def expected(rows, shortest):
-    before, out = [], {}
+    before, seen, out = [], set(), {}
     for doc, text in sorted(rows):
         kept = []
         for line in (text or "").split("\n"):
-            if len(line) < shortest or not any(close(line, b) for b in before):
+            if not (line.strip() and line in seen) and (len(line) < shortest or not any(close(line, b) for b in before)):
                 kept.append(line)
+            seen.add(line)
             if len(line) >= shortest:
                 before.append(line)
         out[doc] = None if text is None else "\n".join(kept)
@@ -66,6 +67,10 @@ def test_table_exact_repeats(spark):
             continue
         left = set(got[doc].split("\n"))
         for line in text.split("\n"):
-            assert len(line) >= 20 or line in left
+            assert line.strip() or len(line) >= 20 or line in left
             assert line not in seen or line not in left
-        seen |= {x for x in text.split("\n") if len(x) >= 20}
+        seen |= {x for x in text.split("\n") if x.strip() or len(x) >= 20}
+
+
+def test_short_lines_go_if_they_are_equal(spark):
+    check(spark, [(1, "Menu\n\nHome\nfirst"), (2, "Menu\n\nHome\nsecond\n  "), (3, "Menus\n  \nHome")], 20)
