@@ -5,11 +5,15 @@ Every one reads its whole tables and returns one row per document or page.
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapline.llm import (archives, decontaminate, domain, exact_dedup, line_dedup, main_text, mixing, quality, simhash,
-                         toxicity)
+from tapline.llm import (archives, codes, decontaminate, domain, exact_dedup, line_dedup, main_text, mixing, quality,
+                         simhash, token_files, toxicity)
+from tapline.llm.common import saved
 from tapline.llm.labelled import held_out
 from tapline.sources.tables import read_table
 
@@ -84,3 +88,26 @@ def domain_scores(spark: SparkSession, root: str) -> DataFrame:
 def distinct_lines(spark: SparkSession, root: str) -> DataFrame:
     """All documents without the lines that repeat an earlier line, but for one character at most."""
     return line_dedup.without_repeats(read_table(spark, root, "documents").select("doc_id", "text"))
+
+
+def vector_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding as a code of four bytes, with the error of its codes and of its label's."""
+    rows = read_table(spark, root, "embeddings").select(F.struct("vec_id", "label").alias("row"), "embedding")
+    found, books = codes.encoded(rows, id_col="row", parts=4, entries=256, rounds=4, scale=1024)
+    found = saved(found.select("id.*", "code", "error"), "vector-codes")
+    totals = found.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return found.join(totals, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", F.array_join(F.transform("code", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "").alias("code"), "error", "label_error",
+        F.lit(hashlib.sha256(",".join(map(str, books.ravel())).encode()).hexdigest()).alias("codebooks_sha256"))
+
+
+def token_ids(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
+    """Write all documents as token id files, and return what these hold of each.
+
+    ``tokenizer`` is a tokenizer's file; by default the byte-level one in the folder
+    that the environment variable ``TOKENIZER_DIR`` names.
+    """
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    files = token_files.write_token_files(read_table(spark, root, "documents"), tokenizer, end_id=0)
+    return token_files.read_token_files(files).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
