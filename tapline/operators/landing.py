@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapline.operators.ledger import current_runs
-from tapline.sources.landed import with_page_meta
+from tapline.sources.landed import PARSE_MODES, checked_records, with_page_meta
 
 
 def bronze_manifest(pages: DataFrame) -> DataFrame:
@@ -49,3 +49,27 @@ def stale_page_files(pages: DataFrame, runs: DataFrame) -> DataFrame:
     return joined.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(
         "path", "source_date", "page_number", "modified_at", "reason"
     )
+
+
+def parse_mode_report(pages: DataFrame) -> DataFrame:
+    """Per run date and parse mode: input that does not fit, and the records that a load would read and keep.
+
+    Records are counted per id first, so that no date is gathered in one place; all
+    NULL ids count as one.
+    """
+    rows = checked_records(pages).where(F.col("source_date").isNotNull())
+    wrong = F.col("broken") | F.col("bad")
+    per_id = rows.groupBy("source_date", "id").agg(
+        F.count_if("broken").alias("broken"), F.count_if("bad").alias("bad"),
+        F.count_if(F.col("position").isNotNull() | wrong).alias("all"),
+        F.count_if(F.col("position").isNotNull() & ~wrong).alias("good"))
+    days = per_id.groupBy("source_date").agg(
+        F.sum("broken").alias("broken_files"), F.sum("bad").alias("bad_records"),
+        *(F.struct(F.sum(c).alias("loaded"), F.count_if(F.col(c) > 0).alias("kept")).alias(c) for c in ("all", "good")))
+    some = (F.col("broken_files") + F.col("bad_records")) > 0
+    none = F.struct(F.lit(0).cast("long").alias("loaded"), F.lit(0).cast("long").alias("kept"))
+    rows_in = {"permissive": F.col("all"), "drop": F.col("good"), "fail": F.when(some, none).otherwise(F.col("good"))}
+    modes = F.explode(F.array(*(F.struct(F.lit(m).alias("mode"), rows_in[m].alias("rows")) for m in PARSE_MODES)))
+    return days.select("*", modes.alias("m")).select(
+        "source_date", "m.mode", "broken_files", "bad_records", ((F.col("m.mode") == "fail") & some).alias("failed"),
+        F.col("m.rows.loaded").alias("rows_loaded"), F.col("m.rows.kept").alias("rows_kept"))

@@ -34,6 +34,11 @@ def stale_page_files(spark: SparkSession, root: str) -> DataFrame:
     return landing.stale_page_files(tables.landed_pages(spark, root), tables.extraction_runs(spark, root))
 
 
+def page_parse_modes(spark: SparkSession, root: str) -> DataFrame:
+    """What a load of each landed day would read and keep in each parse mode."""
+    return landing.parse_mode_report(tables.landed_pages(spark, root))
+
+
 # --- SQL for checking (DuckDB) ---
 
 # Run date and page number of every landed file, and whether it is one JSON array.
@@ -109,3 +114,26 @@ WITH {FILES_SQL}
 SELECT path, source_date, page_number, length, timezone('UTC', modified_at) AS modified_at
 FROM files WHERE NOT valid
 """
+
+_MISFIT = " OR ".join(
+    f"NOT coalesce(json_type(e, '$.{f}') IN ('NULL', 'BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') OR (json_type(e, '$.{f}') = 'VARCHAR'"
+    f" AND regexp_full_match(e->>'{f}', '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?')), true)"
+    for f in schemas.COORDINATE_FIELDS)
+
+# Per run date and parse mode: broken files, bad records, and the records a load reads and keeps.
+PAGE_PARSE_MODES_SQL = f"""
+WITH {FILES_SQL},
+recs AS (SELECT source_date, coalesce(e->>'id', '') || CASE WHEN e->>'id' IS NULL THEN 'none' ELSE '=' END AS id, false AS broken,
+    json_type(e) <> 'OBJECT' OR {_MISFIT} AS bad FROM elems
+  UNION ALL SELECT source_date, 'none', true, false FROM files WHERE NOT valid),
+days AS (SELECT f.source_date, count(*) FILTER (WHERE broken) AS broken_files, count(*) FILTER (WHERE bad) AS bad_records,
+    count(id) AS n_all, count(DISTINCT id) AS kept_all, count(*) FILTER (WHERE NOT broken AND NOT bad) AS n_good,
+    count(DISTINCT id) FILTER (WHERE NOT broken AND NOT bad) AS kept_good
+  FROM (SELECT DISTINCT source_date FROM files WHERE source_date IS NOT NULL) f LEFT JOIN recs USING (source_date) GROUP BY 1),
+marked AS (SELECT *, mode = 'fail' AND broken_files + bad_records > 0 AS failed
+  FROM days, (VALUES ('permissive'), ('drop'), ('fail')) m(mode))
+SELECT source_date, mode, broken_files, bad_records, failed,
+  CASE WHEN failed THEN 0 WHEN mode = 'permissive' THEN n_all ELSE n_good END AS rows_loaded,
+  CASE WHEN failed THEN 0 WHEN mode = 'permissive' THEN kept_all ELSE kept_good END AS rows_kept
+FROM marked
+"""

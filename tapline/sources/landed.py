@@ -44,15 +44,17 @@ def with_page_meta(pages: DataFrame) -> DataFrame:
 def _elements(content: Column) -> Column:
     """The JSON text of each element if the content is exactly one array, else NULL.
 
-    Inside brackets of its own, a complete array is the only element of the whole;
-    a second array, or text around the first, shows as more elements or none.
+    The content is parsed as the first of two elements.  The parser stops where the
+    outer array ends, so what stands between must be one value, or the second
+    element, an array with the content's hash, would not be found after it.
     """
-    whole = F.from_json(
-        F.concat(F.lit("["), content, F.lit("]")),
+    mark = F.sha1(content)
+    both = F.from_json(
+        F.concat(F.lit("["), content, F.lit(',["'), mark, F.lit('"]]')),
         T.ArrayType(T.ArrayType(T.StringType())),
-        {"allowSingleQuotes": "false"},
+        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
     )
-    return F.when(F.size(whole) == 1, F.get(whole, F.lit(0)))
+    return F.when((F.size(both) == 2) & (F.get(both, F.lit(1)) == F.array(mark)), F.get(both, F.lit(0)))
 
 
 def is_complete_array(content: Column) -> Column:
@@ -105,6 +107,49 @@ def page_records(pages: DataFrame) -> DataFrame:
     )
 
 
+PARSE_MODES = ("permissive", "drop", "fail")
+_NUMBER = r"[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?"
+
+
+def checked_records(pages: DataFrame) -> DataFrame:
+    """Every record of all pages with two marks, for use with :func:`in_mode`.
+
+    ``broken`` marks the one row of a page that is not one complete JSON array;
+    ``bad`` an element that is not an object, or whose coordinates are neither NULL,
+    numbers nor quoted numbers.  What does not fit is NULL.  An empty page has one row
+    without a position.  Of a repeated field the last counts, a setting of the session.
+    """
+    pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    whole = is_complete_array(F.col("content"))
+    elements = F.when(whole, F.from_json("content", T.ArrayType(T.VariantType())))
+    rows = with_page_meta(pages).select(
+        "path", "source_date", "page_number", (~whole).alias("broken"), F.posexplode_outer(elements).alias("position", "rec"))
+    kind = {f: F.schema_of_variant(F.try_variant_get("rec", f"$.{f}", "variant")) for f in schemas.COORDINATE_FIELDS}
+    text = {f: F.try_variant_get("rec", f"$.{f}", "string") for f in schemas.RECORD_FIELDS}
+    fits = {f: F.coalesce(kind[f].rlike("^(VOID|BIGINT|DOUBLE|DECIMAL.*)$") | ((kind[f] == "STRING") & text[f].rlike(f"^{_NUMBER}$")),
+                          kind[f].isNull()) for f in kind}
+    is_record = F.schema_of_variant("rec").startswith("OBJECT")
+    fields = [F.when(fits[f], text[f].try_cast("double")).alias(f) if f in fits else text[f].alias(f) for f in schemas.RECORD_FIELDS]
+    bad = F.col("position").isNotNull() & ~F.coalesce(is_record & fits["longitude"] & fits["latitude"], F.lit(False))
+    return rows.select("path", "source_date", "page_number", "position", "broken", bad.alias("bad"), *fields)
+
+
+def in_mode(checked: DataFrame, mode: str) -> DataFrame:
+    """The records to load of ``checked_records`` in a parse mode.
+
+    ``permissive`` keeps a record of NULLs for a broken page and whatever fits of a bad
+    element, ``drop`` leaves both out, and ``fail`` raises an error if there are any.
+    """
+    if mode not in PARSE_MODES:
+        raise ValueError(f"parse mode {mode!r} is none of {', '.join(PARSE_MODES)}")
+    wrong = F.col("broken") | F.col("bad")
+    if mode == "permissive":
+        return checked.where(F.col("position").isNotNull() | wrong).drop("broken", "bad")
+    if mode == "fail" and (found := checked.where(wrong).select("path").first()):
+        raise ValueError(f"{found.path} holds input that does not fit")
+    return checked.where(F.col("position").isNotNull() & ~wrong).drop("broken", "bad")
+
+
 def schema_drift(pages: DataFrame) -> DataFrame:
     """Per valid file: records, and records with unknown fields, missing fields or quoted coordinates."""
     valid = valid_pages(pages)

@@ -43,6 +43,7 @@ CASES = {
     "bronze_schema_drift": (landing.bronze_schema_drift, landing.BRONZE_SCHEMA_DRIFT_SQL),
     "duplicate_page_files": (landing.duplicate_page_files, landing.DUPLICATE_PAGE_FILES_SQL),
     "stale_page_files": (landing.stale_page_files, landing.STALE_PAGE_FILES_SQL),
+    "page_parse_modes": (landing.page_parse_modes, landing.PAGE_PARSE_MODES_SQL),
     "new_breweries_by_day": (changes.new_breweries_by_day, changes.NEW_BREWERIES_BY_DAY_SQL),
     "dropped_breweries_by_day": (changes.dropped_breweries_by_day, changes.DROPPED_BREWERIES_BY_DAY_SQL),
     "type_changes": (changes.type_changes, changes.TYPE_CHANGES_SQL),
