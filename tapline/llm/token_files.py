@@ -9,9 +9,11 @@ among all tokens, so that a reader finds any document without the others.
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -30,14 +32,18 @@ BATCH_TOKENS = 2**20  # about what one batch of documents read back holds
 DOCUMENTS = "doc_id long, start long, ids binary"
 FILES = "part int, file int, path string, documents long, tokens long"
 SPACE = r"[\pZ\s\v\x{85}]"
+PLAIN = re.compile(rb" .*(?:[!-~]|[\xc3-\xdf][\x80-\xbf])", re.S).fullmatch  # words that no white space ends
+JOINED = 1000  # words encoded as one text
+MOST_WORDS = 2**20  # remembered before starting over
 
 
 class Words:
-    """A tokenizer that takes each word of a batch once.
+    """A tokenizer that takes each word once.
 
     Byte-level tokenizers start a new word at any space that does not stand between
-    other white space, so texts are cut there.  Texts with such a space, and those
-    of other tokenizers, are encoded whole.
+    other white space, so texts are cut there, and the words not met before are
+    encoded as one text.  Texts with such a space, and those of other tokenizers,
+    are encoded whole.
     """
 
     def __init__(self, path: str):
@@ -46,11 +52,29 @@ class Words:
         before = kind["pre_tokenizer"] or {}
         self.cuts = (before.get("type") == "ByteLevel" and before["use_regex"] and not before["add_prefix_space"]
                      and not kind["normalizer"] and not any(" " in t["content"] or t["lstrip"] or t["rstrip"] for t in kind["added_tokens"]))
+        # Byte-level tokens are written with a character for each byte, added ones as they are.
+        lengths = {i: len(t) for t, i in self.tokenizer.get_vocab().items()}
+        lengths |= {t["id"]: len(t["content"].encode()) for t in kind["added_tokens"]}
+        self.lengths = np.zeros(max(lengths) + 1, np.int64)
+        self.lengths[list(lengths)] = list(lengths.values())
+        self.forget()
+
+    def forget(self) -> None:
+        self.known: dict[bytes, int] = {}
+        self.words = pa.array([], pa.list_(pa.uint32()))
 
     def encoded(self, texts: list[str]) -> pa.ListArray:
         found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         ends = np.cumsum([0, *map(len, found)])
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array([i for ids in found for i in ids], pa.uint32()))
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(chain.from_iterable(found), pa.uint32()))
+
+    def learn(self, words: list[bytes]) -> None:
+        """Encode words that all begin with a space, and remember them."""
+        ids = self.encoded([b"".join(words[k : k + JOINED]).decode() for k in range(0, len(words), JOINED)]).flatten()
+        ends = np.cumsum(self.lengths[ids.to_numpy()])
+        starts = np.searchsorted(ends, np.cumsum([0, *map(len, words)]), "right")
+        self.words = pa.concat_arrays([self.words, pa.ListArray.from_arrays(pa.array(starts, pa.int32()), ids)])
+        self.known |= zip(words, range(len(self.known), len(self.known) + len(words)))
 
     def ids(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text; NULL counts as empty."""
@@ -61,8 +85,16 @@ class Words:
         whole = pc.match_substring_regex(texts, f"{SPACE} {SPACE}")
         # No UTF-8 text holds the byte FF.
         cut = pc.split_pattern(pc.if_else(whole, raw, pc.replace_substring(raw, b" ", b"\xff ")), b"\xff")
-        words = cut.flatten().dictionary_encode()
-        found = self.encoded(words.dictionary.cast(pa.string()).to_pylist()).take(words.indices)
+        met = cut.flatten().dictionary_encode()
+        words = met.dictionary.to_pylist()
+        if len(self.known) > MOST_WORDS:
+            self.forget()
+        self.learn([w for w in words if w not in self.known and PLAIN(w)])
+        # What a text begins with, and white space, is encoded by itself.
+        other = [w.decode() for w in words if w not in self.known]
+        table = pa.concat_arrays([self.words, self.encoded(other)])
+        own = count(len(self.known))
+        found = table.take(pa.array([self.known[w] if w in self.known else next(own) for w in words], pa.int64()).take(met.indices))
         return pa.ListArray.from_arrays(found.offsets.take(cut.offsets), found.flatten())
 
 
