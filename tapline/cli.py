@@ -77,7 +77,9 @@ def _parser() -> argparse.ArgumentParser:
     e.add_argument("--retries", type=int, default=1, help="how often failed pages are fetched again")
     d = sub.add_parser("daily", help="landed pages of one date -> silver day -> gold partition")
     d.add_argument("--date", required=True)
-    d.add_argument("--pages", required=True, help="folder of DATE/page_N.json files")
+    source = d.add_mutually_exclusive_group(required=True)
+    source.add_argument("--pages", help="folder of DATE/page_N.json files")
+    source.add_argument("--extraction", help="the extract command's folder; reads the day's last complete run")
     d.add_argument("--silver", required=True)
     d.add_argument("--gold-table", required=True)
     d.add_argument("--gold-location", required=True)
@@ -146,8 +148,8 @@ def main(argv: list[str] | None = None) -> int:
         day = parse_strict_date(args.date)
         catalog.declare_gold(spark, args.gold_table, args.gold_location)
         silver, gold = loads.daily_snapshot(
-            spark, landed.read_day_files(spark, args.pages, day), args.silver, args.gold_table, day,
-            quarantine_root=args.quarantine,
+            spark, extract.current_pages(spark, args.extraction, [day]) if args.extraction else landed.read_day_files(spark, args.pages, day),
+            args.silver, args.gold_table, day, quarantine_root=args.quarantine,
         )
         print(json.dumps({"date": args.date, "rows_loaded": silver.rows_loaded, "rows_kept": silver.rows_kept,
                           "duplicates_removed": silver.duplicates_removed, "invalid_files": silver.invalid_files,

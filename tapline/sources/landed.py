@@ -190,16 +190,18 @@ def schema_drift(pages: DataFrame) -> DataFrame:
     )
 
 
-def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Page rows ``(path, modified_at, length, content)`` from a folder of page files.
+def read_page_files(spark: SparkSession, folder: str | list[str]) -> DataFrame:
+    """Page rows ``(path, modified_at, length, content)`` from a folder of page files, or from several.
 
-    Paths are given relative to ``folder`` (``DATE/page_N.json``).  Each file is
+    Paths are given from their date's folder on (``DATE/page_N.json``).  Each file is
     one row, read whole, because a multi-line JSON array cannot be split.  A folder
     that does not exist holds no pages.
     """
+    if not folder:
+        return spark.createDataFrame([], schemas.LANDED_PAGE_SCHEMA)
     reader = spark.read.format("binaryFile").option("pathGlobFilter", "*page_*.json").option("recursiveFileLookup", "true")
     try:
-        files = reader.load(folder.rstrip("/"))
+        files = reader.load(folder.rstrip("/") if isinstance(folder, str) else folder)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
