@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tapline.operators import ledger
 from tapline.sources import stores, tables
 from tapline.sources.storage import fresh_folder
-from tapline.streaming import landing, triggers
+from tapline.streaming import decisions, landing, triggers
 from tapline.streaming import ledger as stream
 
 
@@ -70,3 +70,34 @@ def completed_runs_to_gold(spark: SparkSession, root: str) -> DataFrame:
     )
     spark.catalog.refreshTable(table)
     return stores.read_gold_path(spark, f"{base}/gold")
+
+
+def completion_decisions_stream(spark: SparkSession, root: str) -> DataFrame:
+    """What every page report changes in its run's ledger, and whether it starts the day load.
+
+    The input has an end, so a tick far ahead of it makes the last reports final.
+    """
+    base = fresh_folder(spark, "completion_decisions")
+    decisions.tick(spark, f"{base}/ticks", "2200-01-01 00:00:00")
+    events = stream.event_stream(spark, root, file_glob="page_events.parquet").union(stream.event_stream(spark, f"{base}/ticks"))
+    decisions.start(events, tables.extraction_runs(spark, root), f"{base}/decisions", f"{base}/checkpoint").awaitTermination()
+    return decisions.decisions(spark, f"{base}/decisions")
+
+
+# Each report once, with what it changes in the pages of its initialisation.
+COMPLETION_DECISIONS_SQL = """
+WITH ev AS (SELECT DISTINCT e.seq, e.run_date, e.page_number, e.status, e.event_time,
+    (SELECT max(created_at) FROM extraction_runs r WHERE r.run_date = e.run_date AND r.created_at <= e.event_time) AS created
+  FROM page_events e),
+marked AS (SELECT *, lag(status) OVER (PARTITION BY run_date, created, page_number ORDER BY event_time, seq) AS before FROM ev),
+counted AS (SELECT *, sum(CAST(status = 'completed' AS INT) - CAST(coalesce(before = 'completed', false) AS INT))
+    OVER (PARTITION BY run_date, created ORDER BY event_time, seq) AS completed FROM marked),
+full_at AS (SELECT c.*, r.total_pages > 0 AND completed = r.total_pages AS is_full
+  FROM counted c LEFT JOIN (SELECT DISTINCT run_date, created_at, total_pages FROM extraction_runs) r
+    ON r.run_date = c.run_date AND r.created_at = c.created)
+SELECT seq, run_date, timezone('UTC', created) AS run_created_at,
+  CASE WHEN created IS NULL THEN 'ignored' WHEN before IS NULL THEN 'new' WHEN before <> status THEN 'changed' ELSE 'repeated' END AS effect,
+  CASE WHEN created IS NOT NULL THEN CAST(completed AS BIGINT) END AS pages_completed,
+  coalesce(is_full AND row_number() OVER (PARTITION BY run_date, created, is_full ORDER BY event_time, seq) = 1, false) AS starts_load
+FROM full_at
+"""
