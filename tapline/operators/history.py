@@ -120,62 +120,57 @@ def history_from(ann: DataFrame, latest: Column) -> DataFrame:
 
 
 def merge_history(
-    history: DataFrame, day_rows: DataFrame, date: _dt.date, previous: _dt.date | None
+    history: DataFrame,
+    day_rows: DataFrame,
+    date: _dt.date,
+    previous: _dt.date | None,
+    following: _dt.date | None = None,
 ) -> DataFrame:
     """Merge snapshot date ``date`` into a type-2 history table.
 
-    ``previous`` is the snapshot date before ``date`` (None for the first).  An
-    id whose open version ended on ``previous`` with equal values has that
-    version extended to ``date``; any other id listed on ``date`` starts a new
-    version.  A re-merge of the latest merged date first takes that date back
-    out, so it changes nothing.  Dates before it are settled: merging one again
-    returns the history as it is, and correcting one takes a rebuild with
-    :func:`history_from`.
+    ``previous`` and ``following`` are the merged snapshot dates just before and after
+    it, None where there is none.  Dates may come in any order, and again: what the
+    table says of ``date`` is taken out, versions that ran through it end before it and
+    start anew after it, and a version of the day's values joins them where these are
+    equal.  So the table is always what :func:`history_from` gives for the dates merged.
 
-    Every grouping and join is on ``id`` alone, so with the table bucketed by
-    id only the day's rows are shuffled.
+    The only join and grouping are on ``id``: with the table bucketed by id, only the
+    day's rows are shuffled.
     """
     merged_to = history.agg(F.max("valid_to")).first()[0]
-    if merged_to is not None and date < merged_to:
-        return history
-    # Take ``date`` back out if it was merged before: drop versions that start
-    # on it and end versions that run through it on the previous date.
-    kept = history.where(F.col("valid_from") != F.lit(date)).withColumn(
-        "valid_to",
-        F.when(F.col("valid_to") >= F.lit(date), F.lit(previous)).otherwise(F.col("valid_to")),
-    )
-    kept = kept.where(F.col("valid_to").isNotNull())
-    is_open = F.col("valid_to") == F.lit(previous) if previous else F.lit(False)
-    per_id = kept.groupBy("id").agg(
-        F.max("version").alias("last_version"),
-        F.max(F.when(is_open, F.struct(F.col("version").alias("v"), values_struct()))).alias("open"),
-    )
-    day = _known_ids(day_rows).where(F.col("source_date") == F.lit(date)).select("id", values_struct())
-    matched = day.join(per_id, "id", "left").withColumn("open_values", F.col("open.values"))
-    extends = F.col("open").isNotNull() & ~values_differ("values", "open_values")
-    extended = matched.where(extends).select("id", F.col("open.v").alias("extend_version"))
-    started = matched.where(~extends).select(
-        "id",
-        (F.coalesce(F.col("last_version"), F.lit(0)) + 1).cast("int").alias("version"),
-        F.lit(date).alias("valid_from"),
-        F.lit(date).alias("valid_to"),
-        *[F.col(f"values.{f}").alias(f) for f in schemas.VALUE_FIELDS],
-    )
-    updated = (
-        kept.join(extended, "id", "left")
-        .withColumn(
-            "valid_to",
-            F.when(F.col("version") == F.col("extend_version"), F.lit(date)).otherwise(F.col("valid_to")),
-        )
-        .select("id", "version", "valid_from", "valid_to", *schemas.VALUE_FIELDS)
-    )
-    merged = updated.unionByName(started)
-    newest = F.greatest(F.lit(date), kept.agg(F.max("valid_to")).scalar())
-    return merged.select(
+    if following is None and merged_to is not None and merged_to > date:
+        raise ValueError(f"{date} lies before {merged_to}; name the merged date that follows it")
+    day = _known_ids(day_rows).where(F.col("source_date") == F.lit(date)).select("id", values_struct().alias("now"))
+    kept = history.groupBy("id").agg(F.collect_list(F.struct("valid_from", "valid_to", values_struct())).alias("versions"))
+
+    def around(v: Column) -> Column:
+        """The parts of a version before and after the date."""
+        parts = []
+        if previous:
+            parts.append(F.when(v["valid_from"] <= F.lit(previous), F.struct(
+                v["valid_from"], F.least(v["valid_to"], F.lit(previous)).alias("valid_to"), v["values"])))
+        if following:
+            parts.append(F.when(v["valid_to"] >= F.lit(following), F.struct(
+                F.greatest(v["valid_from"], F.lit(following)).alias("valid_from"), v["valid_to"], v["values"])))
+        return F.array_compact(F.array(*parts)) if parts else F.filter(F.array(v), lambda _: F.lit(False))
+
+    split = kept.join(day, "id", "full_outer").select(
+        "id", "now", F.coalesce(F.flatten(F.transform("versions", around)), F.array()).alias("parts"))
+    listed, same = F.col("now").isNotNull(), lambda v: v["values"].eqNullSafe(F.col("now"))
+    ends = lambda v: same(v) & (v["valid_to"] == F.lit(previous))
+    begins = lambda v: same(v) & (v["valid_from"] == F.lit(following))
+    joined = F.struct(
+        F.coalesce(F.get(F.filter("parts", ends), F.lit(0))["valid_from"], F.lit(date)).alias("valid_from"),
+        F.coalesce(F.get(F.filter("parts", begins), F.lit(0))["valid_to"], F.lit(date)).alias("valid_to"),
+        F.col("now").alias("values"))
+    others = F.filter("parts", lambda v: ~F.coalesce(ends(v) | begins(v), F.lit(False)))
+    versions = F.when(listed, F.array_append(others, joined)).otherwise(F.col("parts"))
+    newest = F.greatest(F.lit(date), F.lit(merged_to))
+    return split.select("id", F.posexplode(F.array_sort(versions)).alias("place", "v")).select(
         "id",
-        "version",
-        "valid_from",
-        "valid_to",
-        *schemas.VALUE_FIELDS,
-        (F.col("valid_to") == newest).alias("is_current"),
+        (F.col("place") + 1).alias("version"),
+        "v.valid_from",
+        "v.valid_to",
+        *[F.col(f"v.values.{f}").alias(f) for f in schemas.VALUE_FIELDS],
+        (F.col("v.valid_to") == newest).alias("is_current"),
     )

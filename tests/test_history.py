@@ -1,5 +1,6 @@
 """History tables: day-by-day merges equal the one-pass build; re-merges change nothing."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from tapline.operators import changes, history
@@ -44,4 +45,23 @@ def test_history_merges_equal_bulk_and_remerge_is_noop(spark):
     again = history.merge_history(hist, gold, days[5], days[4])
     assert _rows(again) == _rows(hist)
     for k in range(1, 6):
-        assert _rows(history.merge_history(hist, gold, days[k], days[k - 1])) == _rows(hist)
+        after = days[k + 1] if k < 5 else None
+        assert _rows(history.merge_history(hist, gold, days[k], days[k - 1], after)) == _rows(hist)
+    with pytest.raises(ValueError, match="follows"):
+        history.merge_history(hist, gold, days[2], days[1])
+
+
+@pytest.mark.parametrize("order", [(4, 0, 2, 1, 3), (1, 2, 4, 3, 0)])
+def test_history_does_not_depend_on_the_order_of_dates(spark, order):
+    gold, dates, days = _inputs(spark)
+    hist, merged = None, []
+    for k in order:
+        if hist is None:
+            hist = history.history_from(changes.annotated(gold.where(F.col("source_date") == days[k]), dates), F.lit(days[k]))
+        else:
+            before, after = max((d for d in merged if d < days[k]), default=None), min((d for d in merged if d > days[k]), default=None)
+            hist = history.merge_history(hist, gold, days[k], before, after)
+        merged.append(days[k])
+        hist = hist.checkpoint(eager=True)
+        some = gold.where(F.col("source_date").isin(merged))
+        assert _rows(hist) == _rows(history.history_from(changes.annotated(some, changes.snapshot_dates(some)), F.lit(max(merged))))
