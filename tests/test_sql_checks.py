@@ -2,7 +2,7 @@
 
 import pytest
 
-from tapline.plans import changes, landing, ledger, quality, streams, views
+from tapline.plans import changes, landing, ledger, quality, repairs, streams, turnover, views
 from tests.compare import assert_same, data_dir
 
 CASES = {
@@ -56,6 +56,10 @@ CASES = {
     "page_status_stream": (streams.page_status_stream, ledger.PAGE_STATUS_SQL),
     "run_progress_stream": (streams.run_progress_stream, ledger.RUN_PROGRESS_SQL),
     "snapshot_completion_stream": (streams.snapshot_completion_stream, ledger.FIRST_COMPLETION_SQL),
+    "completion_decisions_stream": (streams.completion_decisions_stream, streams.COMPLETION_DECISIONS_SQL),
+    "clean_directory_history": (repairs.clean_directory_history, repairs.CLEAN_DIRECTORY_HISTORY_SQL),
+    "missed_listings_repair": (repairs.missed_listings_repair, repairs.MISSED_LISTINGS_REPAIR_SQL),
+    "approx_turnover_between_weeks": (turnover.approx_turnover_between_weeks, turnover.TURNOVER_BETWEEN_WEEKS_SQL),
     "state_mismatch_report": (quality.state_mismatch_report, quality.STATE_MISMATCH_REPORT_SQL),
     "coordinate_anomalies": (quality.coordinate_anomalies, quality.COORDINATE_ANOMALIES_SQL),
     "type_variants": (quality.type_variants, quality.TYPE_VARIANTS_SQL),
