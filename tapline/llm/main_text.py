@@ -32,11 +32,12 @@ from tapline.llm.common import saved, small_batches
 
 SEVERAL = 3  # different pages that have to share a text before it can be their host's own
 LONGEST_GROUP = 12  # tokens of a group that repeats
+DEEPEST = 256  # open blocks; those inside count as part of the last
 
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<svg\b[^>]*/>"
+    r"<!--.*?(?:-->|\Z)|<svg\b[^<>]*+(?<=/)>"
     r"|<(script|style|noscript|template|textarea|title|svg|iframe|select)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
-    r"|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|([^<]+|<)", re.S | re.I)
+    r"|<[!?][^>]{0,2000}+>|<(/?)([a-zA-Z][^\s/><]*+)((?:[^>\"']++|\"[^\"]*\"|'[^']*'){0,200}+)>|([^<]+|<)", re.S | re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 # Tags inside a line of text, which do not part it.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby s samp small "
@@ -46,10 +47,13 @@ NESTING = frozenset("ul ol dl table".split())
 ALONE = frozenset("li dt dd tr td th option".split())  # closed by the next of its kind
 MAIN = frozenset(("article", "main", "role:main", "articlebody", "post-content", "entry-content", "article-body"))
 ASIDE_TAGS = frozenset("nav footer aside form button dialog menu".split())
-# Words in the class, id or role of what stands around an article.
+# Words in the class, id or role of what stands around an article, and others that may stand beside them there.
 ASIDE_WORDS = frozenset("ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments consent "
                         "cookie cookies disqus footer menu modal nav navbar navigation newsletter notice notices popup promo "
                         "related share sharing sidebar social sponsor sponsored subscribe".split())
+BESIDE_WORDS = frozenset("area articles bar block body bottom box buttons container content form group header icons inline inner left "
+                         "links list main more notice overlay page panel post posts primary right secondary section signup site slot "
+                         "sticky stories thread top unit widget wrap wrapper".split())
 
 
 class Node(NamedTuple):
@@ -86,7 +90,7 @@ def pieces(html: str) -> Iterator[tuple[str, str, str]]:
             continue
         if closing:
             del path[opened : opened + 1 if name in INLINE else None]
-        elif name not in VOID:
+        elif name not in VOID and len(path) < DEEPEST:
             if name not in INLINE:  # a new block ends an open paragraph
                 block = next((k for k in range(len(path) - 1, -1, -1) if path[k][0] not in INLINE), None)
                 if block is not None and path[block][0] == "p":
@@ -101,20 +105,64 @@ def pieces(html: str) -> Iterator[tuple[str, str, str]]:
             yield place, ("/" if closing else "") + name, ""
 
 
+def is_main(label: str) -> bool:
+    """The block with this label is an article, or holds one and nothing else."""
+    tag, *words = label.split(".")
+    return tag in MAIN or "role:main" in words or not MAIN.isdisjoint(words)
+
+
+def is_aside(label: str) -> bool:
+    """The block with this label stands around articles: by its tag, or by a name such as ``sidebar`` or ``post-comments``.
+
+    A name that says more, such as ``has-sidebar`` or ``related-work``, does not count.
+    """
+    tag, *words = label.split(".")
+    names = ({p for p in re.split(r"[-_:]+", w) if len(p) > 1 and not p.isdigit()} for w in words)
+    return tag in ASIDE_TAGS or any(not n.isdisjoint(ASIDE_WORDS) and n <= ASIDE_WORDS | BESIDE_WORDS for n in names)
+
+
 @lru_cache(100_000)
-def region(place: str) -> int:
-    """1 in an article, -1 in what stands around one, else 0."""
-    found = 0
-    for label in place.split(">"):
+def region(place: str, holder: str = "") -> int:
+    """1 in an article, -1 in what stands around one, else 0.
+
+    Blocks on the path ``holder`` hold the page's article and are not judged, nor is the whole page.
+    """
+    found, held = 0, holder.split(">")
+    for k, label in enumerate(place.split(">")):
+        held = held if k < len(held) and held[k] == label else held[:k]
         tag, *words = label.split(".")
-        parts = {p for w in words for p in re.split(r"[-_:]", w)}
-        if tag in ASIDE_TAGS or parts & ASIDE_WORDS or (not found and (tag == "header" or "header" in parts)):
-            return -1
-        if tag in MAIN or "role:main" in words or MAIN & set(words):
-            found = 1
+        if k >= len(held) and tag not in ("html", "body"):
+            if is_aside(label) or (not found and (tag == "header" or "header" in {p for w in words for p in re.split(r"[-_:]", w)})):
+                return -1
+        found = found or int(is_main(label))
     return found
 
 
+@lru_cache(100_000)
+def up_to(place: str, form: bool) -> str:
+    """The path to the first article, or form, that ``place`` is in; empty if there is none."""
+    labels = place.split(">")
+    at = next((k for k, label in enumerate(labels, 1) if (label.split(".")[0] == "form" if form else is_main(label))), 0)
+    return ">".join(labels[:at])
+
+
+def holder(found: list[tuple[str, str]]) -> str:
+    """The path of a page's article: of several, the one with the most text that does not stand aside.
+
+    Without an article it is that of a form with most of the page's text.
+    """
+    for form in False, True:
+        sizes: dict[str, int] = {}
+        for place, text in found:
+            path = up_to(place, form)
+            sizes[path] = sizes.get(path, 0) + len(text)
+        other = sizes.pop("", 0)
+        best = max(sizes, key=lambda p: (region(p) > 0, sizes[p]), default="")
+        if best and (not form or sizes[best] > other):
+            return best
+    return ""
+
+
 def folded(nodes: list[Node]) -> list[Node]:
     """``nodes`` with each run of equal groups as one group that repeats."""
     shapes, out, at = [n.shape() for n in nodes], [], 0
@@ -223,9 +271,12 @@ def texts(html: str) -> Iterator[tuple[str, str]]:
         yield place, "" if tag else "".join(text for _, _, text in run)
 
 
-def least(found: list[tuple[str, str]]) -> int:
-    """The region that a page's main text is in: 1 if it has an article, else 0."""
-    return int(any(region(place) > 0 for place, text in found if text))
+def read_places(found: list[tuple[str, str]]) -> set[str]:
+    """The places of a page's main text: those in articles, or without any those that do not stand aside."""
+    path = holder(found)
+    regions = {place: region(place, path) for place, text in found if text}
+    inside = int(1 in regions.values())
+    return {place for place in regions if regions[place] >= inside}
 
 
 def main_text(html: str, known: Places = Places(), own: frozenset[int] = frozenset()) -> str:
@@ -235,9 +286,9 @@ def main_text(html: str, known: Places = Places(), own: frozenset[int] = frozens
     ``own`` has the keys of the host's own texts, which are left out.
     """
     found = list(texts(html))
-    inside = least(found)
+    inside = read_places(found)
     out = [text or " " for place, text in found
-           if not text or ((place in known.article or (place not in known.covered and region(place) >= inside))
+           if not text or ((place in known.article or (place not in known.covered and place in inside))
                            and not (own and key(place, " ".join(text.split())) in own))]
     return " ".join(unescape("".join(out)).split())
 
@@ -262,8 +313,8 @@ def own_texts(pages: DataFrame) -> DataFrame:
             rows = []
             for name, html in zip(*(c.to_pylist() for c in batch.columns)):
                 found = [(place, " ".join(text.split())) for place, text in texts(html or "") if text.strip()]
-                inside = least(found)
-                read = [(place, text) for place, text in found if region(place) >= inside]
+                inside = read_places(found)
+                read = [(place, text) for place, text in found if place in inside]
                 page = key(*(text for _, text in read))
                 # A place's own key, as a text, counts the pages that have the place.
                 rows += [(name, page, key(place), key(*spot)) for place, spot in {(p, s) for p, t in read for s in ((p,), (p, t))}]

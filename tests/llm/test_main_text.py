@@ -1,3 +1,7 @@
+import time
+
+import pytest
+
 from tapline.llm import main_text as m
 
 # Made up for the test: pages with everything that can stand around an article.
@@ -38,6 +42,30 @@ def test_broken_pages():
     assert m.main_text("<article>" + "<p>word</p>" * 30_000) == " ".join(["word"] * 30_000)
 
 
+@pytest.mark.parametrize("html, text", [
+    ('<body class="page has-sidebar"><article><h1>T</h1><p>Real text.</p></article></body>', "T Real text."),
+    ('<body class="sidebar"><div class="content-with-sidebar"><article class="post no-comments"><p>A</p></article></div></body>', "A"),
+    ('<body><form id="aspnet"><nav>Menu</nav><article>A</article><footer>F</footer></form></body>', "A"),
+    ('<body><form id="aspnet"><nav>Menu</nav><p>Plain text</p></form></body>', "Plain text"),
+    ('<body><form>Search</form><p>Plain text</p></body>', "Plain text"),
+    ('<article>A<section class="related-work"><h2>Related work</h2>B</section><div class="related-posts">C</div></article>', "A Related work B"),
+    ('<article>A<div id="comments"><article class="comment">First!</article></div></article>', "A"),
+    ('<article>Short</article><aside><article>A long teaser of another page</article></aside>', "Short"),
+    ('<article>A</article><div class="sidebar"><article>Teaser</article></div>', "A"),
+    ('<div class="menu"><article>Only article</article><ul class="nav-links"><li>L</ul></div>', "Only article"),
+    ('<main><div class="ad-slot-7">Buy</div><p>A</p><div class="site-footer">F</div></main>', "A"),
+])
+def test_names_count_for_the_block_itself_only(html, text):
+    assert m.main_text(html) == text  # pages made up for the test
+
+
+@pytest.mark.parametrize("part", ['<a "', "<div>", "<svg ", "<!", "<p class='x", "<b><i>", "</div>x", "<!-", "<div class=menu>"])
+def test_long_broken_pages_take_seconds(part):
+    began = time.process_time()
+    m.main_text(part * (2**20 // len(part)))
+    assert time.process_time() - began < 40
+
+
 def test_rows(spark):
     rows = [(1, "http://A.x/1", FULL, 0), (2, "https://u@a.x:80/2", FULL, 0), (2, None, FULL, 0), (3, "http://a.x", None, 0), (None, "no", "<p>x", 0)]
     df = spark.createDataFrame(rows, "page_id long, url string, html string, host int")
