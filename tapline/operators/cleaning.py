@@ -31,16 +31,17 @@ def cleaned(rows: DataFrame) -> DataFrame:
     Swapped coordinates change places, and a pair that is no place becomes NULL.
     Cleaning clean rows changes nothing.
     """
-    text = {f: trimmed(F.col(f)) for f in TEXT_FIELDS}
-    text["brewery_type"] = F.lower(text["brewery_type"])
-    state, province = text["state"], text["state_province"]
-    text["state"] = F.when(state.isNull() | (F.lower(state) == F.lower(province)), province).otherwise(state)
-    lat, lon = F.col("latitude"), F.col("longitude")
-    place = {"latitude": F.when(usable(lat, lon), lat).when(usable(lon, lat), lon),
-             "longitude": F.when(usable(lat, lon), lon).when(usable(lon, lat), lat)}
-    clean = rows.select("source_date", "id", values_struct("old_"), F.struct(*((text | place)[f].alias(f) for f in schemas.VALUE_FIELDS)).alias("new"))
-    changed = [F.when(~F.col(f"old_values.{f}").eqNullSafe(F.col(f"new.{f}")), F.lit(f)) for f in schemas.VALUE_FIELDS]
-    return clean.select("source_date", "id", "new.*", F.array_compact(F.array(*changed)).alias("corrected_fields"))
+    # One step after the other, so that no text is trimmed twice.
+    trim = rows.select("source_date", "id", values_struct("old_"), *(
+        trimmed(F.col(f)).alias(f) if f in TEXT_FIELDS else F.col(f) for f in schemas.VALUE_FIELDS))
+    state, province, lat, lon = (F.col(f) for f in ("state", "state_province", "latitude", "longitude"))
+    clean = trim.withColumns({
+        "brewery_type": F.lower("brewery_type"),
+        "state": F.when(state.isNull() | (F.lower(state) == F.lower(province)), province).otherwise(state),
+        "latitude": F.when(usable(lat, lon), lat).when(usable(lon, lat), lon),
+        "longitude": F.when(usable(lat, lon), lon).when(usable(lon, lat), lat)})
+    changed = [F.when(~F.col(f"old_values.{f}").eqNullSafe(F.col(f)), F.lit(f)) for f in schemas.VALUE_FIELDS]
+    return clean.select("source_date", *schemas.RECORD_FIELDS, F.array_compact(F.array(*changed)).alias("corrected_fields"))
 
 
 def missed_listings(snapshots: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections import defaultdict
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tapline import schemas
@@ -51,12 +51,12 @@ def load_arrived(
     load_date: _dt.date,
     dates: list[_dt.date],
     clock=None,
-) -> DataFrame:
+) -> list[Row]:
     """Rebuild gold's ``dates``, those with rows that landed on ``load_date``, from all rows landed so far.
 
-    Returns :func:`gold_differences` of the load, worked out before gold changes.
-    The new rows are complete in a folder of their own before they replace the old
-    ones, and a repeated load writes the same rows again.
+    Returns :func:`gold_differences` of the load, a row for each date, worked out
+    before gold changes.  The new rows are complete in a folder of their own before
+    they replace the old ones, and a repeated load writes the same rows again.
     """
     midnight = _dt.datetime.combine(load_date + _dt.timedelta(days=1), _dt.time(), _dt.timezone.utc)
     of_dates = F.col("source_date").isin(dates)
@@ -64,21 +64,27 @@ def load_arrived(
     folder = fresh_folder(spark, "arrived")
     rows.write.parquet(folder)
     rows = spark.read.schema(schemas.GOLD_SCHEMA).parquet(folder)
-    # One row per date.
     found = gold_differences(stores.read_gold(spark, table).where(of_dates), rows).collect()
     stores.overwrite_gold(spark, rows, table, keep_other_dates=True)
-    return spark.createDataFrame(found, "source_date date, gold_rows bigint, new_ids bigint, changed_ids bigint")
+    return found
+
+
+def by_snapshot_date(snapshots: DataFrame) -> DataFrame:
+    """``snapshots`` written once with a part for each snapshot date, so that a load reads only its own dates."""
+    folder = fresh_folder(snapshots.sparkSession, "landed-by-date")
+    snapshots.repartitionByRange("source_date", "landed_at").write.partitionBy("source_date").parquet(folder)
+    return snapshots.sparkSession.read.schema(snapshots.schema).parquet(folder).select(*snapshots.columns)
 
 
 def replay_arrivals(spark: SparkSession, snapshots: DataFrame, table: str, clock=None) -> DataFrame:
     """Load every date on which rows landed, in order, and report what each load did to each date."""
+    snapshots = by_snapshot_date(snapshots)
     landed: dict[_dt.date, dict[_dt.date, int]] = defaultdict(dict)
     for r in arrivals(snapshots).collect():  # one row per pair of dates
         landed[r.load_date][r.source_date] = r.rows_landed
     report = []
-    for load_date in sorted(landed):
-        dates = landed[load_date]
-        for r in load_arrived(spark, snapshots, table, load_date, sorted(dates), clock).collect():
+    for load_date, dates in sorted(landed.items()):
+        for r in load_arrived(spark, snapshots, table, load_date, sorted(dates), clock):
             report.append((load_date, r.source_date, dates[r.source_date], r.gold_rows, r.new_ids, r.changed_ids))
     return spark.createDataFrame(report, REPORT)
 

@@ -120,10 +120,13 @@ def checked_records(pages: DataFrame) -> DataFrame:
     without a position.  Of a repeated field the last counts, a setting of the session.
     """
     pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    whole = is_complete_array(F.col("content"))
-    elements = F.when(whole, F.from_json("content", T.ArrayType(T.VariantType())))
-    rows = with_page_meta(pages).select(
-        "path", "source_date", "page_number", (~whole).alias("broken"), F.posexplode_outer(elements).alias("position", "rec"))
+    # The mark travels with the elements, so that a page is checked once and not for each of its records.
+    marked = F.when(is_complete_array(F.col("content")), F.transform(
+        F.from_json("content", T.ArrayType(T.VariantType())), lambda e: F.struct(e.alias("rec"), F.lit(False).alias("broken"))))
+    broken = F.array(F.struct(F.lit(None).cast(T.VariantType()).alias("rec"), F.lit(True).alias("broken")))
+    rows = with_page_meta(pages).select("path", "source_date", "page_number", F.posexplode_outer(F.coalesce(marked, broken)).alias("place", "e"))
+    rows = rows.select("path", "source_date", "page_number", F.coalesce("e.broken", F.lit(False)).alias("broken"),
+                       F.when(~F.col("e.broken"), F.col("place")).alias("position"), F.col("e.rec").alias("rec"))
     kind = {f: F.schema_of_variant(F.try_variant_get("rec", f"$.{f}", "variant")) for f in schemas.COORDINATE_FIELDS}
     text = {f: F.try_variant_get("rec", f"$.{f}", "string") for f in schemas.RECORD_FIELDS}
     fits = {f: F.coalesce(kind[f].rlike("^(VOID|BIGINT|DOUBLE|DECIMAL.*)$") | ((kind[f] == "STRING") & text[f].rlike(f"^{_NUMBER}$")),
