@@ -1,13 +1,12 @@
 """Landed page files ingested as a file stream into the silver store.
 
-Each micro-batch of page rows is split into records and quarantined files.
-Records are appended to a records store partitioned by run date and batch,
-and every run date the batch touched is rebuilt in silver from all records of
-that date, keeping the
-lowest page and then the earliest position per id.  A date's silver rows
-therefore do not depend on how its files were split into batches, and a
-retried batch rewrites the same folders, so a restart from the checkpoint
-neither loses nor repeats files.
+The best record of every run date and id is kept in a table of its own.  A
+micro-batch adds its records to the kept ones of the dates it touches, keeps the
+lowest page and then the earliest position per id, and rebuilds those dates in
+silver; what earlier batches read is not read again.  A date's silver rows do not
+depend on how its files were split into batches.  Every batch writes kept records to
+a folder of its own, so a retried one starts from the same rows, and a restart from
+the checkpoint neither loses nor repeats files.
 """
 
 from __future__ import annotations
@@ -16,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapline import schemas
+from tapline.operators.dedup import keep_first
 from tapline.plans.loads import silver_rows_by_date
 from tapline.sources import landed
 
@@ -28,45 +28,46 @@ def page_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
     return reader.parquet(folder)
 
 
-RECORDS_SCHEMA = (
-    "path string, page_number bigint, position int, "
-    + ", ".join(f"{f} {'double' if f in schemas.COORDINATE_FIELDS else 'string'}" for f in schemas.RECORD_FIELDS)
-    + ", source_date date, batch_id bigint"
+KEPT_FIELDS = ["source_date", "id", "page_number", "position", *schemas.VALUE_FIELDS]
+KEPT_SCHEMA = (
+    "id string, page_number bigint, position int, "
+    + ", ".join(f"{f} {'double' if f in schemas.COORDINATE_FIELDS else 'string'}" for f in schemas.VALUE_FIELDS)
+    + ", batch_id bigint, source_date date"
 )
 
 
+def kept_before(spark: SparkSession, kept: str, batch_id: int, dates: list) -> DataFrame:
+    """The kept records of ``dates`` as the last batch before ``batch_id`` left them."""
+    spark.createDataFrame([], KEPT_SCHEMA).write.mode("ignore").partitionBy("batch_id", "source_date").parquet(kept)
+    reader = spark.read.schema(KEPT_SCHEMA).option("basePath", kept)
+    last = reader.parquet(kept).where(F.col("source_date").isin(dates) & (F.col("batch_id") < batch_id)).groupBy("source_date").agg(
+        F.max("batch_id").alias("batch_id")).collect()  # a row for each of the dates
+    found = [f"{kept}/batch_id={r.batch_id}/source_date={r.source_date}" for r in last]
+    return (reader.parquet(*found) if found else spark.createDataFrame([], KEPT_SCHEMA)).select(*KEPT_FIELDS)
+
+
 def ingest_batch(spark: SparkSession, pages: DataFrame, batch_id: int, base: str, clock=None) -> None:
-    """Process one micro-batch of page rows into ``base``'s records, quarantine and silver.
+    """Process one micro-batch of page rows into ``base``'s kept records, quarantine and silver.
 
-    The records store is partitioned by run date, then batch, so rebuilding a
-    touched date reads only that date's records.  A batch's run dates are few
-    (one per folder it landed in) and are the only values brought to the driver.
+    A batch's run dates are few (one per folder it landed in) and are the only values
+    brought to the driver.
     """
     pages = pages.persist()
     try:
         bad = landed.invalid_pages(pages).select("path", "source_date", "page_number", "length", "modified_at")
         bad.write.mode("overwrite").parquet(f"{base}/quarantine/batch_id={batch_id}")
-        recs = landed.page_records(pages).withColumn("batch_id", F.lit(batch_id).cast("long")).persist()
-        try:
-            dates = [r[0] for r in recs.select("source_date").distinct().collect()]
-            (
-                recs.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("source_date", "batch_id")
-                .parquet(f"{base}/records")
-            )
-        finally:
-            recs.unpersist()
+        dates = [r[0] for r in landed.with_page_meta(pages).select("source_date").distinct().collect() if r[0] is not None]
+        if not dates:
+            return
+        kept = f"{base}/kept"
+        records = landed.page_records(pages).where(F.col("source_date").isNotNull()).select(*KEPT_FIELDS)
+        best = keep_first(records.union(kept_before(spark, kept, batch_id, dates)), ["source_date", "id"], ["page_number", "position"])
+        best.write.mode("overwrite").partitionBy("source_date").parquet(f"{kept}/batch_id={batch_id}")
     finally:
         pages.unpersist()
-    dates = [d for d in dates if d is not None]
-    if not dates:
-        return
-    records = spark.read.schema(RECORDS_SCHEMA).option("basePath", f"{base}/records").parquet(f"{base}/records")
-    touched = records.where(F.col("source_date").isin(*dates))
-    silver = silver_rows_by_date(touched, clock)
+    now = spark.read.schema(KEPT_SCHEMA).parquet(f"{kept}/batch_id={batch_id}").select(*KEPT_FIELDS)
     (
-        silver.write.mode("overwrite")
+        silver_rows_by_date(now, clock).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", "snappy")
         .partitionBy("source_date")
