@@ -64,11 +64,11 @@ class Followers:
     def predict(self, context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The follower of each block's context, and its weight."""
         self.slot = self.base + (((context * 0x1E3779B97F4A7C15) >> 40) & (2**SLOTS - 1))
-        found = self.slots.take(self.slot).astype(np.int64)
+        found = self.slots.take(self.slot, mode="clip").astype(np.int64)
         self.hits = found & 3
         self.judge = self.row + self.hits
         self.guess = found >> 2
-        self.weight = self.trust.take(self.judge)
+        self.weight = self.trust.take(self.judge, mode="clip")
         return self.guess, self.weight
 
     def learn(self, seen: np.ndarray) -> None:
@@ -95,8 +95,8 @@ class Mix:
 
     def place(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where each id's part of the distribution starts, and its size."""
-        start = self.weight0 * self.shares.start.take(ids) + self.mass1 * (ids > self.guess1) + self.mass2 * (ids > self.guess2)
-        size = self.weight0 * self.shares.share.take(ids) + self.mass1 * (ids == self.guess1) + self.mass2 * (ids == self.guess2)
+        start = self.weight0 * self.shares.start.take(ids, mode="clip") + self.mass1 * (ids > self.guess1) + self.mass2 * (ids > self.guess2)
+        size = self.weight0 * self.shares.share.take(ids, mode="clip") + self.mass1 * (ids == self.guess1) + self.mass2 * (ids == self.guess2)
         return start.view(np.uint64), size.view(np.uint64)
 
     def find(self, spot: np.ndarray) -> np.ndarray:
@@ -104,9 +104,9 @@ class Mix:
         lower = np.where(self.guess1 <= self.guess2, self.mass1, self.mass2)
         for guess, mass in ((np.minimum(self.guess1, self.guess2), lower),
                             (np.maximum(self.guess1, self.guess2), self.mass1 + self.mass2 - lower)):
-            begin = self.weight0 * self.shares.start.take(guess)
+            begin = self.weight0 * self.shares.start.take(guess, mode="clip")
             spot = np.maximum(np.minimum(spot, begin), spot - mass)
-        return self.shares.at.take(spot // self.weight0)
+        return self.shares.at.take(spot // self.weight0, mode="clip")
 
     def learn(self, ids: np.ndarray) -> None:
         self.one.learn(ids)
@@ -156,7 +156,7 @@ def read(words: np.ndarray, counts: np.ndarray, length: int, shares: Shares) ->
         ahead -= part * start
         width, small = narrowed(low, part * size)
         shift = small * u64(32)
-        low, width, ahead = low << shift, width << shift, (ahead << shift) + words.take(next_word) * small
+        low, width, ahead = low << shift, width << shift, (ahead << shift) + words.take(next_word, mode="clip") * small
         next_word += small
         mix.learn(now)
         ids[step] = now

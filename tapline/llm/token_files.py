@@ -9,11 +9,12 @@ among all tokens, so that a reader finds any document without the others.
 from __future__ import annotations
 
 import json
+import os
 import re
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, count
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -47,6 +48,7 @@ class Words:
     """
 
     def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.tokenizer = Tokenizer.from_file(path)
         kind = json.loads(self.tokenizer.to_str())
         before = kind["pre_tokenizer"] or {}
@@ -89,12 +91,15 @@ class Words:
         words = met.dictionary.to_pylist()
         if len(self.known) > MOST_WORDS:
             self.forget()
-        self.learn([w for w in words if w not in self.known and PLAIN(w)])
+        place = np.fromiter(map(self.known.get, words, repeat(-1)), np.int64, len(words))
+        new = np.flatnonzero(place < 0)
+        plain = np.fromiter((PLAIN(words[k]) is not None for k in new), bool, len(new))
+        place[new[plain]] = len(self.known) + np.arange(plain.sum())
+        self.learn([words[k] for k in new[plain]])
         # What a text begins with, and white space, is encoded by itself.
-        other = [w.decode() for w in words if w not in self.known]
-        table = pa.concat_arrays([self.words, self.encoded(other)])
-        own = count(len(self.known))
-        found = table.take(pa.array([self.known[w] if w in self.known else next(own) for w in words], pa.int64()).take(met.indices))
+        place[new[~plain]] = len(self.known) + np.arange((~plain).sum())
+        table = pa.concat_arrays([self.words, self.encoded([words[k].decode() for k in new[~plain]])])
+        found = table.take(pa.array(place).take(met.indices))
         return pa.ListArray.from_arrays(found.offsets.take(cut.offsets), found.flatten())
 
 
