@@ -48,7 +48,7 @@ def snapshot_completion_stream(spark: SparkSession, root: str) -> DataFrame:
 def landed_pages_stream_to_silver(spark: SparkSession, root: str) -> DataFrame:
     """Ingest the landed page files as a stream into a fresh silver store and return it."""
     base = fresh_folder(spark, "landing_stream")
-    pages = landing.page_stream(spark, root, file_glob="landed_pages.parquet")
+    pages = landing.page_stream(spark, tables.table_path(root, "landed_pages"))
     landing.start(spark, pages, base, f"{base}/checkpoint").awaitTermination()
     return stores.read_silver(spark, f"{base}/silver")
 

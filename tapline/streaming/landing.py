@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tapline import schemas
 from tapline.operators.dedup import keep_first
 from tapline.plans.loads import silver_rows_by_date
-from tapline.sources import landed
+from tapline.sources import landed, stores
 
 
 def page_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None):
@@ -77,6 +77,7 @@ def ingest_batch(spark: SparkSession, pages: DataFrame, batch_id: int, base: str
 
 def start(spark: SparkSession, pages: DataFrame, base: str, checkpoint: str, once: bool = True, clock=None):
     """Start the ingest stream of ``pages`` into the stores under ``base``."""
+    stores.make_folder(spark, f"{base}/silver", schemas.SILVER_SCHEMA)
     writer = pages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
         lambda df, batch_id: ingest_batch(spark, df, batch_id, base, clock)
     )

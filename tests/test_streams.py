@@ -135,3 +135,23 @@ def test_completions_wait_for_late_reports_and_unknown_runs(spark, scratch):
     runs = runs_df(spark, [first_run, anew, second_run])
     progress = ledger.run_progress(ledger.current_run_events(stream.kept_reports(spark, f"{base}/log"), runs), runs)
     assert {r.run_date.day: r.pages_reported for r in progress.collect()} == {1: 0, 2: 1}
+
+
+def _folder_tables(spark, root, pages, events, runs):
+    """The tables that the streams read, each a folder of two Parquet files."""
+    from tests.rows import events_df, pages_df, runs_df
+
+    for name, df in {"landed_pages": pages_df(spark, pages), "page_events": events_df(spark, events), "extraction_runs": runs_df(spark, runs)}.items():
+        df.repartition(2).write.parquet(f"{root}/{name}.parquet")
+
+
+def test_pages_of_a_table_in_several_files_reach_silver(spark, scratch):
+    from tapline.plans import streams
+    from tests.rows import page
+
+    root = _stage(scratch, "folder-tables")
+    _folder_tables(spark, root, [page(f"2026-03-31/page_{k}.json", f'[{{"id": "{k}"}}]') for k in (1, 2, 3)], [], [])
+    assert sorted(r.id_brewery for r in streams.landed_pages_stream_to_silver(spark, root).collect()) == ["1", "2", "3"]
+    root = _stage(scratch, "folder-tables")
+    _folder_tables(spark, root, [page("2026-03-31/page_1.json", "cut [")], [], [])
+    assert streams.landed_pages_stream_to_silver(spark, root).where("id_brewery is not null").count() == 0
