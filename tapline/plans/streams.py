@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tapline import schemas
 from tapline.operators import ledger
 from tapline.sources import stores, tables
 from tapline.sources.storage import fresh_folder
@@ -20,7 +21,7 @@ from tapline.streaming import ledger as stream
 def _followed(spark: SparkSession, root: str, label: str) -> str:
     """A new folder whose ``reports`` hold all page reports of ``root``, taken in as a stream."""
     base = fresh_folder(spark, label)
-    events = stream.event_stream(spark, root, file_glob="page_events.parquet")
+    events = stream.event_stream(spark, tables.stream_path(root, "page_events"))
     stream.follow(events, f"{base}/reports", f"{base}/checkpoint").awaitTermination()
     return base
 
@@ -48,7 +49,7 @@ def snapshot_completion_stream(spark: SparkSession, root: str) -> DataFrame:
 def landed_pages_stream_to_silver(spark: SparkSession, root: str) -> DataFrame:
     """Ingest the landed page files as a stream into a fresh silver store and return it."""
     base = fresh_folder(spark, "landing_stream")
-    pages = landing.page_stream(spark, tables.table_path(root, "landed_pages"))
+    pages = landing.page_stream(spark, tables.stream_path(root, "landed_pages"))
     landing.start(spark, pages, base, f"{base}/checkpoint").awaitTermination()
     return stores.read_silver(spark, f"{base}/silver")
 
@@ -62,6 +63,7 @@ def completed_runs_to_gold(spark: SparkSession, root: str) -> DataFrame:
     pages = tables.landed_pages(spark, root)
     base = _followed(spark, root, "completed_to_gold")
     table = f"gold_{base.rsplit('/', 1)[-1]}"
+    stores.make_folder(spark, f"{base}/gold", schemas.GOLD_SCHEMA)
     stores.create_gold_table(spark, table, f"{base}/gold")
     stream.settle(spark, f"{base}/reports", tables.extraction_runs(spark, root), f"{base}/completions")
     triggers.load_completed_days(
@@ -79,7 +81,7 @@ def completion_decisions_stream(spark: SparkSession, root: str) -> DataFrame:
     """
     base = fresh_folder(spark, "completion_decisions")
     decisions.tick(spark, f"{base}/ticks", "2200-01-01 00:00:00")
-    events = stream.event_stream(spark, root, file_glob="page_events.parquet").union(stream.event_stream(spark, f"{base}/ticks"))
+    events = stream.event_stream(spark, tables.stream_path(root, "page_events")).union(stream.event_stream(spark, f"{base}/ticks"))
     decisions.start(events, tables.extraction_runs(spark, root), f"{base}/decisions", f"{base}/checkpoint").awaitTermination()
     return decisions.decisions(spark, f"{base}/decisions")
 

@@ -155,3 +155,15 @@ def test_pages_of_a_table_in_several_files_reach_silver(spark, scratch):
     root = _stage(scratch, "folder-tables")
     _folder_tables(spark, root, [page("2026-03-31/page_1.json", "cut [")], [], [])
     assert streams.landed_pages_stream_to_silver(spark, root).where("id_brewery is not null").count() == 0
+
+
+def test_reports_of_a_table_in_several_files_complete_runs(spark, scratch):
+    from tapline.plans import streams
+    from tests.rows import event, page, run
+
+    events = [event(k, "2026-03-31", k, "completed", f"2026-03-31T10:0{k}:00") for k in (1, 2)]
+    for planned, want in ((2, ["a"]), (3, [])):  # a run that lacks a page leaves gold empty
+        root = _stage(scratch, "folder-tables")
+        _folder_tables(spark, root, [page("2026-03-31/page_1.json", '[{"id": "a"}]')], events, [run("2026-03-31", 400, planned, "2026-03-31T09:00:00")])
+        assert [r.id_brewery for r in streams.completed_runs_to_gold(spark, root).collect()] == want
+        assert streams.page_status_stream(spark, root).count() == 2
