@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from tapline.llm.common import may_match, saved, small_batches, utf8
+from tapline.llm.common import saved, small_batches, utf8
+from tapline.operators.matching import may_match
 
 CHUNK = 8192  # 8 bits of a byte, 31 of a power and 13 of a chunk's length fit a double's 53
 SLAB = 256  # chunks hashed at once

@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapline.llm.common import may_match, saved
+from tapline.llm.common import saved
+from tapline.operators.matching import may_match
 
 PRIMES = (2**31 - 1, 2**31 - 19)
 BASES = (1_315_423_911, 982_451_653)

@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapline import schemas
-from tapline.operators.changes import annotated, snapshot_dates, values_struct
+from tapline.operators.changes import snapshot_dates, values_struct
 from tapline.operators.dedup import snapshot_gold_rows
+from tapline.operators.matching import may_match
+from tapline.sources.storage import reliable_checkpoint
 
 TEXT_FIELDS = [f for f in schemas.VALUE_FIELDS if f not in schemas.COORDINATE_FIELDS]
 
@@ -44,17 +46,24 @@ def cleaned(rows: DataFrame) -> DataFrame:
     return clean.select("source_date", *schemas.RECORD_FIELDS, F.array_compact(F.array(*changed)).alias("corrected_fields"))
 
 
-def missed_listings(snapshots: DataFrame) -> DataFrame:
+def missed_listings(snapshots: DataFrame, listed: DataFrame | None = None) -> DataFrame:
     """Breweries that one snapshot missed between two that list them, with their values of the date before.
 
     ``landed_without_id`` says whether that snapshot has the same values without an id.
+    ``listed`` may give the gold rows of ``snapshots`` where these are written already.
+    The gaps are found from ids and dates alone; only rows that fill one are joined.
     """
     dates = snapshot_dates(snapshots)
-    known = annotated(snapshot_gold_rows(snapshots.where(F.col("id").isNotNull())), dates)
-    between = dates.select(F.col("source_date").alias("missed"), F.col("prev_date").alias("before"), F.col("next_date").alias("after"))
-    # The id's previous listing is two snapshot dates back.
-    missed = known.join(between, (F.col("source_date") == F.col("after")) & (F.col("prev_seen") == F.col("before")))
-    missed = missed.select(F.col("missed").alias("source_date"), "id", F.col("prev_values").alias("values"))
+    seen = snapshots.where(F.col("id").isNotNull()).join(F.broadcast(dates), "source_date")  # a row per snapshot date
+    seen = seen.groupBy("id").agg(F.collect_set("idx").alias("on"))
+    gaps = F.filter("on", lambda k: F.array_contains("on", k + 2) & ~F.array_contains("on", k + 1))
+    missed = seen.select("id", F.explode(gaps).alias("k")).join(F.broadcast(dates.select(
+        (F.col("idx")).alias("k"), F.col("source_date").alias("before"), F.col("next_date").alias("missed"))), "k")
+    missed = reliable_checkpoint(missed.select(F.col("id").alias("i"), "before", "missed"))
+    gold = (snapshot_gold_rows(snapshots) if listed is None else listed).where(F.col("id").isNotNull()).select("source_date", "id", values_struct())
+    gold = may_match(gold, F.xxhash64("id", "source_date"), missed.select(F.xxhash64("i", "before").alias("key")))
+    found = gold.join(missed, (F.col("id") == F.col("i")) & (F.col("source_date") == F.col("before"))).select(
+        F.col("missed").alias("source_date"), "id", "values")
     nameless = snapshots.where(F.col("id").isNull()).select(F.col("source_date").alias("d"), values_struct("nameless_")).distinct()
-    found = missed.join(nameless, (F.col("source_date") == F.col("d")) & F.col("values").eqNullSafe(F.col("nameless_values")), "left")
+    found = found.join(nameless, (F.col("source_date") == F.col("d")) & F.col("values").eqNullSafe(F.col("nameless_values")), "left")
     return found.select("source_date", "id", "values.*", F.col("d").isNotNull().alias("landed_without_id"))

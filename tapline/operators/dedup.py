@@ -63,6 +63,16 @@ def snapshot_gold_rows(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def snapshot_gold_ranges(snapshots: DataFrame) -> DataFrame:
+    """:func:`snapshot_gold_rows` in ranges of date and id, ready to be written by date without another shuffle.
+
+    Rows without an id, all one key of their date, are reduced before they meet.
+    """
+    nameless = snapshot_gold_rows(snapshots.where(F.col("id").isNull()))
+    rows = snapshots.where(F.col("id").isNotNull()).union(nameless)
+    return snapshot_gold_rows(rows.repartitionByRange("source_date", "id"))
+
+
 def dedup_by_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str] | None = None) -> DataFrame:
     """Keep one row per ``keys``; with ``order_by`` the first in that order.
 

@@ -7,35 +7,34 @@ from pyspark.sql import functions as F
 
 from tapline import schemas
 from tapline.operators import cleaning
-from tapline.operators.dedup import snapshot_gold_rows
+from tapline.operators.dedup import snapshot_gold_ranges
 from tapline.plans.common import GOLD_ROWS_SQL, ORDER_SQL
 from tapline.sources import tables
 from tapline.sources.storage import fresh_folder
 
 
-def write_days(rows: DataFrame, folder: str) -> DataFrame:
-    """Write ``rows`` to ``folder``, a part for each snapshot date, and read them back."""
-    spread = rows.repartitionByRange("source_date", "id").sortWithinPartitions("source_date", "state", "brewery_type")
-    spread.write.mode("overwrite").partitionBy("source_date").parquet(folder)
+def write_days(rows: DataFrame, folder: str, mode: str = "overwrite") -> DataFrame:
+    """Write ``rows``, which are in ranges of dates, to ``folder``, a part for each snapshot date, and read them back."""
+    rows.sortWithinPartitions("source_date", "state", "brewery_type").write.mode(mode).partitionBy("source_date").parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
 
 
 def clean_directory_history(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Write every snapshot with clean values to a table of its own, and return it; gold stays as it is."""
-    return write_days(cleaning.cleaned(snapshot_gold_rows(tables.snapshots(spark, root))), folder or fresh_folder(spark, "clean-history"))
+    return write_days(cleaning.cleaned(snapshot_gold_ranges(tables.snapshots(spark, root))), folder or fresh_folder(spark, "clean-history"))
 
 
 def missed_listings_repair(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Write every snapshot with the breweries that it alone missed, and return these.
 
-    In the table, ``restored`` marks them.  The landed records stay as they are.
+    In the table, ``restored`` marks them; they are added when all others are written.
+    The landed records stay as they are.
     """
-    snaps = tables.snapshots(spark, root)
-    listed = snapshot_gold_rows(snaps).select(
-        "source_date", *schemas.RECORD_FIELDS, F.lit(None).cast("boolean").alias("landed_without_id"), F.lit(False).alias("restored"))
-    whole = write_days(listed.unionByName(cleaning.missed_listings(snaps).withColumn("restored", F.lit(True))),
-                       folder or fresh_folder(spark, "repaired-history"))
-    return whole.where("restored").drop("restored")
+    snaps, folder = tables.snapshots(spark, root), folder or fresh_folder(spark, "repaired-history")
+    listed = write_days(snapshot_gold_ranges(snaps).select(
+        "source_date", *schemas.RECORD_FIELDS, F.lit(None).cast("boolean").alias("landed_without_id"), F.lit(False).alias("restored")), folder)
+    missed = cleaning.missed_listings(snaps, listed).withColumn("restored", F.lit(True))
+    return write_days(missed.repartitionByRange("source_date", "id"), folder, "append").where("restored").drop("restored")
 
 
 # --- SQL for checking (DuckDB) ---

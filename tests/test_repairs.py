@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tapline import schemas
 from tapline.operators import cleaning
+from tapline.operators.dedup import snapshot_gold_ranges, snapshot_gold_rows
 from tapline.plans import turnover
 from tests.rows import snapshot, snapshots_df
 
@@ -71,3 +72,13 @@ def test_large_weeks_stay_within_three_percent(spark, scratch):
     turnover.summarize_days(rows, folder)
     row = turnover.turnover_between_weeks(spark, folder).first()
     assert all(abs(n - true) < 0.03 * 400_000 for n, true in zip(tuple(row)[2:], (200_000, 100_000, 100_000)))
+
+
+def test_repaired_snapshots_are_shuffled_once(spark, scratch):
+    rows = [snapshot(d, page, id=i, name=f"{page}") for d in ("2026-03-01", "2026-03-02") for page in (2, 1) for i in ("a", "b", None)]
+    snaps = snapshots_df(spark, rows)
+    ranges = snapshot_gold_ranges(snaps)
+    assert sorted(map(repr, ranges.collect())) == sorted(map(repr, snapshot_gold_rows(snaps).collect()))
+    plan = ranges._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    # The rows with ids pass one exchange, by range; the other reduces those without an id.
+    assert plan.count("Exchange rangepartitioning") == 1 and plan.count("Exchange hashpartitioning") <= 1
