@@ -5,7 +5,7 @@ repeating letters.  Each suspicious stretch of text becomes a lattice of what it
 characters may stand for, and the Viterbi algorithm finds the reading that a
 character model of ordinary words finds most likely.  The restored text is then
 scored by which telling words and word beginnings it has; both they and their
-weights are learned from labelled documents.
+weights are learned from all labelled documents, the character model from all texts.
 """
 
 from __future__ import annotations
@@ -13,16 +13,16 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StringType
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType
 
-from tapline.llm.labelled import sample
+from tapline.llm.common import saved, small_batches
 
 # What a character may stand for besides itself.
 LOOKALIKES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
@@ -32,6 +32,9 @@ WORD = re.compile(r"[^\W\d_]+")
 SYMBOLS = re.compile("[" + re.escape("".join(LOOKALIKES)) + "]+")
 BEGINNINGS = range(4, 8)  # lengths of word beginnings that may tell
 EDGE = " "
+BEYOND = re.compile("[\u3000-\U0010ffff]")  # scripts of thousands of letters, which no look-alike stands for
+MOST_SENT = 2**24  # labels
+TALLIED = 2**24  # bytes of text counted before the counts are handed on
 
 LETTER = np.array([chr(c).isalpha() for c in range(0x3000)] + [True])  # the last stands for all beyond
 
@@ -83,7 +86,8 @@ class Speller:
         return Speller, (self.triples,)
 
     def _cost(self, before: str, char: str) -> float:
-        return math.log((self.triples.get(before + char, 0) + 0.05) / (self.pairs[before] + 2.0))
+        triple = BEYOND.sub("\u3000", before + char)
+        return math.log((self.triples.get(triple, 0) + 0.05) / (self.pairs[triple[:2]] + 2.0))
 
     def _restored(self, stretch: str) -> str:
         """The likeliest reading; a state is the last two letters, a blank at the edge of a word."""
@@ -118,24 +122,46 @@ class Speller:
         return "".join(out) + text[at:]
 
 
-def letter_triples(words: set[str]) -> Counter:
+def letter_triples(words: dict[str, int] | set[str]) -> Counter:
+    """How often three letters follow each other in ``words``, each taken once or as often as its count says."""
     counts: Counter = Counter()
     for word in words:
-        padded = f"{EDGE}{EDGE}{word}{EDGE}"
-        counts.update(padded[i : i + 3] for i in range(len(padded) - 2))
+        padded, n = BEYOND.sub("\u3000", f"{EDGE}{EDGE}{word}{EDGE}"), words[word] if isinstance(words, dict) else 1
+        for i in range(len(padded) - 2):
+            counts[padded[i : i + 3]] += n
     return counts
 
 
-def speller(texts: DataFrame) -> Speller:
-    """A character model of the words of ``text``."""
+def tally(texts: DataFrame, parts: Callable[[str], set[str]]) -> DataFrame:
+    """``(part, n)``: in how many rows of the one column of ``texts`` each part occurs."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter = Counter()
+        size = 0
         for batch in batches:
             for text in batch.column(0).to_pylist():
-                counts.update(letter_triples(set(WORD.findall(text.lower()))))
+                counts.update(parts(text or ""))
+            size += batch.nbytes
+            if size > TALLIED:
+                yield table(counts)
+                counts, size = Counter(), 0
+        yield table(counts)
+
+    def table(counts: Counter) -> pa.RecordBatch:
+        return pa.record_batch([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], ["part", "n"])
+
+    return texts.mapInArrow(count, "part string, n long").groupBy("part").agg(F.sum("n").alias("n"))
+
+
+def speller(texts: DataFrame) -> Speller:
+    """A character model of the words of all ``texts``, a single column; its size is that of their alphabets."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter = Counter()
+        for batch in batches:
+            counts.update(letter_triples(dict(zip(*(c.to_pylist() for c in batch.columns)))))
         yield pa.record_batch([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], ["triple", "n"])
 
-    counts = texts.select("text").mapInArrow(count, "triple string, n long").groupBy("triple").agg(F.sum("n"))
+    words = tally(texts, lambda text: set(WORD.findall(text.lower())))
+    counts = words.mapInArrow(count, "triple string, n long").groupBy("triple").agg(F.sum("n"))
     return Speller(dict(map(tuple, counts.collect())))
 
 
@@ -162,53 +188,77 @@ class Judge:
         return float(1 / (1 + np.exp(-np.clip(total, -50, 50))))
 
 
-def weights(present: np.ndarray, labels: np.ndarray, ridge: float = 1.0) -> np.ndarray:
-    """Logistic regression by Newton's method; ``present`` has a row per document."""
-    rows = np.hstack([present, np.ones((len(present), 1))])
-    found = np.zeros(rows.shape[1])
-    for _ in range(25):
-        p = 1 / (1 + np.exp(-np.clip(rows @ found, -50, 50)))
-        slope = rows.T @ (labels - p) - ridge * found
-        bend = (rows * (p * (1 - p) + 1e-6)[:, None]).T @ rows + ridge * np.eye(len(found))
-        found += np.linalg.solve(bend, slope)
-    return found
+def weights(patterns: DataFrame, telling: int, ridge: float = 1.0) -> np.ndarray:
+    """Logistic regression by Newton's method.
 
+    ``patterns`` has ``label``, ``present`` (the places of the signs of a document, of
+    ``telling``) and ``n``, the number of such documents.  Each round sums slope and
+    curvature over all of them.
+    """
+    size = telling + 1
+    found = np.zeros(size)
+
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((size + 1, size))
+        for batch in batches:
+            label, n = (batch.column(k).to_numpy().astype(float) for k in (0, 2))
+            present = batch.column(1)
+            rows = np.zeros((len(label), size))
+            rows[:, -1] = 1
+            rows[np.repeat(np.arange(len(label)), present.value_lengths().to_numpy()), present.flatten().to_numpy()] = 1
+            p = 1 / (1 + np.exp(-np.clip(rows @ found, -50, 50)))
+            total[0] += rows.T @ (n * (label - p))
+            total[1:] += (rows * (n * (p * (1 - p) + 1e-6))[:, None]).T @ rows
+        yield pa.record_batch([pa.array(np.arange(total.size)), pa.array(total.ravel())], ["place", "part"])
 
-def scored(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", *,
-           toxic: int = 2000, clean: int = 4000, telling: int = 256):
+    for _ in range(25):
+        sums = patterns.mapInArrow(partial, "place long, part double").groupBy("place").agg(F.sum("part").alias("part")).toArrow()
+        total = np.zeros((size + 1) * size)
+        total[sums["place"].to_numpy()] = sums["part"].to_numpy()
+        slope, bend = total[:size] - ridge * found, total[size:].reshape(size, size) + ridge * np.eye(size)
+        step = np.linalg.solve(bend, slope)
+        found = found + step
+        if np.abs(step).max() < 1e-7:
+            break
+    return found.round(9)  # the order of sums shows in later digits
+
+
+def scored(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", *, telling: int = 256):
     """A column: the toxicity of each text of ``documents``, from 0 to 1.
 
-    ``labels`` has ``id`` and ``label`` (1 is toxic).  At most ``toxic`` and ``clean``
-    documents of each kind are learned from, and the ``telling`` signs that set them
-    apart most are kept.  NULL and empty texts have no signs and score lowest.
-    Without labels of both kinds every text scores 0.
+    ``labels`` has ``id`` and ``label`` (1 is toxic); all documents with a label are
+    learned from, and the ``telling`` signs that set the two kinds apart most are kept.
+    NULL and empty texts have no signs and score lowest.  Without labels of both kinds
+    every text scores 0.
     """
-    known = sample(documents, labels, id_col, text_col, {1: toxic, 0: clean})
-    sizes = {r.label: r["count"] for r in known.groupBy("label").count().collect()}
-    if len(sizes) < 2:
+    small_batches(documents)
+    labels = saved(labels.where("id IS NOT NULL AND label IN (0, 1)").select("id", "label").distinct(), "labels")
+    rows = documents.select(F.col(f"`{id_col}`").alias("id"), F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("text"))
+    if labels.select("label").distinct().count() < 2:
         return F.lit(0.0)
-    spelled = speller(known)
+    if labels.count() <= MOST_SENT:  # a label is a few bytes: sent to the texts, it saves shuffling these
+        labels = F.broadcast(labels)
+    spelled = speller(rows.select("text"))
 
-    @F.arrow_udf(ArrayType(StringType()))
-    def signs_of(texts: pa.Array) -> pa.Array:
-        return pa.array([sorted(signs(spelled.restore(t))) for t in texts.to_pylist()], pa.list_(pa.string()))
+    @F.arrow_udf(StringType())
+    def words(texts: pa.Array) -> pa.Array:
+        return pa.array([" ".join(sorted(set(WORD.findall(spelled.restore(t))))) for t in texts.to_pylist()], pa.string())
 
-    share = [(F.col(f"n{k}") + 0.5) / (sizes[k] + 1) for k in (0, 1)]
-    counts = known.select("label", F.explode(signs_of("text")).alias("sign")).groupBy("sign").agg(
-        F.count_if(F.col("label") == 1).alias("n1"), F.count_if(F.col("label") == 0).alias("n0"))
-    top = counts.where("n1 >= 3").orderBy((F.log(share[1] / share[0]) * F.sqrt("n1")).desc(), "sign").limit(telling)
-    judge = Judge([r.sign for r in top.collect()], np.zeros(1))
+    known = saved(rows.join(labels, "id").select("label", words("text").alias("words")), "labelled-words")
+    sizes = {r.label: r["count"] for r in known.groupBy("label").count().collect()}
+    if len(sizes) < 2:
+        return F.lit(0.0)
+    toxic, clean = (tally(known.where(F.col("label") == k).select("words"), signs).withColumnRenamed("n", f"n{k}") for k in (1, 0))
+    share = [(F.coalesce(f"n{k}", F.lit(0)) + 0.5) / (sizes[k] + 1) for k in (0, 1)]
+    top = toxic.where("n1 >= 3").join(clean, "part", "left").orderBy((F.log(share[1] / share[0]) * F.sqrt("n1")).desc(), "part")
+    judge = Judge([r.part for r in top.limit(telling).collect()], np.zeros(1))
 
-    @F.arrow_udf(ArrayType(DoubleType()))
+    @F.arrow_udf(ArrayType(IntegerType()))
     def present_in(texts: pa.Array) -> pa.Array:
-        rows = np.zeros((len(texts), len(judge.telling)))
-        for row, text in zip(rows, texts.to_pylist()):
-            row[judge.present(spelled.restore(text))] = 1
-        return pa.array(list(rows), pa.list_(pa.float64()))
-
-    rows = known.orderBy("id", "text").select("label", present_in("text")).toArrow()
-    present = np.array(rows.column(1).combine_chunks().flatten()).reshape(rows.num_rows, -1)
-    judge = Judge(judge.telling, weights(present, rows.column(0).to_numpy()))
+        return pa.array([sorted(judge.present(t)) for t in texts.to_pylist()], pa.list_(pa.int32()))
+
+    patterns = known.select("label", present_in("words").alias("present")).groupBy("label", "present").agg(F.count(F.lit(1)).alias("n"))
+    judge = Judge(judge.telling, weights(saved(patterns, "sign-patterns"), len(judge.telling)))
 
     @F.arrow_udf(DoubleType())
     def score(texts: pa.Array) -> pa.Array:

@@ -66,6 +66,17 @@ def test_held_out_accuracy(spark):
         assert right > least and clean > 0.99
 
 
+def test_toxicity_learns_from_every_labelled_document(spark):
+    # Made-up insults; the second is only in the toxic documents whose hashed ids come last.
+    ids = [r.id for r in spark.range(2600).orderBy(F.xxhash64("id"), "id").collect()]
+    rows = [(i, f"you are a {'blimfut' if k < 2400 else 'zorbnak'}", 1) for k, i in enumerate(ids)]
+    rows += [(i, "you are a friend", 0) for i in range(3000, 3300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    texts = spark.createDataFrame([("a zorbnak",), ("a blimfut",), ("a friend",)], "text string")
+    score = toxicity.scored(docs, docs.select(F.col("doc_id").alias("id"), "label"))
+    assert [r.s > 0.5 for r in texts.select(score.alias("s")).collect()] == [True, True, False]
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, "a b", 0), (1, "a b", 0), (2, None, 0), (3, "", 0), (None, "x" * 200_000, 0)], "doc_id long, text string, label int")
     some = spark.createDataFrame([(1, 1), (2, 0), (None, 1), (3, None)], "id long, label int")
