@@ -23,7 +23,7 @@ import zlib
 import numpy as np
 
 BLOCK = 1024  # ids
-TOGETHER = 4096  # blocks coded side by side
+TOGETHER = 2048  # blocks coded side by side, whose tables fit a core's cache
 SHARES = 18  # bits of the order-0 frequencies: as many different ids can be coded together
 WEIGHTS = 10  # bits of the mixing weights
 SLOTS = 9  # bits of a block's table of contexts
@@ -71,10 +71,15 @@ class Followers:
         self.weight = self.trust.take(self.judge, mode="clip")
         return self.guess, self.weight
 
-    def learn(self, seen: np.ndarray) -> None:
-        right = self.guess == seen
-        self.slots[self.slot] = (seen << 2) + 1 + right * np.minimum(self.hits, 2)
-        self.trust[self.judge] = self.weight - (self.weight >> 4) + right * ((2**WEIGHTS >> 4) - 2)
+    def check(self, seen: np.ndarray) -> np.ndarray:
+        """1 where the guess was right, else 0."""
+        self.right = (self.guess == seen).astype(np.int64)
+        return self.right
+
+    def learn(self, ahead: np.ndarray) -> None:
+        """Take in the ids last checked; ``ahead`` is each of them times four, plus one."""
+        self.slots[self.slot] = ahead + self.right * np.minimum(self.hits, 2)
+        self.trust[self.judge] = self.weight - (self.weight >> 4) + self.right * ((2**WEIGHTS >> 4) - 2)
 
 
 class Mix:
@@ -96,7 +101,7 @@ class Mix:
     def place(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where each id's part of the distribution starts, and its size."""
         start = self.weight0 * self.shares.start.take(ids, mode="clip") + self.mass1 * (ids > self.guess1) + self.mass2 * (ids > self.guess2)
-        size = self.weight0 * self.shares.share.take(ids, mode="clip") + self.mass1 * (ids == self.guess1) + self.mass2 * (ids == self.guess2)
+        size = self.weight0 * self.shares.share.take(ids, mode="clip") + self.mass1 * self.one.check(ids) + self.mass2 * self.two.check(ids)
         return start.view(np.uint64), size.view(np.uint64)
 
     def find(self, spot: np.ndarray) -> np.ndarray:
@@ -109,8 +114,9 @@ class Mix:
         return self.shares.at.take(spot // self.weight0, mode="clip")
 
     def learn(self, ids: np.ndarray) -> None:
-        self.one.learn(ids)
-        self.two.learn(ids)
+        ahead = (ids << 2) + 1
+        self.one.learn(ahead)
+        self.two.learn(ahead)
         self.before, self.last = self.last, ids
 
 
