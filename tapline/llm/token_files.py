@@ -11,10 +11,11 @@ from __future__ import annotations
 import json
 import os
 import re
+import string
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, repeat
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -28,23 +29,67 @@ from tapline.llm.common import saved, small_batches
 from tapline.llm.id_coding import packed, unpacked
 from tapline.sources.storage import fresh_folder
 
-FILE_TOKENS = 2**22  # a file is closed after the document that reaches this many
+FILE_TOKENS = 2**22  # a file ends with the document that reaches this many, or takes in a small rest
 BATCH_TOKENS = 2**20  # about what one batch of documents read back holds
 DOCUMENTS = "doc_id long, start long, ids binary"
 FILES = "part int, file int, path string, documents long, tokens long"
-SPACE = r"[\pZ\s\v\x{85}]"
-PLAIN = re.compile(rb" .*(?:[!-~]|[\xc3-\xdf][\x80-\xbf])", re.S).fullmatch  # words that no white space ends
+TEXT_BYTES = 2**24  # about how much text is encoded at a time
 JOINED = 1000  # words encoded as one text
-MOST_WORDS = 2**20  # remembered before starting over
+MOST_BYTES = 2**24  # of words, remembered before starting over
+OTHER, LETTER, DIGIT, SPACE, BREAK, QUOTE, SIGN = range(7)  # kinds of bytes; OTHER can belong to any character
+
+
+def byte_kinds() -> np.ndarray:
+    kinds = np.full(256, OTHER, np.uint8)
+    kinds[33:127] = SIGN
+    for kind, some in ((LETTER, string.ascii_letters), (DIGIT, string.digits), (SPACE, " "), (BREAK, "\t\n\v\f\r"), (QUOTE, "'")):
+        kinds[list(some.encode())] = kind
+    return kinds
+
+
+KINDS = byte_kinds()
+BLACK = np.isin(KINDS, (LETTER, DIGIT, QUOTE, SIGN))  # surely no white space
+FIRST_BLACK = BLACK | (np.arange(256) > 0xC2) & ~np.isin(np.arange(256), (0xE1, 0xE2, 0xE3))  # nor the first byte of any
+# Between which kinds byte-level tokenizers always start a new word; a quote can belong to the letters after it.
+APART = np.zeros((7, 7), bool)
+APART[LETTER, [DIGIT, SPACE, BREAK, QUOTE, SIGN]] = True
+APART[DIGIT, [LETTER, SPACE, BREAK, QUOTE, SIGN]] = True
+APART[SIGN, [LETTER, DIGIT, SPACE, BREAK]] = True
+APART[QUOTE, [DIGIT, SPACE, BREAK]] = True
+
+
+def bounds(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Where each string or binary of an array starts and the last one ends, and their bytes."""
+    _, ends, data = words.buffers()
+    ends = np.frombuffer(ends, np.int32)[words.offset : words.offset + len(words) + 1]
+    return ends - ends[0], np.frombuffer(data or b"", np.uint8)[ends[0] : ends[-1]]
+
+
+def pieces(kind: pa.DataType, ends: np.ndarray, data: np.ndarray) -> pa.Array:
+    return pa.Array.from_buffers(kind, len(ends) - 1, [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data)])
+
+
+def word_starts(ends: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """Which bytes of the texts between ``ends`` start a word that is encoded alike without the rest; one more for the end."""
+    starts = np.zeros(len(data) + 1, bool)
+    kinds, black = KINDS[data], BLACK[data]
+    starts[1:-1] = APART.ravel()[kinds[:-1] * np.uint8(7) + kinds[1:]]
+    # The last space before a word belongs to it, whatever stands before that space.
+    after = FIRST_BLACK[data[1:]]
+    after[ends[(ends > 0) & (ends < len(data))] - 1] = False
+    starts[:-2] |= (kinds[:-1] == SPACE) & after
+    # A single line break is a word.
+    starts[2:-1] |= black[:-2] & (kinds[1:-1] == BREAK) & black[2:]
+    starts[ends] = True
+    return starts
 
 
 class Words:
     """A tokenizer that takes each word once.
 
-    Byte-level tokenizers start a new word at any space that does not stand between
-    other white space, so texts are cut there, and the words not met before are
-    encoded as one text.  Texts with such a space, and those of other tokenizers,
-    are encoded whole.
+    Texts are cut where byte-level tokenizers always start a new word, and the words not
+    met before are encoded, most of them as one text.  Texts that hold an added token,
+    and those of other tokenizers, are encoded whole.
     """
 
     def __init__(self, path: str):
@@ -54,6 +99,7 @@ class Words:
         before = kind["pre_tokenizer"] or {}
         self.cuts = (before.get("type") == "ByteLevel" and before["use_regex"] and not before["add_prefix_space"]
                      and not kind["normalizer"] and not any(" " in t["content"] or t["lstrip"] or t["rstrip"] for t in kind["added_tokens"]))
+        self.added = "|".join(re.escape(t["content"]) for t in kind["added_tokens"])
         # Byte-level tokens are written with a character for each byte, added ones as they are.
         lengths = {i: len(t) for t, i in self.tokenizer.get_vocab().items()}
         lengths |= {t["id"]: len(t["content"].encode()) for t in kind["added_tokens"]}
@@ -62,45 +108,52 @@ class Words:
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[bytes, int] = {}
-        self.words = pa.array([], pa.list_(pa.uint32()))
+        self.known = pa.array([], pa.binary())
+        self.found = pa.array([], pa.list_(pa.uint32()))
 
     def encoded(self, texts: list[str]) -> pa.ListArray:
         found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         ends = np.cumsum([0, *map(len, found)])
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(chain.from_iterable(found), pa.uint32()))
 
-    def learn(self, words: list[bytes]) -> None:
-        """Encode words that all begin with a space, and remember them."""
-        ids = self.encoded([b"".join(words[k : k + JOINED]).decode() for k in range(0, len(words), JOINED)]).flatten()
-        ends = np.cumsum(self.lengths[ids.to_numpy()])
-        starts = np.searchsorted(ends, np.cumsum([0, *map(len, words)]), "right")
-        self.words = pa.concat_arrays([self.words, pa.ListArray.from_arrays(pa.array(starts, pa.int32()), ids)])
-        self.known |= zip(words, range(len(self.known), len(self.known) + len(words)))
+    def learn(self, words: pa.BinaryArray) -> np.ndarray:
+        """Encode words and remember them; returns their places."""
+        ends, data = bounds(words)
+        # Words that begin with a space and end with no white space are encoded alike in a row.
+        before = data[ends[1:] - 2]  # the first byte of a last character of two
+        plain = (data[ends[:-1]] == ord(" ")) & (BLACK[data[ends[1:] - 1]] | (before > 0xC2) & (before < 0xE0))
+        row, rest = words.filter(pa.array(plain)), words.filter(pa.array(~plain))
+        ends, data = bounds(row)
+        ids = self.encoded(pieces(pa.string(), np.append(ends[:-1:JOINED], ends[-1]), data).to_pylist()).flatten()
+        starts = np.searchsorted(np.cumsum(self.lengths[ids.to_numpy()]), ends, "right")
+        places = len(self.known) + np.where(plain, np.cumsum(plain) - 1, len(row) + np.cumsum(~plain) - 1)
+        self.known = pa.concat_arrays([self.known, row, rest])
+        self.found = pa.concat_arrays([self.found, pa.ListArray.from_arrays(pa.array(starts, pa.int32()), ids),
+                                       self.encoded(rest.cast(pa.string()).to_pylist())])
+        return places
 
     def ids(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text; NULL counts as empty."""
         texts = pc.fill_null(texts, "")
         if not self.cuts:
             return self.encoded(texts.to_pylist())
-        raw = texts.cast(pa.binary())
-        whole = pc.match_substring_regex(texts, f"{SPACE} {SPACE}")
-        # No UTF-8 text holds the byte FF.
-        cut = pc.split_pattern(pc.if_else(whole, raw, pc.replace_substring(raw, b" ", b"\xff ")), b"\xff")
-        met = cut.flatten().dictionary_encode()
-        words = met.dictionary.to_pylist()
-        if len(self.known) > MOST_WORDS:
+        ends, data = bounds(texts.cast(pa.binary()))
+        if not len(data):
+            return self.encoded(texts.to_pylist())
+        starts = word_starts(ends, data)
+        if self.added:
+            for k in np.flatnonzero(pc.match_substring_regex(texts, self.added)):
+                starts[ends[k] + 1 : ends[k + 1]] = False
+        at = np.flatnonzero(starts)
+        met = pieces(pa.binary(), at, data).dictionary_encode()
+        if self.known.nbytes > MOST_BYTES:
             self.forget()
-        place = np.fromiter(map(self.known.get, words, repeat(-1)), np.int64, len(words))
-        new = np.flatnonzero(place < 0)
-        plain = np.fromiter((PLAIN(words[k]) is not None for k in new), bool, len(new))
-        place[new[plain]] = len(self.known) + np.arange(plain.sum())
-        self.learn([words[k] for k in new[plain]])
-        # What a text begins with, and white space, is encoded by itself.
-        place[new[~plain]] = len(self.known) + np.arange((~plain).sum())
-        table = pa.concat_arrays([self.words, self.encoded([words[k].decode() for k in new[~plain]])])
-        found = table.take(pa.array(place).take(met.indices))
-        return pa.ListArray.from_arrays(found.offsets.take(cut.offsets), found.flatten())
+        places = pc.fill_null(pc.index_in(met.dictionary, self.known), -1).to_numpy().copy()
+        new = places < 0
+        if new.any():
+            places[new] = self.learn(met.dictionary.filter(pa.array(new)))
+        found = self.found.take(pa.array(places[met.indices.to_numpy()]))
+        return pa.ListArray.from_arrays(found.offsets.take(pa.array(np.searchsorted(at, ends))), found.flatten())
 
 
 @lru_cache(2)
@@ -108,6 +161,19 @@ def loaded(path: str) -> Words:
     return Words(path)
 
 
+def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Larger batches, as each costs a search through all remembered words."""
+    some, size = [], 0
+    for batch in batches:
+        some.append(batch)
+        size += batch.nbytes
+        if size >= TEXT_BYTES:
+            yield pa.concat_batches(some)
+            some, size = [], 0
+    if some:
+        yield pa.concat_batches(some)
+
+
 def file_bytes(documents: list[tuple[int | None, np.ndarray]]) -> bytes:
     """A file of ``(doc_id, ids)``: the directory's length, the directory as an Arrow stream, the packed ids."""
     table = pa.record_batch([pa.array([d for d, _ in documents], pa.int64()), pa.array([len(i) for _, i in documents], pa.int64())],
@@ -149,24 +215,29 @@ def write_token_files(documents: DataFrame, tokenizer: str, end_id: int = 0, id_
 
         where, base = fs.FileSystem.from_uri(root)
         where.create_dir(base, recursive=True)
-        part, files = TaskContext.get().partitionId(), 0
+        part, numbers = TaskContext.get().partitionId(), count()
 
         def closed(some: list, tokens: int) -> pa.RecordBatch:
             name = f"{uuid.uuid4().hex}.ids"  # a task that runs again writes others
             with where.open_output_stream(f"{base}/{name}") as out:
                 out.write(file_bytes(some))
-            return pa.RecordBatch.from_pylist([{"part": part, "file": files, "path": f"{root}/{name}", "documents": len(some), "tokens": tokens}],
+            return pa.RecordBatch.from_pylist([{"part": part, "file": next(numbers), "path": f"{root}/{name}", "documents": len(some), "tokens": tokens}],
                                               pa.schema([("part", pa.int32()), ("file", pa.int32()), ("path", pa.string()),
                                                          ("documents", pa.int64()), ("tokens", pa.int64())]))
 
-        some, tokens = [], 0
-        for batch in batches:
+        full, some, tokens = None, [], 0
+        for batch in gathered(batches):
             for doc_id, ids in zip(batch.column(0).to_pylist(), loaded(tokenizer).ids(batch.column(1))):
                 some.append((doc_id, np.append(ids.values.to_numpy(), np.uint32(end_id))))
                 tokens += len(some[-1][1])
                 if tokens >= FILE_TOKENS:
-                    yield closed(some, tokens)
-                    some, tokens, files = [], 0, files + 1
+                    if full:
+                        yield closed(*full)
+                    full, some, tokens = (some, tokens), [], 0
+        if full and full[1] + tokens < FILE_TOKENS * 3 // 2:  # a small file takes nearly as long to code as a large one
+            full, some, tokens = None, full[0] + some, full[1] + tokens
+        if full:
+            yield closed(*full)
         if some:
             yield closed(some, tokens)
 
